@@ -155,3 +155,11 @@ def listing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     back = csv_io.read_csv(spark, path, csv_io.LISTING_CSV, csv_io.REQUIRED_LISTING_COLUMNS)
     return back.select("url", "listing_id", "source_site", "title", "description", "price_lkr",
                        "year", "options", "parse_warnings")
+
+
+def flag_mileage(spark: SparkSession, root: str, as_of_year: int = 2026) -> DataFrame:
+    """Implausible-mileage flag of every current listing (flagged, never corrected)."""
+    from lotwise.functions.parsing import mileage_flag
+    cur = load_current(spark, root)
+    return cur.select("url", mileage_flag(F.col("mileage_km"), F.col("year"), F.col("condition"),
+                                          as_of_year).alias("mileage_flag"))

@@ -61,3 +61,15 @@ def new_snapshot_path(spark: SparkSession, name: str) -> str:
     table it is reading.
     """
     return f"{work_root(spark)}/lotwise/{name}/snapshot-{uuid.uuid4().hex}"
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize the given modules' functions by value for Python workers.
+
+    Functions run in Arrow batches on executors (``mapInArrow``) are pickled
+    with their module's code, so executors need no installed copy of this
+    package.
+    """
+    from pyspark import cloudpickle
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
