@@ -118,7 +118,7 @@ def select_detail_pages(page_store: DataFrame, frontier: DataFrame,
     hints = merge_frontier(frontier).select("url", F.col("body_type").alias("_hint"))
     return (pages.join(hints, "url", "left")
             .select("url", "source_site", F.coalesce(F.col("_hint"), F.lit("")).alias("body_type"),
-                    "html"))
+                    "fetched_at", "html"))
 
 
 def compact_pages(page_store: DataFrame) -> DataFrame:

@@ -82,16 +82,16 @@ def _site_threshold(site: Column) -> Column:
     return out
 
 
-def resolve_fields(bags: DataFrame, value_checked_steps=(1, 2)) -> DataFrame:
-    """One row per bag and resolved field: the first value per field, earlier steps first.
+def resolved_pairs(pairs: Column, site: Column, value_checked_steps=(1, 2)) -> Column:
+    """array<struct<pos, step, field, value>>: the winning pair of each canonical field.
 
     Pairs are mapped to canonical fields through the site's label aliases;
     empty values are dropped, and in ``value_checked_steps`` so are values that
     are themselves a label.  A step contributes only while fewer than the
-    site's minimum number of fields are known from earlier steps.
+    site's minimum number of fields are known from earlier steps; the first
+    pair per field (earlier step, then earlier position) wins.
     """
-    site = F.col("source_site")
-    tagged = F.transform(F.col("pairs"), lambda p, i: F.struct(
+    tagged = F.transform(pairs, lambda p, i: F.struct(
         i.alias("pos"), p["step"].alias("step"),
         _site_lookup(label_key(p["label"]), site).alias("field"),
         strip_ws(p["value"]).alias("value"),
@@ -99,13 +99,16 @@ def resolve_fields(bags: DataFrame, value_checked_steps=(1, 2)) -> DataFrame:
     eligible = F.filter(tagged, lambda t: t["field"].isNotNull() & t["value"].isNotNull()
                         & (t["value"] != "")
                         & ~(t["step"].isin(*value_checked_steps) & t["value_is_label"]))
-    known_before = lambda s: F.size(F.array_distinct(F.transform(
-        F.filter(F.col("_eligible"), lambda q: q["step"] < s), lambda q: q["field"])))
-    allowed = F.filter(F.col("_eligible"), lambda t: known_before(t["step"]) < _site_threshold(site))
-    first = F.filter(F.col("_allowed"), lambda t: ~F.exists(
-        F.col("_allowed"), lambda q: (q["field"] == t["field"])
+    threshold = _site_threshold(site)
+    allowed = F.filter(eligible, lambda t: F.size(F.array_distinct(F.transform(
+        F.filter(eligible, lambda q: q["step"] < t["step"]), lambda q: q["field"]))) < threshold)
+    return F.filter(allowed, lambda t: ~F.exists(
+        allowed, lambda q: (q["field"] == t["field"])
         & ((q["step"] < t["step"]) | ((q["step"] == t["step"]) & (q["pos"] < t["pos"])))))
-    return (bags.withColumn("_eligible", eligible)
-            .withColumn("_allowed", allowed)
-            .select("url", "fetched_at", F.inline(first))
+
+
+def resolve_fields(bags: DataFrame) -> DataFrame:
+    """One row per bag and resolved field, computed inside each bag's row (no shuffle)."""
+    return (bags.select("url", "fetched_at",
+                        F.inline(resolved_pairs(F.col("pairs"), F.col("source_site"))))
             .select("url", "fetched_at", "field", "value", "step"))

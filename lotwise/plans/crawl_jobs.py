@@ -47,7 +47,8 @@ def pending_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_detail_pages(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.select_detail_pages(_page_store(spark, root), read_table(spark, root, "frontier"))
+    pages = crawl.select_detail_pages(_page_store(spark, root), read_table(spark, root, "frontier"))
+    return pages.select("url", "source_site", "body_type", "html")
 
 
 def compact_pages(spark: SparkSession, root: str) -> DataFrame:
