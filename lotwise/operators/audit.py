@@ -208,3 +208,40 @@ def price_distribution(features: DataFrame, bins: int = 30, col: str = "price_lk
     out = join_on_keys(join_on_keys(shaped, counts, ["bin"]), dens, ["bin"])
     return out.select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       "density").orderBy("bin")
+
+
+def seller_activity(current: DataFrame) -> DataFrame:
+    """Per site and seller pseudonym: listings, share of the site, dealer-flag share, price spread.
+
+    A single dealer may hold a large share of a site; the exact median takes
+    only that seller's distinct prices into its window, never its rows.
+    """
+    sellers = current.where(F.col("seller_hash").isNotNull() & (F.col("seller_hash") != ""))
+    per = sellers.groupBy("source_site", "seller_hash").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg(F.col("is_dealer_guess").cast("double")).alias("dealer_share"),
+        F.min("price_lkr").alias("min_price"), F.max("price_lkr").alias("max_price"))
+    site_rows = current.groupBy("source_site").agg(F.count(F.lit(1)).alias("_site_rows"))
+    med = exact_median(sellers, ["source_site", "seller_hash"], "price_lkr", "median_price")
+    out = join_on_keys(per.join(site_rows, "source_site"), med, ["source_site", "seller_hash"])
+    return out.select("source_site", "seller_hash", "listings",
+                      (F.col("listings") / F.col("_site_rows")).alias("share_of_site"),
+                      "dealer_share", "min_price", "median_price", "max_price")
+
+
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Per ad url over all exports: first and latest price and the change between them.
+
+    First is the earliest scrape; latest follows the current-row order (latest
+    scrape, then more views, then higher price).  Both are struct min / max
+    aggregates, combined map-side.
+    """
+    first = F.min(F.struct("scrape_timestamp", F.col("price_lkr").isNull().alias("_np"),
+                           "price_lkr")).alias("_first")
+    latest = F.max(F.struct("scrape_timestamp", "views", "price_lkr")).alias("_latest")
+    per = listings.groupBy("url").agg(F.min("source_site").alias("source_site"),
+                                      F.count(F.lit(1)).alias("exports"), first, latest)
+    return per.select("url", "source_site", "exports",
+                      F.col("_first.price_lkr").alias("first_price"),
+                      F.col("_latest.price_lkr").alias("latest_price"),
+                      (F.col("_latest.price_lkr") - F.col("_first.price_lkr")).alias("price_change"))

@@ -163,3 +163,11 @@ def flag_mileage(spark: SparkSession, root: str, as_of_year: int = 2026) -> Data
     cur = load_current(spark, root)
     return cur.select("url", mileage_flag(F.col("mileage_km"), F.col("year"), F.col("condition"),
                                           as_of_year).alias("mileage_flag"))
+
+
+def seller_activity(spark: SparkSession, root: str) -> DataFrame:
+    return audit.seller_activity(load_current(spark, root))
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audit.price_changes(read_table(spark, root, "listings"))

@@ -185,3 +185,25 @@ _CHECKS = ([("rows", "count(*)"), ("price_low", "count_if(price_lkr < 50000)"),
 DATA_QUALITY_REPORT = "WITH " + CURRENT + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"check\", source_site, {expr} AS n FROM current GROUP BY source_site"
     for name, expr in _CHECKS)
+
+SELLER_ACTIVITY = "WITH " + CURRENT + """,
+sellers AS (SELECT * FROM current WHERE seller_hash IS NOT NULL AND seller_hash <> ''),
+site AS (SELECT source_site, count(*) AS n FROM current GROUP BY source_site)
+SELECT s.source_site, s.seller_hash, count(*) AS listings, count(*) / any_value(site.n) AS share_of_site,
+       avg(CAST(s.is_dealer_guess AS DOUBLE)) AS dealer_share, min(s.price_lkr) AS min_price,
+       median(CAST(s.price_lkr AS DOUBLE)) AS median_price, max(s.price_lkr) AS max_price
+FROM sellers s JOIN site USING (source_site)
+GROUP BY s.source_site, s.seller_hash"""
+
+PRICE_CHANGES = """
+WITH first_rows AS (
+  SELECT url, price_lkr, row_number() OVER (PARTITION BY url ORDER BY scrape_timestamp,
+         price_lkr IS NULL, price_lkr) AS rn FROM listings),
+latest_rows AS (
+  SELECT url, price_lkr, row_number() OVER (PARTITION BY url ORDER BY scrape_timestamp DESC,
+         views DESC NULLS LAST, price_lkr DESC NULLS LAST) AS rn FROM listings),
+per_url AS (SELECT url, min(source_site) AS source_site, count(*) AS exports FROM listings GROUP BY url)
+SELECT p.url, p.source_site, p.exports, f.price_lkr AS first_price, l.price_lkr AS latest_price,
+       l.price_lkr - f.price_lkr AS price_change
+FROM per_url p JOIN first_rows f ON f.url = p.url AND f.rn = 1
+JOIN latest_rows l ON l.url = p.url AND l.rn = 1"""

@@ -24,6 +24,8 @@ CASES = [
     ("bounds_violations", jobs.bounds_violations, sql.BOUNDS_VIOLATIONS),
     ("attrition_funnel", jobs.attrition_funnel, sql.ATTRITION_FUNNEL),
     ("data_quality_report", jobs.data_quality_report, sql.DATA_QUALITY_REPORT),
+    ("seller_activity", jobs.seller_activity, sql.SELLER_ACTIVITY),
+    ("price_changes", jobs.price_changes, sql.PRICE_CHANGES),
 ]
 
 
