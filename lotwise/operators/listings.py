@@ -24,19 +24,22 @@ MAX_MILEAGE = 9_000_000
 AS_OF_YEAR = 2026
 
 
-def current_listings(listings: DataFrame) -> DataFrame:
+def current_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ad url: the latest scrape wins, then more views, then the higher price.
 
     Expressed as a max over a struct whose leading fields are the ordering key,
     so each map task keeps only its best row per url before the shuffle (a url
     exported a million times costs one row per task, not a million).  Null views
-    and prices sort lowest; remaining fields only break exact ties.
+    and prices sort lowest.  ``columns`` limits the carried columns (the scan
+    then reads only those); remaining ties are broken by the carried columns in
+    export order.
     """
-    others = [c for c in LISTING_FIELDS if c not in ("scrape_timestamp", "views", "price_lkr")]
-    best = F.max(F.struct(F.col("scrape_timestamp"), F.col("views"), F.col("price_lkr"),
-                          *[F.col(c) for c in others if c != "url"])).alias("_best")
+    keep = LISTING_FIELDS if columns is None else [c for c in LISTING_FIELDS if c in set(columns) | {"url"}]
+    order = ["scrape_timestamp", "views", "price_lkr"]
+    others = [c for c in keep if c not in order and c != "url"]
+    best = F.max(F.struct(*[F.col(c) for c in order + others])).alias("_best")
     return (listings.groupBy("url").agg(best)
-            .select("url", "_best.*").select(*LISTING_FIELDS))
+            .select("url", "_best.*").select(*keep))
 
 
 def source_rank(col: str = "source_site", order: list[str] = SOURCE_ORDER):
@@ -159,6 +162,10 @@ def impute_global_median(df: DataFrame, cols=("mileage_km", "engine_cc"),
     return out
 
 
+# Columns of current listings that the feature table is built from.
+FEATURE_INPUTS = ["url", "source_site", "brand", "model", "year", "mileage_km", "price_lkr",
+                  "transmission", "fuel_type", "engine_cc", "location"]
+
 FEATURE_SELECT = ["url", "source_site", "brand", "model", "year", "vehicle_age", "mileage_km",
                   "log_mileage", "transmission", "fuel_type", "engine_cc", "location",
                   "price_lkr", "log_price"]

@@ -18,12 +18,13 @@ from lotwise.sources.tables import read_table, write_snapshot
 from lotwise.sources import csv_io
 
 
-def load_current(spark: SparkSession, root: str) -> DataFrame:
-    return ops.current_listings(read_table(spark, root, "listings"))
+def load_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Current listings, carrying only ``columns`` (all 28 when None)."""
+    return ops.current_listings(read_table(spark, root, "listings"), columns)
 
 
 def load_features(spark: SparkSession, root: str) -> DataFrame:
-    return ops.build_feature_table(load_current(spark, root))
+    return ops.build_feature_table(load_current(spark, root, ops.FEATURE_INPUTS))
 
 
 def current_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -34,33 +35,34 @@ def current_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_listings(spark: SparkSession, root: str) -> DataFrame:
-    kept = ops.dedup_listings(load_current(spark, root))
+    kept = ops.dedup_listings(load_current(spark, root, ["url", "source_site", *ops.DEDUP_KEY]))
     return kept.select("url", "source_site", *ops.DEDUP_KEY).select(
         "url", "source_site", "brand", "model", "year", "mileage_km", "price_lkr",
         "transmission", "fuel_type")
 
 
 def filter_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return ops.filter_bounds(load_current(spark, root)).select(
+    return ops.filter_bounds(load_current(spark, root, ["source_site", "price_lkr", "year", "mileage_km"])).select(
         "url", "source_site", "price_lkr", "year", "mileage_km")
 
 
 def normalize_drivetrain(spark: SparkSession, root: str) -> DataFrame:
-    return ops.normalize_drivetrain(load_current(spark, root)).select("url", "transmission", "fuel_type")
+    cur = load_current(spark, root, ["transmission", "fuel_type"])
+    return ops.normalize_drivetrain(cur).select("url", "transmission", "fuel_type")
 
 
 def derive_features(spark: SparkSession, root: str) -> DataFrame:
-    return ops.derive_features(load_current(spark, root)).select(
+    return ops.derive_features(load_current(spark, root, ["year", "price_lkr", "mileage_km"])).select(
         "url", "vehicle_age", "log_price", "log_mileage")
 
 
 def group_rare(spark: SparkSession, root: str) -> DataFrame:
-    grouped = ops.group_rare(load_current(spark, root), suffix="_group")
+    grouped = ops.group_rare(load_current(spark, root, ["brand", "model"]), suffix="_group")
     return grouped.select("url", "brand_group", "model_group")
 
 
 def _grouped_current(spark, root):
-    return ops.group_rare(load_current(spark, root))
+    return ops.group_rare(load_current(spark, root, ["brand", "model", "year", "mileage_km", "engine_cc"]))
 
 
 def impute_group_median(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +76,7 @@ def impute_global_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
-    cur = load_current(spark, root)
+    cur = load_current(spark, root, ["title", "description", "location"])
     return cur.select("url", *[normalize_ws(c).alias(c) for c in ("title", "description", "location")])
 
 
@@ -94,7 +96,7 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def attrition_funnel(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "listings")
-    cur = ops.current_listings(raw)
+    cur = ops.current_listings(raw, ops.FEATURE_INPUTS)
     deduped = ops.dedup_listings(cur)
     final = ops.build_feature_table(cur)
     return audit.attrition_funnel([("raw", raw), ("current", cur), ("deduplicated", deduped),
@@ -102,11 +104,11 @@ def attrition_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warning_counts(spark: SparkSession, root: str) -> DataFrame:
-    return audit.warning_counts(load_current(spark, root))
+    return audit.warning_counts(load_current(spark, root, ["parse_warnings"]))
 
 
 def bounds_violations(spark: SparkSession, root: str) -> DataFrame:
-    return audit.bounds_violations(load_current(spark, root))
+    return audit.bounds_violations(load_current(spark, root, ["price_lkr", "mileage_km", "year"]))
 
 
 def numeric_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +124,7 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    cur = load_current(spark, root)
+    cur = load_current(spark, root, ops.FEATURE_INPUTS)
     before = ops.features_before_imputation(cur)
     after = ops.build_feature_table(cur)
     return audit.missing_counts(before, after)
@@ -133,7 +135,8 @@ def field_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return audit.data_quality_report(load_current(spark, root))
+    cols = ["source_site", "price_lkr", "mileage_km", "year", *audit.QUALITY_FIELDS]
+    return audit.data_quality_report(load_current(spark, root, cols))
 
 
 def mean_price_by_brand(spark: SparkSession, root: str) -> DataFrame:
@@ -160,13 +163,14 @@ def listing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def flag_mileage(spark: SparkSession, root: str, as_of_year: int = 2026) -> DataFrame:
     """Implausible-mileage flag of every current listing (flagged, never corrected)."""
     from lotwise.functions.parsing import mileage_flag
-    cur = load_current(spark, root)
+    cur = load_current(spark, root, ["mileage_km", "year", "condition"])
     return cur.select("url", mileage_flag(F.col("mileage_km"), F.col("year"), F.col("condition"),
                                           as_of_year).alias("mileage_flag"))
 
 
 def seller_activity(spark: SparkSession, root: str) -> DataFrame:
-    return audit.seller_activity(load_current(spark, root))
+    cols = ["source_site", "seller_hash", "is_dealer_guess", "price_lkr"]
+    return audit.seller_activity(load_current(spark, root, cols))
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -27,14 +27,24 @@ _TIE_COLUMNS = ["listing_id", "source_site", "ad_date", "title", "brand", "model
                 "transmission", "engine_cc", "body_type", "condition", "location", "options",
                 "description", "seller_hash", "is_dealer_guess", "is_promoted", "parse_warnings"]
 
-CURRENT = f"""
+
+
+def current_cte(columns: list[str] | None = None) -> str:
+    """Latest row per url; exact ties broken by the carried columns in export order."""
+    tie = [c for c in _TIE_COLUMNS if columns is None or c in columns]
+    extra = "".join(f", {c} DESC NULLS LAST" for c in tie)
+    return f"""
 current AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY scrape_timestamp DESC,
-             views DESC NULLS LAST, price_lkr DESC NULLS LAST,
-             {", ".join(c + " DESC NULLS LAST" for c in _TIE_COLUMNS)}) AS _rn
+             views DESC NULLS LAST, price_lkr DESC NULLS LAST{extra}) AS _rn
     FROM listings) WHERE _rn = 1)"""
 
+
+CURRENT = current_cte()
+_FEATURE_INPUTS = ["url", "source_site", "brand", "model", "year", "mileage_km", "price_lkr",
+                   "transmission", "fuel_type", "engine_cc", "location"]
+
 DEDUPED = """
 deduped AS (
   SELECT * EXCLUDE (_rn) FROM (
@@ -96,19 +106,20 @@ features AS (
   SELECT url, source_site, brand, model, year, vehicle_age, mileage_km, log_mileage, transmission,
          fuel_type, engine_cc, location, price_lkr, log_price FROM filled)"""
 
-FEATURE_CHAIN = "WITH " + ",".join([CURRENT, DEDUPED, BOUNDED, DERIVED, GROUPED, FILLED])
+FEATURE_CHAIN = "WITH " + ",".join([current_cte(_FEATURE_INPUTS), DEDUPED, BOUNDED, DERIVED, GROUPED, FILLED])
 
 CURRENT_LISTINGS = "WITH " + CURRENT + "\nSELECT * FROM current"
 
-DEDUP_LISTINGS = ("WITH " + CURRENT + "," + DEDUPED + """
+DEDUP_LISTINGS = ("WITH " + current_cte(["source_site", "brand", "model", "year", "mileage_km", "price_lkr",
+                                          "transmission", "fuel_type"]) + "," + DEDUPED + """
 SELECT url, source_site, brand, model, year, mileage_km, price_lkr, transmission, fuel_type FROM deduped""")
 
-FILTER_BOUNDS = """WITH """ + CURRENT + """
+FILTER_BOUNDS = "WITH " + current_cte(["source_site", "price_lkr", "year", "mileage_km"]) + """
 SELECT url, source_site, price_lkr, year, mileage_km FROM current
 WHERE price_lkr BETWEEN 50000 AND 200000000 AND year BETWEEN 1950 AND 2026
   AND (mileage_km IS NULL OR mileage_km <= 9000000)"""
 
-DERIVE_FEATURES = "WITH " + CURRENT + """
+DERIVE_FEATURES = "WITH " + current_cte(["year", "price_lkr", "mileage_km"]) + """
 SELECT url, CAST(2026 - year AS INTEGER) AS vehicle_age, ln(1 + price_lkr) AS log_price,
        ln(1 + mileage_km) AS log_mileage FROM current"""
 
@@ -136,11 +147,11 @@ VALUE_COUNTS = FEATURE_CHAIN + "\n" + "\nUNION ALL\n".join(
 DISTINCT_COUNTS = FEATURE_CHAIN + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM features" for c in _CATEGORICAL)
 
-WARNING_COUNTS = "WITH " + CURRENT + """
+WARNING_COUNTS = "WITH " + current_cte(["parse_warnings"]) + """
 SELECT w AS warning, count(*) AS n FROM (SELECT unnest(parse_warnings) AS w FROM current)
 WHERE w IS NOT NULL GROUP BY w"""
 
-BOUNDS_VIOLATIONS = "WITH " + CURRENT + """
+BOUNDS_VIOLATIONS = "WITH " + current_cte(["price_lkr", "mileage_km", "year"]) + """
 SELECT count(*) AS rows, count_if(price_lkr < 50000) AS price_low,
        count_if(price_lkr > 200000000) AS price_high, count_if(mileage_km > 9000000) AS mileage_high,
        count_if(year < 1950 OR year > 2026) AS year_out FROM current"""
@@ -155,7 +166,7 @@ SELECT * FROM (
   UNION ALL SELECT 'deduplicated', n2, n1 - n2, round_even(n2 * 100.0 / n0, 2) FROM counts
   UNION ALL SELECT 'final', n3, n2 - n3, round_even(n3 * 100.0 / n0, 2) FROM counts)"""
 
-NORMALIZE_DRIVETRAIN = "WITH " + CURRENT + f"""
+NORMALIZE_DRIVETRAIN = "WITH " + current_cte(["transmission", "fuel_type"]) + f"""
 SELECT url,
   CASE WHEN {_TRANS} IN ('automatic', 'auto', 'a/t') THEN 'Automatic'
        WHEN {_TRANS} IN ('manual', 'm/t') THEN 'Manual'
@@ -182,11 +193,11 @@ _CHECKS = ([("rows", "count(*)"), ("price_low", "count_if(price_lkr < 50000)"),
             ("year_out", "count_if(year < 1950 OR year > 2026)")]
            + [(f"missing_{c}", _missing(c)) for c in _QUALITY])
 
-DATA_QUALITY_REPORT = "WITH " + CURRENT + "\n" + "\nUNION ALL\n".join(
+DATA_QUALITY_REPORT = "WITH " + current_cte(["source_site", "price_lkr", "mileage_km", "year", *_QUALITY]) + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"check\", source_site, {expr} AS n FROM current GROUP BY source_site"
     for name, expr in _CHECKS)
 
-SELLER_ACTIVITY = "WITH " + CURRENT + """,
+SELLER_ACTIVITY = "WITH " + current_cte(["source_site", "seller_hash", "is_dealer_guess", "price_lkr"]) + """,
 sellers AS (SELECT * FROM current WHERE seller_hash IS NOT NULL AND seller_hash <> ''),
 site AS (SELECT source_site, count(*) AS n FROM current GROUP BY source_site)
 SELECT s.source_site, s.seller_hash, count(*) AS listings, count(*) / any_value(site.n) AS share_of_site,
