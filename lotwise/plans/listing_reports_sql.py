@@ -218,3 +218,101 @@ SELECT p.url, p.source_site, p.exports, f.price_lkr AS first_price, l.price_lkr
        l.price_lkr - f.price_lkr AS price_change
 FROM per_url p JOIN first_rows f ON f.url = p.url AND f.rn = 1
 JOIN latest_rows l ON l.url = p.url AND l.rn = 1"""
+
+_RARE_INPUTS = ["brand", "model", "year", "mileage_km", "engine_cc"]
+
+_GROUPED_CURRENT = f"""
+_g_keys AS (
+  SELECT *, nullif(upper({_strip('brand')}), '') AS _bkey, nullif(upper({_strip('model')}), '') AS _mkey
+  FROM current),
+_g_bcount AS (SELECT _bkey, count(*) AS n FROM _g_keys WHERE _bkey IS NOT NULL GROUP BY _bkey),
+_g_mcount AS (SELECT _mkey, count(*) AS n FROM _g_keys WHERE _mkey IS NOT NULL GROUP BY _mkey),
+grouped_current AS (
+  SELECT k.url, k.year, k.mileage_km, k.engine_cc,
+         CASE WHEN b.n >= 5 THEN {_title('k._bkey')} ELSE 'Other' END AS brand_group,
+         CASE WHEN m.n >= 8 THEN {_title('k._mkey')} ELSE 'Other' END AS model_group
+  FROM _g_keys k LEFT JOIN _g_bcount b ON k._bkey = b._bkey LEFT JOIN _g_mcount m ON k._mkey = m._mkey),
+group_filled_current AS (
+  SELECT url,
+    coalesce(CAST(mileage_km AS DOUBLE), median(CAST(mileage_km AS DOUBLE)) OVER (PARTITION BY year)) AS mileage_km,
+    coalesce(CAST(engine_cc AS DOUBLE), median(CAST(engine_cc AS DOUBLE)) OVER (PARTITION BY brand_group, model_group)) AS engine_cc
+  FROM grouped_current)"""
+
+GROUP_RARE = ("WITH " + current_cte(["brand", "model"]) + "," + _GROUPED_CURRENT
+              + "\nSELECT url, brand_group, model_group FROM grouped_current")
+IMPUTE_GROUP_MEDIAN = ("WITH " + current_cte(_RARE_INPUTS) + "," + _GROUPED_CURRENT
+                       + "\nSELECT url, mileage_km, engine_cc FROM group_filled_current")
+IMPUTE_GLOBAL_MEDIAN = ("WITH " + current_cte(_RARE_INPUTS) + "," + _GROUPED_CURRENT + """
+SELECT url, coalesce(mileage_km, (SELECT median(mileage_km) FROM group_filled_current)) AS mileage_km,
+       coalesce(engine_cc, (SELECT median(engine_cc) FROM group_filled_current)) AS engine_cc
+FROM group_filled_current""")
+
+
+def _collapse(c: str) -> str:
+    return f"coalesce(trim(regexp_replace({c}, '{_WS}+', ' ', 'g')), '')"
+
+
+NORMALIZE_TEXT = ("WITH " + current_cte(["title", "description", "location"]) + "\nSELECT url, "
+                  + ", ".join(f"{_collapse(c)} AS {c}" for c in ["title", "description", "location"])
+                  + " FROM current")
+
+FLAG_MILEAGE = "WITH " + current_cte(["mileage_km", "year", "condition"]) + """
+SELECT url, CASE
+  WHEN mileage_km IS NULL OR year IS NULL THEN NULL
+  WHEN greatest(2026 - year, 0) <= 1 THEN NULL
+  WHEN contains(lower(coalesce(condition, '')), 'brand new')
+       OR contains(lower(coalesce(condition, '')), 'unregistered') THEN NULL
+  WHEN mileage_km < 1000 AND greatest(2026 - year, 0) >= 3 THEN 'mileage_implausibly_low'
+  WHEN mileage_km > 1000000 THEN 'mileage_implausibly_high' END AS mileage_flag
+FROM current"""
+
+_LISTING_FIELDS = ["listing_id", "source_site", "url", "scrape_timestamp", "ad_date", "title", "brand",
+                   "model", "trim", "year", "price_lkr", "price_raw", "is_negotiable", "mileage_km",
+                   "mileage_raw", "fuel_type", "transmission", "engine_cc", "body_type", "condition",
+                   "location", "options", "description", "seller_hash", "is_dealer_guess",
+                   "is_promoted", "views", "parse_warnings"]
+_TEXT_FIELDS = {"listing_id", "source_site", "url", "ad_date", "title", "brand", "model", "trim",
+                "price_raw", "mileage_raw", "fuel_type", "transmission", "body_type", "condition",
+                "location", "description", "seller_hash"}
+_LIST_FIELDS = {"options", "parse_warnings"}
+
+
+def _field_missing(c: str) -> str:
+    if c in _TEXT_FIELDS:
+        return f"count_if({c} IS NULL OR {c} = '')"
+    if c in _LIST_FIELDS:
+        return f"count_if({c} IS NULL OR len({c}) = 0)"
+    return f"count_if({c} IS NULL)"
+
+
+_OPTIONAL = {"options", "description", "trim", "parse_warnings"}
+
+FIELD_COVERAGE = "WITH " + CURRENT + "\n" + "\nUNION ALL\n".join(
+    f"SELECT source_site, '{c}' AS field, count(*) AS rows, {_field_missing(c)} AS missing, "
+    f"(source_site = 'listly' AND {str(c in _OPTIONAL).lower()}) AS optional FROM current GROUP BY source_site"
+    for c in _LISTING_FIELDS)
+
+_FEATURE_ALL = ["source_site", "brand", "model", "year", "vehicle_age", "mileage_km", "log_mileage",
+                "transmission", "fuel_type", "engine_cc", "location", "price_lkr", "log_price"]
+
+MISSING_COUNTS = FEATURE_CHAIN + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'before' AS stage, '{c}' AS column_name, count_if({c} IS NULL) AS n_null FROM grouped"
+     for c in _FEATURE_ALL]
+    + [f"SELECT 'after', '{c}', count_if({c} IS NULL) FROM features" for c in _FEATURE_ALL])
+
+PRICE_DISTRIBUTION = FEATURE_CHAIN + """,
+stats AS (SELECT count(*) AS n_total, min(price_lkr)::DOUBLE AS lo, max(price_lkr)::DOUBLE AS hi,
+                 stddev_samp(price_lkr) AS s FROM features),
+shaped AS (SELECT *, (hi - lo) / 30 AS width, s * pow(n_total::DOUBLE, -0.2) AS h FROM stats),
+bins AS (SELECT range::INTEGER AS bin FROM range(1, 31)),
+assigned AS (
+  SELECT CASE WHEN width > 0 THEN least(floor((price_lkr - lo) / width) + 1, 30) ELSE 1 END::INTEGER AS bin,
+         count(*) AS n
+  FROM features, shaped GROUP BY 1),
+density AS (
+  SELECT b.bin, sum(exp(-0.5 * pow(((sh.lo + (b.bin - 0.5) * sh.width) - f.price_lkr) / sh.h, 2)))
+         / sqrt(2 * pi()) / (sh.n_total * sh.h) AS density
+  FROM bins b, shaped sh, features f GROUP BY b.bin, sh.n_total, sh.h)
+SELECT b.bin, sh.lo + (b.bin - 1) * sh.width AS lower, sh.lo + (b.bin - 1) * sh.width + sh.width AS upper,
+       coalesce(a.n, 0) AS n, d.density
+FROM bins b CROSS JOIN shaped sh LEFT JOIN assigned a USING (bin) LEFT JOIN density d USING (bin)"""

@@ -26,6 +26,14 @@ CASES = [
     ("data_quality_report", jobs.data_quality_report, sql.DATA_QUALITY_REPORT),
     ("seller_activity", jobs.seller_activity, sql.SELLER_ACTIVITY),
     ("price_changes", jobs.price_changes, sql.PRICE_CHANGES),
+    ("group_rare", jobs.group_rare, sql.GROUP_RARE),
+    ("impute_group_median", jobs.impute_group_median, sql.IMPUTE_GROUP_MEDIAN),
+    ("impute_global_median", jobs.impute_global_median, sql.IMPUTE_GLOBAL_MEDIAN),
+    ("normalize_text", jobs.normalize_text, sql.NORMALIZE_TEXT),
+    ("flag_mileage", jobs.flag_mileage, sql.FLAG_MILEAGE),
+    ("field_coverage", jobs.field_coverage, sql.FIELD_COVERAGE),
+    ("missing_counts", jobs.missing_counts, sql.MISSING_COUNTS),
+    ("price_distribution", jobs.price_distribution, sql.PRICE_DISTRIBUTION),
 ]
 
 
