@@ -23,7 +23,8 @@ AD_PATH_MARKERS = {"listly": "/en/ad/", "motorbay": "/buy/"}
 
 def page_hrefs(pages: DataFrame, keep=("crawl_id", "url", "source_site")) -> DataFrame:
     """One row per anchor href of each page, resolved against the page's site root."""
-    return (pages.select(*keep, F.explode(anchor_hrefs(F.col("html"))).alias("href"))
+    return (pages.select(*keep, F.explode_outer(anchor_hrefs(F.col("html"))).alias("href"))
+            .where(F.col("href").isNotNull())
             .withColumn("resolved", resolve_href(F.col("href"), site_root(F.col("source_site")))))
 
 

@@ -82,33 +82,49 @@ def _site_threshold(site: Column) -> Column:
     return out
 
 
-def resolved_pairs(pairs: Column, site: Column, value_checked_steps=(1, 2)) -> Column:
-    """array<struct<pos, step, field, value>>: the winning pair of each canonical field.
+def with_resolved_fields(bags: DataFrame, out: str = "resolved", pairs: str = "pairs",
+                         site: str = "source_site", value_checked_steps=(1, 2)) -> DataFrame:
+    """Add ``out``: array<struct<field, step, pos, value>>, the winning pair of each field.
 
     Pairs are mapped to canonical fields through the site's label aliases;
     empty values are dropped, and in ``value_checked_steps`` so are values that
     are themselves a label.  A step contributes only while fewer than the
     site's minimum number of fields are known from earlier steps; the first
-    pair per field (earlier step, then earlier position) wins.
+    pair per field (earlier step, then earlier position) wins.  Every
+    intermediate array is its own column, so each is computed once per bag;
+    the work is linear in the bag size apart from one sort.
     """
-    tagged = F.transform(pairs, lambda p, i: F.struct(
-        i.alias("pos"), p["step"].alias("step"),
-        _site_lookup(label_key(p["label"]), site).alias("field"),
+    site_col = F.col(site)
+    tagged = F.transform(F.col(pairs), lambda p, i: F.struct(
+        _site_lookup(label_key(p["label"]), site_col).alias("field"),
+        p["step"].alias("step"), i.alias("pos"),
         strip_ws(p["value"]).alias("value"),
-        _site_lookup(label_key(p["value"]), site).isNotNull().alias("value_is_label")))
-    eligible = F.filter(tagged, lambda t: t["field"].isNotNull() & t["value"].isNotNull()
+        _site_lookup(label_key(p["value"]), site_col).isNotNull().alias("value_is_label")))
+    eligible = F.filter("_tagged", lambda t: t["field"].isNotNull() & t["value"].isNotNull()
                         & (t["value"] != "")
                         & ~(t["step"].isin(*value_checked_steps) & t["value_is_label"]))
-    threshold = _site_threshold(site)
-    allowed = F.filter(eligible, lambda t: F.size(F.array_distinct(F.transform(
-        F.filter(eligible, lambda q: q["step"] < t["step"]), lambda q: q["field"]))) < threshold)
-    return F.filter(allowed, lambda t: ~F.exists(
-        allowed, lambda q: (q["field"] == t["field"])
-        & ((q["step"] < t["step"]) | ((q["step"] == t["step"]) & (q["pos"] < t["pos"])))))
+    steps = F.array_sort(F.array_distinct(F.transform("_eligible", lambda t: t["step"])))
+    open_steps = F.filter("_steps", lambda s: F.size(F.array_distinct(F.transform(
+        F.filter("_eligible", lambda q: q["step"] < s), lambda q: q["field"]))) < _site_threshold(site_col))
+    ordered = F.array_sort(F.transform(
+        F.filter("_eligible", lambda t: F.array_contains(F.col("_open_steps"), t["step"])),
+        lambda t: F.struct(t["field"].alias("field"), t["step"].alias("step"), t["pos"].alias("pos"),
+                           t["value"].alias("value"))))
+    first = F.filter("_ordered", lambda t, i: (i == 0) | (F.get(F.col("_ordered"), i - 1)["field"] != t["field"]))
+    return (bags.withColumn("_tagged", tagged).withColumn("_eligible", eligible)
+            .withColumn("_steps", steps).withColumn("_open_steps", open_steps)
+            .withColumn("_ordered", ordered).withColumn(out, first)
+            .drop("_tagged", "_eligible", "_steps", "_open_steps", "_ordered"))
 
 
 def resolve_fields(bags: DataFrame) -> DataFrame:
-    """One row per bag and resolved field, computed inside each bag's row (no shuffle)."""
-    return (bags.select("url", "fetched_at",
-                        F.inline(resolved_pairs(F.col("pairs"), F.col("source_site"))))
+    """One row per bag and resolved field, computed inside each bag's row (no shuffle).
+
+    ``inline_outer`` plus a null filter is used instead of ``inline``: the
+    optimizer would otherwise infer a non-empty-array filter for the generator
+    and push it below the projections, re-inlining every intermediate array.
+    """
+    return (with_resolved_fields(bags, "_resolved")
+            .select("url", "fetched_at", F.inline_outer("_resolved"))
+            .where(F.col("field").isNotNull())
             .select("url", "fetched_at", "field", "value", "step"))

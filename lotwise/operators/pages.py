@@ -19,7 +19,7 @@ from lotwise.functions import dom
 from lotwise.functions.parsing import (dealer_guess, map_body_type, map_condition, mileage_flag,
                                        parse_int, parse_mileage, parse_price, parse_year, seller_hash)
 from lotwise.functions.text import collapse_ws, empty_to_null, normalize_ws
-from lotwise.operators.labels import resolved_pairs
+from lotwise.operators.labels import with_resolved_fields
 from lotwise.schemas import LISTING_FIELDS
 from lotwise.session import ship_by_value
 
@@ -126,7 +126,7 @@ def _escape(word: str) -> str:
 
 def pairs_by_regex(facts: DataFrame) -> DataFrame:
     pairs = regex_pairs(normalize_ws(F.col("text")), F.col("source_site"))
-    return facts.select("url", F.posexplode(pairs).alias("pos", "p")).select(
+    return facts.select("url", F.posexplode_outer(pairs).alias("pos", "p")).where(F.col("p").isNotNull()).select(
         "url", (F.col("pos") + 1).alias("position"), F.col("p.label"), F.col("p.value"))
 
 
@@ -228,9 +228,8 @@ def listing_id(url: Column, site: Column) -> Column:
 
 def extract_listings(facts: DataFrame, as_of_year: int = 2026) -> DataFrame:
     """The 28-field canonical listing of every page (plus the seller name, before it is dropped)."""
-    bags = label_bags(facts)
-    fields = F.map_from_entries(F.transform(resolved_pairs(F.col("pairs"), F.col("source_site")),
-                                            lambda p: F.struct(p["field"], p["value"])))
+    bags = with_resolved_fields(label_bags(facts), "_resolved")
+    fields = F.map_from_entries(F.transform("_resolved", lambda p: F.struct(p["field"], p["value"])))
     staged = bags.withColumn("_f", fields)
     f = F.col("_f")
     og_title = F.coalesce(meta_value("og:title"), empty_to_null(collapse_ws(F.col("h1"))))

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import normalize_ws
 from lotwise.operators import audit, crawl, pages
-from lotwise.operators.labels import resolved_pairs
 from lotwise.schemas import LISTING_FIELDS
 from lotwise.session import new_snapshot_path
 from lotwise.sources import csv_io
