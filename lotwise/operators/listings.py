@@ -42,6 +42,19 @@ def current_listings(listings: DataFrame, columns: list[str] | None = None) -> D
             .select("url", "_best.*").select(*keep))
 
 
+def union_sources(*exports: DataFrame) -> DataFrame:
+    """UNION ALL of per-site exports by column name; names are lower-cased and trimmed first.
+
+    Columns missing from one export are null in its rows.  No shuffle: the
+    union only concatenates partitions.
+    """
+    out = None
+    for df in exports:
+        renamed = df.toDF(*[c.strip().lower() for c in df.columns])
+        out = renamed if out is None else out.unionByName(renamed, allowMissingColumns=True)
+    return out
+
+
 def source_rank(col: str = "source_site", order: list[str] = SOURCE_ORDER):
     rank = F.lit(len(order))
     for i, site in reversed(list(enumerate(order))):

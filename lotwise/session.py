@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Stored pages can be close to a megabyte each; small Arrow batches keep the
+    # page pass's per-batch memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "128",
 }
 
 
