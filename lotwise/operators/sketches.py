@@ -17,8 +17,12 @@ def approx_distinct_counts(listings: DataFrame, cols=DISTINCT_COLUMNS, lg_k: int
 
     With ``lg_k`` 14 the relative standard error is about 0.8 %; small sets
     are held as exact coupon lists by the sketch, so low counts come out exact.
+    Values enter the sketch as 64-bit hashes, so the empty string counts as a
+    value like any other (the sketch would skip an empty string).
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(c) for c in cols]
+    def hashed(c):
+        return F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c)))
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(hashed(c), lg_k)).alias(c) for c in cols]
     parts = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in cols)
     return (listings.groupBy("source_site").agg(*aggs)
             .selectExpr("source_site", f"stack({len(cols)}, {parts}) AS (column_name, n_distinct)"))
