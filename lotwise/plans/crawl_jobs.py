@@ -35,7 +35,7 @@ def trim_pagination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_frontier(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.merge_frontier(read_table(spark, root, "frontier"))
+    return crawl.merge_frontier(read_table(spark, root, "frontier", missing_ok=True))
 
 
 def upsert_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -43,11 +43,11 @@ def upsert_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_urls(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.pending_urls(read_table(spark, root, "frontier"), _page_store(spark, root))
+    return crawl.pending_urls(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root))
 
 
 def select_detail_pages(spark: SparkSession, root: str) -> DataFrame:
-    pages = crawl.select_detail_pages(_page_store(spark, root), read_table(spark, root, "frontier"))
+    pages = crawl.select_detail_pages(_page_store(spark, root), read_table(spark, root, "frontier", missing_ok=True))
     return pages.select("url", "source_site", "body_type", "html")
 
 
@@ -57,7 +57,7 @@ def compact_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_fetch_batch(spark: SparkSession, root: str, n: int = 500, seed: int = 42) -> DataFrame:
     """Next fetch batch, derived only from the stored frontier and page store."""
-    return crawl.sample_fetch_batch(read_table(spark, root, "frontier"), _page_store(spark, root), n, seed)
+    return crawl.sample_fetch_batch(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root), n, seed)
 
 
 def ingest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def ingest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_summary(spark: SparkSession, root: str) -> DataFrame:
-    pending = crawl.pending_urls(read_table(spark, root, "frontier"), _page_store(spark, root))
+    pending = crawl.pending_urls(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root))
     return crawl.fetch_summary(read_table(spark, root, "fetch_log"), pending)
 
 
@@ -91,7 +91,7 @@ def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_listing_id(spark: SparkSession, root: str) -> DataFrame:
     """Site-local listing id of every frontier url, by its layout's rule."""
-    urls = crawl.merge_frontier(read_table(spark, root, "frontier")).select("url", "source_site")
+    urls = crawl.merge_frontier(read_table(spark, root, "frontier", missing_ok=True)).select("url", "source_site")
     path = url_parts(F.regexp_replace(F.col("url"), r"[?#].*$", ""))["path"]
     last_segment = F.regexp_extract(path, r"([^/]+)/*$", 1)
     digits = F.regexp_extract(path, r"([0-9]+)$", 1)
@@ -108,7 +108,7 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
     links = crawl.extract_links(pages)
     kept = crawl.trim_pagination(pages, links)
     on_kept = links.join(kept, ["crawl_id", "page_url", "source_site"])
-    frontier = read_table(spark, root, "frontier")
+    frontier = read_table(spark, root, "frontier", missing_ok=True)
     known = frontier.select("url").distinct()
 
     first_seen = (on_kept.groupBy("crawl_id", "ad_url")
@@ -149,7 +149,7 @@ def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
     parsed = sm.parse_sitemaps(read_table(spark, root, "sitemaps")).checkpoint(eager=True)
     locs = sm.sitemap_locs(parsed)
     accepted = locs.where("accepted").select("sitemap_url", "fetched_at", "url").distinct()
-    frontier = read_table(spark, root, "frontier")
+    frontier = read_table(spark, root, "frontier", missing_ok=True)
     known = frontier.select("url").distinct()
 
     first_file = (accepted.groupBy("url").agg(F.min(F.struct("fetched_at", "sitemap_url")).alias("_f"))

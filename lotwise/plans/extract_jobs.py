@@ -19,7 +19,7 @@ from lotwise.sources.tables import read_table, write_snapshot
 
 def detail_pages(spark: SparkSession, root: str) -> DataFrame:
     store = crawl.upsert_pages(read_table(spark, root, "page_fetches"))
-    return crawl.select_detail_pages(store, read_table(spark, root, "frontier"))
+    return crawl.select_detail_pages(store, read_table(spark, root, "frontier", missing_ok=True))
 
 
 def facts(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def normalize_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_body_type(spark: SparkSession, root: str) -> DataFrame:
-    frontier = crawl.merge_frontier(read_table(spark, root, "frontier"))
+    frontier = crawl.merge_frontier(read_table(spark, root, "frontier", missing_ok=True))
     return labels.normalize_body_type(_bags(spark, root), frontier)
 
 

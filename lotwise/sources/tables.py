@@ -16,9 +16,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    With ``missing_ok`` a table that does not exist yet (a first crawl has no
+    page store or frontier) reads as empty instead of failing.
+    """
+    path = table_path(root, name)
+    if missing_ok:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return spark.createDataFrame([], TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
