@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     # Stored pages can be close to a megabyte each; small Arrow batches keep the
     # page pass's per-batch memory bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "128",
+    # Stream deduplication state grows with the fetch log; RocksDB keeps it on
+    # local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
