@@ -71,3 +71,15 @@ def test_listings_from_both_layouts(spark):
     c = out["motorbay2012"]
     assert (c.brand, c.model, c.price_lkr, c.is_negotiable, c.mileage_km, c.transmission) == ("Mazdo", "Demi", None, True, 180000, "Automatic")
     assert c.body_type == "van" and "price_unparsed" not in c.parse_warnings and c.seller_name == "Kamal"
+
+
+def test_page_text_is_unchanged_by_compaction(spark, data_dir):
+    import os
+    from lotwise.operators import crawl
+    from lotwise.plans import extract_jobs
+    root = os.path.join(data_dir, "sf0.01")
+    selected = extract_jobs.detail_pages(spark, root)
+    compacted = selected.withColumn("html", crawl.strip_hidden(F.col("html")))
+    plain = {r.url: r.text for r in pages.page_text(pages.page_facts(selected)).collect()}
+    stripped = {r.url: r.text for r in pages.page_text(pages.page_facts(compacted)).collect()}
+    assert plain == stripped and all("  " not in t and t == t.strip() for t in plain.values())
