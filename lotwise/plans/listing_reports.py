@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lotwise.operators import audit
 from lotwise.operators import listings as ops
 from lotwise.functions.text import collapse_ws, normalize_ws
-from lotwise.session import new_snapshot_path
-from lotwise.sources.tables import read_table, write_snapshot
+from lotwise.schemas import FEATURES
+from lotwise.session import input_fingerprint, new_snapshot_path, path_exists, work_root
+from lotwise.sources.tables import read_table, table_path, write_snapshot
 from lotwise.sources import csv_io
 
 
@@ -23,8 +24,37 @@ def load_current(spark: SparkSession, root: str, columns: list[str] | None = Non
     return ops.current_listings(read_table(spark, root, "listings"), columns)
 
 
+# Bump when the cleaning rules change, so older published feature tables are not reused.
+FEATURE_TABLE_VERSION = "features-1"
+
+
+def _published_pointer(spark: SparkSession, root: str) -> str:
+    fingerprint = input_fingerprint(spark, [table_path(root, "listings")], FEATURE_TABLE_VERSION)
+    return f"{work_root(spark)}/lotwise/published/features-{fingerprint}"
+
+
+def _publish_features(spark: SparkSession, root: str) -> str:
+    """Build the feature table, write it as a new snapshot and point the published name at it."""
+    features = ops.build_feature_table(load_current(spark, root, ops.FEATURE_INPUTS))
+    path = write_snapshot(features, new_snapshot_path(spark, "features"))
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
+        _published_pointer(spark, root))
+    return path
+
+
 def load_features(spark: SparkSession, root: str) -> DataFrame:
-    return ops.build_feature_table(load_current(spark, root, ops.FEATURE_INPUTS))
+    """The feature table of ``root``'s listings, as last published for exactly these inputs.
+
+    Jobs downstream of cleaning (audits, valuation, models) read the
+    materialized table instead of re-running the cleaning chain; it is built
+    and published when no table for the current input files exists.
+    """
+    pointer = _published_pointer(spark, root)
+    if path_exists(spark, pointer):
+        path = spark.read.text(pointer).first()[0]
+        if path_exists(spark, path):
+            return spark.read.schema(FEATURES).parquet(path)
+    return spark.read.schema(FEATURES).parquet(_publish_features(spark, root))
 
 
 def current_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +117,10 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     returned frame is read back from it, so later work does not recompute the
     cleaning chain.
     """
-    features = load_features(spark, root)
-    table = write_snapshot(features, new_snapshot_path(spark, "features"))
-    csv_io.write_csv(spark.read.parquet(table), new_snapshot_path(spark, "features_csv"),
-                     list(features.columns))
-    return spark.read.parquet(table)
+    table = _publish_features(spark, root)
+    written = spark.read.schema(FEATURES).parquet(table)
+    csv_io.write_csv(written, new_snapshot_path(spark, "features_csv"), list(written.columns))
+    return written
 
 
 def attrition_funnel(spark: SparkSession, root: str) -> DataFrame:

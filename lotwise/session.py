@@ -80,3 +80,33 @@ def ship_by_value(*modules) -> None:
     from pyspark import cloudpickle
     for module in modules:
         cloudpickle.register_pickle_by_value(module)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], version: str) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time) and a code version.
+
+    Used to find a materialized table built from exactly these inputs.
+    """
+    import hashlib
+    digest = hashlib.sha256(version.encode())
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:24]

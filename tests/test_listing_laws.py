@@ -24,3 +24,18 @@ def test_current_and_dedup_are_idempotent_and_order_free(spark, data_dir):
 def test_missing_table_reads_empty(spark, tmp_path):
     df = read_table(spark, str(tmp_path), "frontier", missing_ok=True)
     assert df.count() == 0 and df.columns == ["url", "source_site", "body_type", "discovered_at"]
+
+
+def test_published_features_follow_their_inputs(spark, data_dir, tmp_path):
+    from lotwise.plans import listing_reports
+    root = str(tmp_path / "data")
+    source = read_table(spark, os.path.join(data_dir, "sf0.001"), "listings")
+    source.write.parquet(os.path.join(root, "listings.parquet"))
+    first = listing_reports.load_features(spark, root)
+    again = listing_reports.load_features(spark, root)
+    assert first.inputFiles() == again.inputFiles()
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, ops.build_feature_table(
+        ops.current_listings(source, ops.FEATURE_INPUTS)).collect()))
+    source.limit(100).write.mode("overwrite").parquet(os.path.join(root, "listings.parquet"))
+    changed = listing_reports.load_features(spark, root)
+    assert changed.inputFiles() != first.inputFiles() and changed.count() < first.count()
