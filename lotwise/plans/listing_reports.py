@@ -50,10 +50,12 @@ def load_features(spark: SparkSession, root: str) -> DataFrame:
     and published when no table for the current input files exists.
     """
     pointer = _published_pointer(spark, root)
-    if path_exists(spark, pointer):
-        path = spark.read.text(pointer).first()[0]
-        if path_exists(spark, path):
-            return spark.read.schema(FEATURES).parquet(path)
+    try:
+        path = spark.read.text(pointer).first()[0] if path_exists(spark, pointer) else None
+    except Exception:
+        path = None
+    if path and path_exists(spark, path):
+        return spark.read.schema(FEATURES).parquet(path)
     return spark.read.schema(FEATURES).parquet(_publish_features(spark, root))
 
 
