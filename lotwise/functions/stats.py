@@ -8,15 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row aggregate to each row of ``df``.
+
+    Each column becomes a scalar subquery: Spark runs the aggregate once
+    (subqueries over the same plan are merged) and inlines its values as
+    constants, so there is no join and nothing that grows with ``df``.
+    ``one_row`` must hold exactly one row, as a global aggregation always does.
+    """
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping the left side's key columns.
 
     The right side's keys are renamed first, so joining a table with an
-    aggregate of itself is unambiguous.  Joining on no keys attaches a one-row
-    table (a global statistic) to every row.
+    aggregate of itself is unambiguous.  With no keys, ``right`` is a one-row
+    table (a global statistic) whose columns are added to every row.
     """
     if not keys:
-        return left.crossJoin(F.broadcast(right))
+        return with_scalars(left, right)
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c)
                              for c in right.columns])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])

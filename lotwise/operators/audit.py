@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotwise.functions.stats import exact_median, join_on_keys
+from lotwise.functions.stats import exact_median, join_on_keys, with_scalars
 from lotwise.functions.text import is_blank
 from lotwise.operators.listings import MAX_MILEAGE, PRICE_BOUNDS, YEAR_BOUNDS
 from lotwise.schemas import LISTING, LISTING_FIELDS
@@ -140,10 +140,9 @@ def attrition_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     Each stage is counted by one aggregate; the one-row counts are combined
     into a single row and unpivoted, so no window or driver round trip is needed.
     """
-    counted = None
-    for i, (_, df) in enumerate(stages):
-        one = df.agg(F.count(F.lit(1)).alias(f"n{i}"))
-        counted = one if counted is None else counted.crossJoin(one)
+    first = stages[0][1].agg(F.count(F.lit(1)).alias("n0"))
+    counted = first.withColumns({f"n{i}": df.agg(F.count(F.lit(1))).scalar()
+                                 for i, (_, df) in enumerate(stages) if i > 0})
     rows = []
     for i, (name, _) in enumerate(stages):
         lost = "0" if i == 0 else f"n{i - 1} - n{i}"
@@ -185,12 +184,12 @@ def price_distribution(features: DataFrame, bins: int = 30, col: str = "price_lk
         "h": F.col("s") * F.pow(F.col("n_total").cast("double"), F.lit(-0.2)),
     })
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    shaped = grid.crossJoin(F.broadcast(stats.select("lo", "width"))).withColumns({
+    shaped = with_scalars(grid, stats.select("lo", "width")).withColumns({
         "lower": F.col("lo") + (F.col("bin") - 1) * F.col("width"),
     }).withColumn("upper", F.col("lower") + F.col("width"))
 
     distinct = values.groupBy("p").agg(F.count(F.lit(1)).alias("c"))
-    with_stats = distinct.crossJoin(F.broadcast(stats.select("lo", "width", "n_total", "h")))
+    with_stats = with_scalars(distinct, stats.select("lo", "width", "n_total", "h"))
     bin_of = F.when(F.col("width") > 0,
                     F.least(F.floor((F.col("p") - F.col("lo")) / F.col("width")) + 1, F.lit(bins))
                     ).otherwise(F.lit(1)).cast("int")

@@ -163,16 +163,12 @@ def impute_global_median(df: DataFrame, cols=("mileage_km", "engine_cc"),
                          fit_on: DataFrame | None = None) -> DataFrame:
     """Fill remaining nulls with each column's median over all rows (after group fills).
 
-    Each median is a one-row table, so broadcasting it is bounded by construction.
+    Each median is a one-row aggregate used as a scalar subquery, so it is
+    computed once and inlined as a constant.
     """
     base = df if fit_on is None else fit_on
-    out = df
-    for c in cols:
-        med = exact_median(base, [], c, f"_med_{c}")
-        out = (out.crossJoin(F.broadcast(med))
-                  .withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")))
-                  .drop(f"_med_{c}"))
-    return out
+    medians = {c: exact_median(base, [], c, "m").scalar() for c in cols}
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), medians[c]) for c in cols})
 
 
 # Columns of current listings that the feature table is built from.

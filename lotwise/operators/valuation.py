@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.stats import approx_median, exact_median
+from lotwise.functions.stats import approx_median, exact_median, with_scalars
 
 AS_OF_YEAR = 2026
 
@@ -125,11 +125,10 @@ def baseline_value(prepared: DataFrame, bands: DataFrame, medians: DataFrame) ->
     age_tab = F.broadcast(table("age").select(F.col("band").alias("age_band"), F.col("median_log").alias("age_med")))
     mil_tab = F.broadcast(table("mileage").select(F.col("band").alias("mileage_band"),
                                                   F.col("median_log").alias("mileage_med")))
-    joined = (prepared.select("request_id", "brand").join(bands, "request_id")
-              .join(brand_tab, "brand", "left")
-              .join(age_tab, "age_band", "left")
-              .join(mil_tab, "mileage_band", "left")
-              .crossJoin(F.broadcast(centre)))
+    joined = with_scalars(prepared.select("request_id", "brand").join(bands, "request_id")
+                          .join(brand_tab, "brand", "left")
+                          .join(age_tab, "age_band", "left")
+                          .join(mil_tab, "mileage_band", "left"), centre)
     base = (F.coalesce(F.col("brand_med"), F.col("centre_brand"))
             + F.coalesce(F.col("age_med") - F.col("centre_age"), F.lit(0.0))
             + F.coalesce(F.col("mileage_med") - F.col("centre_mileage"), F.lit(0.0)))

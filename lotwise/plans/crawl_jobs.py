@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.stats import with_scalars
 from lotwise.functions.urls import url_parts
 from lotwise.operators import crawl
 from lotwise.session import new_snapshot_path
@@ -127,10 +128,9 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
     snap = write_snapshot(merged, new_snapshot_path(spark, "frontier"))
     size = spark.read.parquet(snap).agg(F.count(F.lit(1)).alias("frontier_size"))
 
-    report = (kept.select("crawl_id", "source_site", "category", "page")
-              .join(found, ["crawl_id", "source_site", "category", "page"], "left")
-              .join(new_per_page, ["crawl_id", "category", "page"], "left")
-              .crossJoin(F.broadcast(size)))
+    report = with_scalars(kept.select("crawl_id", "source_site", "category", "page")
+                          .join(found, ["crawl_id", "source_site", "category", "page"], "left")
+                          .join(new_per_page, ["crawl_id", "category", "page"], "left"), size)
     return report.select("crawl_id", "source_site", "category", "page",
                          F.coalesce("links_found", F.lit(0)).cast("bigint").alias("links_found"),
                          F.coalesce("links_new", F.lit(0)).cast("bigint").alias("links_new"),
