@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,36 +34,60 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median",
+                 accuracy: int = 10000) -> DataFrame:
     """One row per group of ``by`` with the exact median of the non-null ``value``.
 
     The median is the middle value, or the mean of the two middle values; every
     repeated value counts.  Groups whose values are all null do not appear.
 
-    Rows are first reduced map-side to (group, value, count), so a group's cost
-    downstream is its number of distinct values, not its rows.  Grouped medians
-    then take running counts over a window per group (sorted and spilled like
-    any window).  The median over all rows (no ``by``) uses a frequency-weighted
-    ``percentile`` over the distinct values instead of an unpartitioned window.
+    No group is ever ranked whole in one task, so one key holding a large share
+    of the rows (or the global median, where ``by`` is empty) stays cheap:
+
+    1. One aggregation with map-side partial sketches gives each group its row
+       count and a bracket ``[lo, hi]`` around the middle ranks from
+       ``percentile_approx`` (rank error at most ``n / accuracy``).
+    2. Rows are reduced to (group, value, count), and an exact count of the
+       rows below ``lo`` and inside the bracket checks that both middle ranks
+       fall inside it.
+    3. Running counts over a window per group then rank only the values
+       inside the bracket, about ``8 / accuracy`` of the group, starting from
+       the exact count below it.  A group whose bracket fails the check is
+       ranked over all of its values, so the result is exact either way.
+
+    The joins of per-group statistics back to the values are on the group keys;
+    the statistics hold one row per group, so adaptive execution broadcasts
+    them when they are small and splits a skewed key's partition otherwise.
     """
-    counted = (df.where(F.col(value).isNotNull())
-                 .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-    if not by:
-        return counted.agg(F.expr(f"percentile(`{value}`, 0.5D, _c)").cast("double").alias(out))
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumns({
-        "_hi": F.sum("_c").over(running),
-        "_n": F.sum("_c").over(Window.partitionBy(*by)),
-    })
-    hi = F.col("_hi")
-    lo = hi - F.col("_c")
+    delta = 4.0 / accuracy
+    present = df.where(F.col(value).isNotNull())
+    bounds = present.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, max(0.0, 0.5 - delta), accuracy).alias("_lo"),
+        F.percentile_approx(value, min(1.0, 0.5 + delta), accuracy).alias("_hi"))
+    counted = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    tagged = join_on_keys(counted, bounds, by, "inner")
+    v = F.col(value)
+    inside = v.between(F.col("_lo"), F.col("_hi"))
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
+    n = F.max("_n")
+    below = F.coalesce(F.sum(F.when(v < F.col("_lo"), F.col("_c"))), F.lit(0))
+    within = F.coalesce(F.sum(F.when(inside, F.col("_c"))), F.lit(0))
+    covers = (below < F.floor((n + 1) / 2)) & (below + within >= F.floor(n / 2) + 1)
+    checked = tagged.groupBy(*by).agg(F.when(covers, below).alias("_base"))
+    kept = (join_on_keys(tagged, checked, by, "inner")
+            .where(F.col("_base").isNull() | inside))
+    order = Window.partitionBy(*by).orderBy(value)
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = kept.withColumn("_rhi", F.coalesce(F.col("_base"), F.lit(0)) + F.sum("_c").over(running))
+    hi = F.col("_rhi")
+    lo = hi - F.col("_c")
     at_k1 = (lo < k1) & (k1 <= hi)
     at_k2 = (lo < k2) & (k2 <= hi)
-    v = F.col(value).cast("double")
+    dv = v.cast("double")
     return (ranked.where(at_k1 | at_k2).groupBy(*by)
-            .agg(((F.max(F.when(at_k1, v)) + F.max(F.when(at_k2, v))) / 2).alias(out)))
+            .agg(((F.max(F.when(at_k1, dv)) + F.max(F.when(at_k2, dv))) / 2).alias(out)))
 
 
 def approx_median(df: DataFrame, by: list[str], value: str, out: str = "median",
