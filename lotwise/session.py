@@ -93,6 +93,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], version: str) -> str:
     """A digest of the files under ``paths`` (name, size, modification time) and a code version.
 

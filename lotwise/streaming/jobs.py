@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
 from lotwise.schemas import FETCH_LOG, FRONTIER, LISTING, PAGE_FETCHES
-from lotwise.session import work_root
+from lotwise.session import is_directory, work_root
+from lotwise.sources.tables import table_path
 
-STREAM_VERSION = "v1"
+STREAM_VERSION = "v2"
 
 
 def stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -37,11 +38,16 @@ def stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 
 def read_stream(spark: SparkSession, root: str, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A stored table read as a stream of its files, in file order."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{table}.parquet")
-            .parquet(root))
+    """A stored table read as a stream of its files, in file order.
+
+    A table written by Spark is a folder of part files, which are streamed
+    ``files_per_trigger`` at a time; a table kept as one file is one batch.
+    """
+    path = table_path(root, table)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def _write_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
@@ -101,6 +107,13 @@ ALERTS_SCHEMA = ("run_id bigint, first_seq bigint, last_seq bigint, length bigin
                  "max_retry_after int, hard_limit boolean")
 
 
+RUN_BUCKETS = 64
+
+
+def _run_bucket():
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int").alias("run_bucket")
+
+
 def throttle_alerts_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
                            sink: str | None = None) -> DataFrame:
     """Alerts for long 429 streaks and hard rate limits, from the fetch log read as a stream.
@@ -110,16 +123,24 @@ def throttle_alerts_stream(spark: SparkSession, root: str, checkpoint: str | Non
     rows join or split the streaks they belong to) and written to the alert
     log under the batch's id.  The current alerts of a run are those of the
     latest batch that touched it.
+
+    The row log is partitioned by a hash bucket of ``run_id`` under each
+    batch, so a batch reads only the buckets of the runs it touched (at most
+    ``RUN_BUCKETS`` ids go to the driver), not the whole log.
     """
     default_ckpt, default_sink = stream_dirs(spark, "throttle_alerts", root)
     checkpoint, sink = checkpoint or default_ckpt, sink or default_sink
     rows_log, alerts_log = f"{sink}/rows", f"{sink}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        crawl.distinct_fetches(batch).write.mode("overwrite").parquet(f"{rows_log}/batch_id={batch_id}")
-        logged = spark.read.schema(FETCH_LOG).parquet(rows_log).where(F.col("batch_id") <= batch_id)
+        rows = crawl.distinct_fetches(batch).withColumn("run_bucket", _run_bucket())
+        (rows.write.mode("overwrite").partitionBy("run_bucket")
+         .parquet(f"{rows_log}/batch_id={batch_id}"))
         touched = batch.select("run_id").distinct()
-        runs = logged.drop("batch_id").join(touched, "run_id", "left_semi")
+        buckets = [r[0] for r in touched.select(_run_bucket()).distinct().collect()]
+        logged = (spark.read.schema(FETCH_LOG).option("basePath", rows_log).parquet(rows_log)
+                  .where((F.col("batch_id") <= batch_id) & F.col("run_bucket").isin(buckets)))
+        runs = logged.drop("batch_id", "run_bucket").join(touched, "run_id", "left_semi")
         alerts = crawl.throttle_alerts(crawl.throttle_streaks(runs))
         marked = (touched.join(alerts, "run_id", "left")
                   .select("run_id", "first_seq", "last_seq", "length", "max_retry_after", "hard_limit"))

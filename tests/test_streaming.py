@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
 from lotwise.plans import crawl_jobs
@@ -47,3 +49,17 @@ def test_throttle_alerts_and_windows_equal_batch(spark, data_dir, tmp_path):
     for r in health:
         if r.source_site in per_site:
             assert per_site[r.source_site] == [r.ok, r.throttled, r.failed]
+
+
+def test_throttle_alerts_over_many_batches_with_late_and_repeated_rows(spark, data_dir, tmp_path):
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "fetch_log")
+    # The log is stored as a folder of part files with rows spread over them
+    # regardless of seq, and a sample of rows repeated, so streaks are split
+    # across micro-batches and completed by rows that arrive later.
+    root = str(tmp_path / "root")
+    spread = log.unionByName(log.sample(fraction=0.1, seed=3))
+    spread.repartition(4, F.xxhash64("run_id", "seq")).write.parquet(f"{root}/fetch_log.parquet")
+    sink = str(tmp_path / "s")
+    alerts = jobs.throttle_alerts_stream(spark, root, str(tmp_path / "c"), sink)
+    assert len([d for d in os.listdir(f"{sink}/alerts") if d.startswith("batch_id=")]) >= 4
+    assert _rows(alerts) == _rows(crawl.throttle_alerts(crawl.throttle_streaks(log)))
