@@ -34,8 +34,10 @@ WINDOW, SEED_BYTES = 100, 32
 BLOCK_BYTES = 4 << 20
 #: A hash with more runs than this is shared out window by window, by the whole window's hash.
 HOT = 2000
-#: Bytes that are hashed at once.
-SLAB = 1 << 19
+#: Bytes that are hashed at once, and whose suffixes are sorted at once, about.
+SLAB, SORTED = 1 << 19, 1 << 21
+#: A share of hashes has so many parts, which its task sorts one after the other.
+PARTS = 256
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
 _LAST = np.iinfo(np.int64).max
@@ -139,7 +141,7 @@ def _schema(**types: pa.DataType) -> pa.Schema:
 _HASHES = _schema(share=pa.int32(), block=pa.int32(), hashes=pa.binary(), runs=pa.binary())
 _KNOWN = _schema(block=pa.int32(), hashes=pa.binary(), hot=pa.binary())
 _RUNS = _schema(share=pa.int32(), block=pa.int32(), docs=pa.binary(), doc_ids=pa.binary(), text_hashes=pa.binary(),
-                starts=pa.binary(), windows=pa.binary(), content=pa.binary())
+                starts=pa.binary(), windows=pa.binary(), parts=pa.binary(), content=pa.binary())
 _COPIES = _schema(block=pa.int32(), docs=pa.binary(), starts=pa.binary(), ends=pa.binary())
 _RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -201,29 +203,29 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         seen: set[bytes] = set()
         firsts, copies = defaultdict(list), []
 
-        def file(share: int, doc: int, begin: int, n: int) -> None:
+        def file(code: int, doc: int, begin: int, n: int) -> None:
             content = data[doc][begin:begin + n + WINDOW - 1]
             if content in seen:  # the same run stands earlier in this block
                 copies.append((doc, begin, n))
             else:
                 seen.add(content)
-                firsts[share].append((doc, begin, n, content))
+                firsts[code % shares].append((doc, begin, n, code // shares % PARTS, content))
 
         own = np.flatnonzero(known[place] == hashes)
-        for doc, begin, n, share, split in zip(*(x[own].tolist() for x in (of, start, windows, hashes % np.uint64(shares), hot[place]))):
+        for doc, begin, n, code, split in zip(*(x[own].tolist() for x in (of, start, windows, hashes, hot[place]))):
             if split:
                 for i in range(begin, begin + n):
-                    file(xxhash.xxh3_64_intdigest(data[doc][i:i + WINDOW]) % shares, doc, i, 1)
+                    file(xxhash.xxh3_64_intdigest(data[doc][i:i + WINDOW]), doc, i, 1)
             else:
-                file(share, doc, begin, n)
+                file(code, doc, begin, n)
         rows = []
         for share, found in firsts.items():
-            docs_, starts, counts, contents = zip(*found)
+            docs_, starts, counts, parts, contents = zip(*found)
             own_ids = np.array([_LAST if ids[d] is None else ids[d] for d in docs_], np.int64)
             rows.append((share, number, *_pack(np.array(docs_, np.int32), own_ids, text_hashes[list(docs_)], np.array(starts, np.int32),
-                                               np.array(counts, np.int32)), b"".join(contents)))
+                                               np.array(counts, np.int32), np.array(parts, np.uint8)), b"".join(contents)))
         if copies:
-            rows.append((number % shares, number, *_pack(*np.array(copies, np.int32).T[:1]), None, None, *_pack(*np.array(copies, np.int32).T[1:]), None))
+            rows.append((number % shares, number, *_pack(*np.array(copies, np.int32).T[:1]), None, None, *_pack(*np.array(copies, np.int32).T[1:]), None, None))
         return _table(rows, _RUNS)
 
     def match_runs(batches):
@@ -236,19 +238,32 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 rows.append(row)
         if not rows:
             return
-        each = {c: np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (
-            ("docs", np.int32), ("doc_ids", np.int64), ("text_hashes", np.int64), ("starts", np.int32), ("windows", np.int32))}
-        block = np.repeat([r["block"] for r in rows], [len(r["docs"]) // 4 for r in rows])
-        n = each["windows"].astype(np.int64)
-        begin = np.cumsum(n + WINDOW - 1) - (n + WINDOW - 1)
+        runs = {c: np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (
+            ("docs", np.int32), ("doc_ids", np.int64), ("text_hashes", np.int64), ("starts", np.int32), ("windows", np.int32), ("parts", np.uint8))}
+        runs["block"] = np.repeat([r["block"] for r in rows], [len(r["docs"]) // 4 for r in rows])
+        data = np.frombuffer(b"".join(r["content"] for r in rows), np.uint8)
+        rows.clear()
+        sizes = runs["windows"].astype(np.int64) + WINDOW - 1
+        place = np.cumsum(sizes) - sizes
+        per_part = np.bincount(runs["parts"], sizes, PARTS)
+        turn = (np.cumsum(per_part) // SORTED)[runs["parts"]]
+        for now in np.unique(turn):
+            own = np.flatnonzero(turn == now)
+            own_sizes = sizes[own]
+            begin = np.cumsum(own_sizes) - own_sizes
+            content = data[np.repeat(place[own] - begin, own_sizes) + np.arange(own_sizes.sum())]
+            yield from match_part({c: x[own] for c, x in runs.items()}, begin, content)
+
+    def match_part(runs: dict[str, np.ndarray], begin: np.ndarray, content: np.ndarray):
+        n = runs["windows"].astype(np.int64)
         run = np.repeat(np.arange(len(n)), n)
         inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        start = each["starts"][run] + inside
+        start = runs["starts"][run] + inside
         # Runs of one document never overlap, so the order of runs is that of their windows too.
-        runs_in_order = np.lexsort((each["starts"], each["docs"], each["text_hashes"], each["doc_ids"]))
+        in_order = np.lexsort((runs["starts"], runs["docs"], runs["text_hashes"], runs["doc_ids"]))
         old = np.empty(len(n), np.int64)
-        old[runs_in_order] = np.cumsum(n[runs_in_order]) - n[runs_in_order]
-        later = np.flatnonzero(have_earlier_match(np.frombuffer(b"".join(r["content"] for r in rows), np.uint8), begin[run] + inside, old[run] + inside))
+        old[in_order] = np.cumsum(n[in_order]) - n[in_order]
+        later = np.flatnonzero(have_earlier_match(content, begin[run] + inside, old[run] + inside))
         if not len(later):
             return
         new = np.ones(len(later), dtype=bool)
@@ -256,9 +271,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(later)) - 1
         at, begins, ends = run[later[first]], start[later[first]], start[later[last]] + WINDOW
-        order = np.argsort(block[at], kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(block[at][order])) + 1):
-            yield _table([(int(block[at[part[0]]]), *_pack(each["docs"][at[part]], begins[part].astype(np.int32), ends[part].astype(np.int32)))],
+        block = runs["block"][at]
+        order = np.argsort(block, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+            yield _table([(int(block[part[0]]), *_pack(runs["docs"][at[part]], begins[part].astype(np.int32), ends[part].astype(np.int32)))],
                          _COPIES).to_batches()[0]
 
     def cut(block: pa.Table, copies: pa.Table) -> pa.Table:
