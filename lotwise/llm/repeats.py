@@ -141,7 +141,7 @@ def _schema(**types: pa.DataType) -> pa.Schema:
 _HASHES = _schema(share=pa.int32(), block=pa.int32(), hashes=pa.binary(), runs=pa.binary())
 _KNOWN = _schema(block=pa.int32(), hashes=pa.binary(), hot=pa.binary())
 _RUNS = _schema(share=pa.int32(), block=pa.int32(), docs=pa.binary(), doc_ids=pa.binary(), text_hashes=pa.binary(),
-                starts=pa.binary(), windows=pa.binary(), parts=pa.binary(), content=pa.binary())
+                starts=pa.binary(), windows=pa.binary(), hashes=pa.binary(), wholes=pa.binary(), again=pa.binary(), content=pa.binary())
 _COPIES = _schema(block=pa.int32(), docs=pa.binary(), starts=pa.binary(), ends=pa.binary())
 _RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -198,34 +198,34 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         known = np.frombuffer(b"".join(shared["hashes"].to_pylist()), np.uint64)
         hot = np.frombuffer(b"".join(shared["hot"].to_pylist()), bool)[np.argsort(known)]
         known = np.sort(known)
-        of, start, windows, hashes, _ = window_runs(data)
+        of, start, windows, hashes, again = window_runs(data)
         place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         seen: set[bytes] = set()
         firsts, copies = defaultdict(list), []
 
-        def file(code: int, doc: int, begin: int, n: int) -> None:
+        def file(code: int, doc: int, begin: int, n: int, again: bool) -> None:
             content = data[doc][begin:begin + n + WINDOW - 1]
             if content in seen:  # the same run stands earlier in this block
                 copies.append((doc, begin, n))
             else:
                 seen.add(content)
-                firsts[code % shares].append((doc, begin, n, code // shares % PARTS, content))
+                firsts[code % shares].append((doc, begin, n, code, xxhash.xxh3_64_intdigest(content), again, content))
 
         own = np.flatnonzero(known[place] == hashes)
-        for doc, begin, n, code, split in zip(*(x[own].tolist() for x in (of, start, windows, hashes, hot[place]))):
+        for doc, begin, n, code, more, split in zip(*(x[own].tolist() for x in (of, start, windows, hashes, again, hot[place]))):
             if split:
                 for i in range(begin, begin + n):
-                    file(xxhash.xxh3_64_intdigest(data[doc][i:i + WINDOW]), doc, i, 1)
+                    file(xxhash.xxh3_64_intdigest(data[doc][i:i + WINDOW]), doc, i, 1, False)
             else:
-                file(code, doc, begin, n)
+                file(code, doc, begin, n, more)
         rows = []
         for share, found in firsts.items():
-            docs_, starts, counts, parts, contents = zip(*found)
+            docs_, starts, counts, codes, wholes, more, contents = zip(*found)
             own_ids = np.array([_LAST if ids[d] is None else ids[d] for d in docs_], np.int64)
             rows.append((share, number, *_pack(np.array(docs_, np.int32), own_ids, text_hashes[list(docs_)], np.array(starts, np.int32),
-                                               np.array(counts, np.int32), np.array(parts, np.uint8)), b"".join(contents)))
+                                               np.array(counts, np.int32), np.array(codes, np.uint64), np.array(wholes, np.uint64), np.array(more, bool)), b"".join(contents)))
         if copies:
-            rows.append((number % shares, number, *_pack(*np.array(copies, np.int32).T[:1]), None, None, *_pack(*np.array(copies, np.int32).T[1:]), None, None))
+            rows.append((number % shares, number, *_pack(*np.array(copies, np.int32).T[:1]), None, None, *_pack(*np.array(copies, np.int32).T[1:]), None, None, None, None))
         return _table(rows, _RUNS)
 
     def match_runs(batches):
@@ -239,16 +239,26 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         if not rows:
             return
         runs = {c: np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (
-            ("docs", np.int32), ("doc_ids", np.int64), ("text_hashes", np.int64), ("starts", np.int32), ("windows", np.int32), ("parts", np.uint8))}
+            ("docs", np.int32), ("doc_ids", np.int64), ("text_hashes", np.int64), ("starts", np.int32), ("windows", np.int32),
+            ("hashes", np.uint64), ("wholes", np.uint64), ("again", bool))}
         runs["block"] = np.repeat([r["block"] for r in rows], [len(r["docs"]) // 4 for r in rows])
         data = np.frombuffer(b"".join(r["content"] for r in rows), np.uint8)
         rows.clear()
         sizes = runs["windows"].astype(np.int64) + WINDOW - 1
         place = np.cumsum(sizes) - sizes
-        per_part = np.bincount(runs["parts"], sizes, PARTS)
-        turn = (np.cumsum(per_part) // SORTED)[runs["parts"]]
+        # Of runs with the same bytes, the oldest stays; the others are copies as a whole.
+        order = np.lexsort((runs["starts"], runs["docs"], runs["text_hashes"], runs["doc_ids"], runs["wholes"]))
+        copy = np.zeros(len(order), dtype=bool)
+        copy[order[1:]] = runs["wholes"][order[1:]] == runs["wholes"][order[:-1]]
+        own = np.flatnonzero(copy)
+        yield from tell(runs["block"][own], runs["docs"][own], runs["starts"][own], runs["starts"][own] + runs["windows"][own] + WINDOW - 1)
+        # A run that is then alone with its hash has no match, unless it repeats itself.
+        _, of, count = np.unique(runs["hashes"][~copy], return_inverse=True, return_counts=True)
+        left = np.flatnonzero(~copy)[(count[of] > 1) | runs["again"][~copy]]
+        parts = (runs["hashes"][left] // np.uint64(shares) % np.uint64(PARTS)).astype(np.int64)
+        turn = (np.cumsum(np.bincount(parts, sizes[left], PARTS)) // SORTED)[parts]
         for now in np.unique(turn):
-            own = np.flatnonzero(turn == now)
+            own = left[turn == now]
             own_sizes = sizes[own]
             begin = np.cumsum(own_sizes) - own_sizes
             content = data[np.repeat(place[own] - begin, own_sizes) + np.arange(own_sizes.sum())]
@@ -271,11 +281,12 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(later)) - 1
         at, begins, ends = run[later[first]], start[later[first]], start[later[last]] + WINDOW
-        block = runs["block"][at]
+        yield from tell(runs["block"][at], runs["docs"][at], begins, ends)
+
+    def tell(block: np.ndarray, docs_: np.ndarray, begins: np.ndarray, ends: np.ndarray):
         order = np.argsort(block, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-            yield _table([(int(block[part[0]]), *_pack(runs["docs"][at[part]], begins[part].astype(np.int32), ends[part].astype(np.int32)))],
-                         _COPIES).to_batches()[0]
+        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+            yield _table([(int(block[part[0]]), *_pack(docs_[part], begins[part].astype(np.int32), ends[part].astype(np.int32)))], _COPIES).to_batches()[0]
 
     def cut(block: pa.Table, copies: pa.Table) -> pa.Table:
         ids, data, _ = _documents(block)
