@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,61 +26,38 @@ from lotwise.llm.texts import bounded_batches, slabs, stored
 #: Ids of a shard, at most (or one document, if that is longer).
 SHARD_IDS = 1 << 20
 #: Re-Pair rounds, new rules of a round, and uses that a rule needs.
-ROUNDS, RULES, USES = 10, 1500, 12
-#: Distinct pieces of text that a worker remembers.
-REMEMBERED = 300_000
+ROUNDS, RULES, USES = 8, 1800, 12
+#: Rounds end when the next one would shorten the ids by less than this share.
+LEAST_GAIN = 0.01
 
 SHARD = ("shard_range int, shard int, doc_ids binary, doc_starts binary, doc_tokens binary, n_tokens long, "
          "first_rule int, rules binary, ids binary")
 
 
 class ByteCodec:
-    """Encodes like the byte-level tokenizer stored at ``path``, piece by piece between spaces."""
+    """Encodes to the ids of the byte-level tokenizers file at ``path``.
 
-    WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    #: Below this character the classes of letters, digits and spaces are settled.
-    PLAIN = "ɐ"
+    The file's vocabulary is run by tiktoken, which gives the same ids several
+    times faster.  Special strings inside a text become their special ids.
+    """
+
+    WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        self.model, self.letters = self.library.model, byte_letters()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.size = self.library.get_vocab_size()
-        self.pieces: dict[str, bytes | None] = {}
-
-    def _ids(self, piece: str) -> bytes | None:
-        """Ids of a piece with the space before it; None if they depend on what stands before or after."""
-        if not piece or piece[0].isspace() or any(s in piece for s in self.special):
-            return None
-        if max(piece) < self.PLAIN and not any("\x1c" <= c <= "\x1f" for c in piece):
-            words = (w.encode().decode("latin-1").translate(self.letters) for w in self.WORDS.findall(" " + piece))
-            ids = [t.id for w in words for t in self.model.tokenize(w)]
-        else:
-            ids = self.library.encode(" " + piece, add_special_tokens=False).ids
-        return np.array(ids, dtype=np.uint32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, each as four little-endian bytes."""
-        first, _, rest = text.partition(" ")
-        if not rest or not first or first[-1].isspace():
-            return self._whole(text)
-        pieces = rest.split(" ")
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        for piece in set(pieces).difference(self.pieces):
-            self.pieces[piece] = self._ids(piece)
-        try:
-            return self._whole(first) + b"".join(map(self.pieces.__getitem__, pieces))
-        except TypeError:  # some piece depends on its neighbours
-            return self._whole(text)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+        library = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
+        letters = {letter: byte for byte, letter in byte_letters().items()}
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in library.get_vocab(with_added_tokens=False).items() if t not in special}
+        self.size = library.get_vocab_size()
+        self.encoding = tiktoken.Encoding("ids of a file", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> ByteCodec:
-    """The one codec of this Python worker for a tokenizer: words learned in one task serve the next."""
+    """The one codec of this Python worker for a tokenizer."""
     return ByteCodec(path)
 
 
@@ -104,14 +81,15 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
         if len(ids) < 2:
             break
         pairs = (ids[:-1] << 32) | ids[1:]
-        slot = ((pairs * np.int64(0x9E3779B97F4A7C1 | 1)) >> 40) & (slots - 1)
+        slot = (ids[:-1] * 40503 + ids[1:] * 10007) & (slots - 1)
         holder = np.full(slots, -1, dtype=np.int64)
         holder[slot[::-1]] = pairs[::-1]  # the first pair of a slot speaks for it
         fits = (holder[slot] == pairs) & ~ends[:-1]
         uses = np.bincount(slot[fits], minlength=slots)
-        best = np.argsort(-uses, kind="stable")[:RULES]
-        best = best[uses[best] >= USES]
-        if not len(best):
+        best = np.flatnonzero(uses >= USES)
+        if len(best) > RULES:
+            best = best[np.argpartition(-uses[best], RULES)[:RULES]]
+        if not len(best) or uses[best].sum() < len(ids) * LEAST_GAIN:
             break
         rule = np.full(slots, -1, dtype=np.int64)
         rule[best] = first_rule + sum(map(len, rules)) + np.arange(len(best))
@@ -157,11 +135,9 @@ def encode_shards(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], dtype=np.uint32).tobytes()
         for part, texts in slabs(batches):
             words = codec(path)
-            ids = [words.encode(x) + end for x in texts]
-            ids = [np.frombuffer(x, np.uint32).astype(_width(words.size)).tobytes() for x in ids]
+            ids = [np.append(words.encode(x), end_id).astype(_width(words.size)).tobytes() for x in texts]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(ids, pa.binary())],
                                              ["doc_id", "shard_range", "ids"])
 
