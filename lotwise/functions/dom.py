@@ -123,6 +123,8 @@ def parse(html: str) -> TreeBuilder:
         builder.close()
     except (AssertionError, ValueError):
         pass
+    for node in reversed(builder.order):  # children first, so that deep nesting needs no deep recursion
+        node.text()
     return builder
 
 
@@ -172,11 +174,7 @@ def page_facts(html: str | None, site: str | None = None) -> dict:
             cells = [c for c in descendants(n) if c.tag in ("td", "th") and nearest(c, "tr") is n]
             table_pairs += [(a.text(), b.text()) for a, b in zip(cells, cells[1:])]
 
-    adjacent_pairs = []
-    for n in (nodes if layout_b else []):
-        if n.tag in CONTAINER_TAGS:
-            items = [d.text() for d in descendants(n) if d.tag in ADJACENT_TAGS]
-            adjacent_pairs += list(zip(items, items[1:]))
+    adjacent_pairs = [(a.text(), b.text()) for a, b in neighbours(nodes)] if layout_b else []
 
     sibling_pairs, parent_pairs = [], []
     for n in (nodes if layout_a else []):
@@ -214,6 +212,18 @@ def page_facts(html: str | None, site: str | None = None) -> dict:
     }
 
 
+def neighbours(nodes):
+    """Consecutive list items and blocks that share a container, each pair once."""
+    outermost, before = {}, None
+    for node in nodes:
+        parent = node.parent
+        outermost[id(node)] = outermost.get(id(parent)) or (parent if parent.tag in CONTAINER_TAGS else None)
+        if node.tag in ADJACENT_TAGS:
+            if before is not None and outermost[id(before)] is not None and outermost[id(before)] is outermost[id(node)]:
+                yield before, node
+            before = node
+
+
 def descendants(node):
     out = []
     stack = list(reversed(node.elements()))

@@ -170,7 +170,8 @@ def price_by_year(features: DataFrame) -> DataFrame:
 def price_distribution(features: DataFrame, bins: int = 30, col: str = "price_lkr") -> DataFrame:
     """Histogram bins of ``col`` with a Gaussian kernel density at each bin centre.
 
-    Bandwidth h = s * N^(-1/5) with s the sample standard deviation.  Prices
+    Bandwidth h = s * N^(-1/5) with s the sample standard deviation; the density
+    is null if all prices are equal.  Prices
     are first reduced to (price, count) pairs; each pair then contributes to a
     fixed number of bin centres, so the work is O(distinct prices x bins) and
     no pairing of rows with rows ever happens.
@@ -199,11 +200,11 @@ def price_distribution(features: DataFrame, bins: int = 30, col: str = "price_lk
     centre = lambda i: F.col("lo") + (i.cast("double") - 0.5) * F.col("width")
     kernel = F.transform(F.sequence(F.lit(1), F.lit(bins)), lambda i: F.struct(
         i.alias("bin"),
-        (F.col("c") * inv_sqrt_2pi * F.exp(-0.5 * F.pow((centre(i) - F.col("p")) / F.col("h"), 2))
+        (F.col("c") * inv_sqrt_2pi * F.exp(-0.5 * F.pow(F.try_divide(centre(i) - F.col("p"), F.col("h")), 2))
          ).alias("k")))
     dens = (with_stats.select(F.explode(kernel).alias("t"), "n_total", "h")
             .groupBy(F.col("t.bin").alias("bin"))
-            .agg((F.sum("t.k") / (F.first("n_total") * F.first("h"))).alias("density")))
+            .agg(F.try_divide(F.sum("t.k"), F.first("n_total") * F.first("h")).alias("density")))
     out = join_on_keys(join_on_keys(shaped, counts, ["bin"]), dens, ["bin"])
     return out.select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       "density").orderBy("bin")
@@ -222,7 +223,7 @@ def seller_activity(current: DataFrame) -> DataFrame:
         F.min("price_lkr").alias("min_price"), F.max("price_lkr").alias("max_price"))
     site_rows = current.groupBy("source_site").agg(F.count(F.lit(1)).alias("_site_rows"))
     med = exact_median(sellers, ["source_site", "seller_hash"], "price_lkr", "median_price")
-    out = join_on_keys(per.join(site_rows, "source_site"), med, ["source_site", "seller_hash"])
+    out = join_on_keys(per.join(F.broadcast(site_rows), "source_site"), med, ["source_site", "seller_hash"])
     return out.select("source_site", "seller_hash", "listings",
                       (F.col("listings") / F.col("_site_rows")).alias("share_of_site"),
                       "dealer_share", "min_price", "median_price", "max_price")

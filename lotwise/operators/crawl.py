@@ -74,8 +74,14 @@ def merge_frontier(discoveries: DataFrame) -> DataFrame:
             .select("url", "_b.source_site", "_b.body_type", "_b.discovered_at"))
 
 
-def upsert_pages(attempts: DataFrame) -> DataFrame:
-    """Latest fetch per url wins (ties: larger status, longer html); 429 and 0 keep no html."""
+def upsert_pages(attempts: DataFrame, html: bool = True) -> DataFrame:
+    """Latest fetch per url wins (ties: larger status, longer html); 429 and 0 keep no html.
+
+    Without ``html`` the pages themselves are neither read nor shuffled.
+    """
+    if not html:
+        latest = F.max(F.struct("fetched_at", "status", "source_site")).alias("_b")
+        return attempts.groupBy("url").agg(latest).select("url", "_b.source_site", "_b.status", "_b.fetched_at")
     stored_html = F.when(F.col("status").isin(429, 0), None).otherwise(F.col("html"))
     best = F.max(F.struct(F.col("fetched_at"), F.col("status"), F.length(F.col("html")).alias("_len"),
                           stored_html.alias("html"), F.col("source_site"))).alias("_b")
@@ -83,13 +89,16 @@ def upsert_pages(attempts: DataFrame) -> DataFrame:
             .select("url", "_b.source_site", "_b.status", "_b.fetched_at", "_b.html"))
 
 
+def _with_last_status(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
+    """The merged frontier with the status of each url's current page and whether it is still to be fetched."""
+    status = page_store.select("url", F.col("status").alias("last_status"))
+    return merge_frontier(frontier).join(status, "url", "left").withColumn(
+        "pending", F.col("last_status").isNull() | (F.col("last_status") != 200))
+
+
 def pending_urls(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
     """Each frontier url with the status of its current page and whether it still needs fetching."""
-    merged = merge_frontier(frontier)
-    status = page_store.select("url", F.col("status").alias("last_status"))
-    out = merged.join(status, "url", "left")
-    return out.select("url", "source_site", "last_status",
-                      (F.col("last_status").isNull() | (F.col("last_status") != 200)).alias("pending"))
+    return _with_last_status(frontier, page_store).select("url", "source_site", "last_status", "pending")
 
 
 def sample_fetch_batch(frontier: DataFrame, page_store: DataFrame, n: int = 500,
@@ -101,10 +110,9 @@ def sample_fetch_batch(frontier: DataFrame, page_store: DataFrame, n: int = 500,
     the stored tables and the seed.  Spark plans the order-and-limit as a
     per-task top-n followed by a merge of n rows per task.
     """
-    pending = pending_urls(frontier, page_store).where("pending")
-    merged = merge_frontier(frontier).select("url", "body_type")
+    pending = _with_last_status(frontier, page_store).where("pending")
     key = F.xxhash64(F.lit(str(seed)), F.col("url"))
-    return (pending.join(merged, "url").select("url", "source_site", "body_type", key.alias("_k"))
+    return (pending.select("url", "source_site", "body_type", key.alias("_k"))
             .orderBy("_k", "url").limit(n).drop("_k"))
 
 
@@ -122,11 +130,11 @@ def select_detail_pages(page_store: DataFrame, frontier: DataFrame,
                     "fetched_at", "html"))
 
 
-def compact_pages(page_store: DataFrame) -> DataFrame:
-    """Strip hidden elements and comments from stored html and measure the saving."""
+def compact_pages(page_store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Strip hidden elements and comments from stored html and measure the saving; ``keep`` names further columns."""
     compacted = strip_hidden(F.col("html"))
     return page_store.select(
-        "url", compacted.alias("html"),
+        "url", *keep, compacted.alias("html"),
         F.length(F.col("html")).cast("bigint").alias("chars_before"),
         F.length(compacted).cast("bigint").alias("chars_after"),
         F.coalesce(F.col("html") != compacted, F.lit(False)).alias("changed"))

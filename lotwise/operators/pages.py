@@ -33,7 +33,7 @@ _ARROW_FACTS = [
     ("price_amount", pa.string()),
     ("cards", pa.list_(pa.struct([("title", pa.string()), ("chips", pa.list_(pa.string())), ("body", pa.string())]))),
     ("seller_info", pa.string()), ("premium", pa.bool_()), ("views_count", pa.string()),
-    ("member", pa.bool_()),
+    ("member", pa.bool_()), ("failed", pa.bool_()),
 ]
 _PAIR_DDL = "array<struct<position:int,label:string,value:string>>"
 FACTS_DDL = (
@@ -41,7 +41,7 @@ FACTS_DDL = (
     f"h1 string, class_pairs {_PAIR_DDL}, table_pairs {_PAIR_DDL}, adjacent_pairs {_PAIR_DDL}, "
     f"sibling_pairs {_PAIR_DDL}, parent_pairs {_PAIR_DDL}, price_amount string, "
     "cards array<struct<title:string,chips:array<string>,body:string>>, seller_info string, "
-    "premium boolean, views_count string, member boolean")
+    "premium boolean, views_count string, member boolean, failed boolean")
 
 
 def _facts_batches(batches, key_fields):
@@ -50,9 +50,11 @@ def _facts_batches(batches, key_fields):
         rows = batch.to_pylist()
         out = []
         for row in rows:
-            facts = dom.page_facts(row["html"], row["source_site"])
             rec = {k: row[k] for k in key_fields}
-            rec.update(facts)
+            try:
+                rec.update(dom.page_facts(row["html"], row["source_site"]), failed=False)
+            except Exception:  # one broken page must not end the job: it is marked, counted and skipped
+                rec.update(dom.page_facts(None), failed=True)
             out.append(rec)
         if schema is None:
             schema = pa.schema([batch.schema.field(k) for k in key_fields] + _ARROW_FACTS)
@@ -60,7 +62,7 @@ def _facts_batches(batches, key_fields):
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """Per page: its key columns plus the facts of the DOM pass (html dropped)."""
+    """Per page: its key columns plus the facts of the DOM pass (html dropped); ``failed`` marks pages that broke it."""
     ship_by_value(dom, sys.modules[__name__])
     keys = [c for c in pages.columns if c != "html"]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != "html")
@@ -70,9 +72,8 @@ def page_facts(pages: DataFrame) -> DataFrame:
 def meta_value(name: str) -> Column:
     """content of the first meta whose property is ``name``, else whose name is; empty is missing."""
     def first(attr):
-        hits = F.filter("meta", lambda m: (m[attr] == name) & F.coalesce(m["content"] != "", F.lit(False)))
-        return F.get(hits, 0)["content"]
-    return F.coalesce(first("property"), first("name"))
+        return F.get(F.filter("meta", lambda m: m[attr] == name), 0)
+    return empty_to_null(F.when(first("property").isNotNull(), first("property")["content"]).otherwise(first("name")["content"]))
 
 
 def page_meta(facts: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def explode_pairs(facts: DataFrame, column: str) -> DataFrame:
     return facts.select("url", F.inline(column)).select("url", "position", "label", "value")
 
 
-# Regex step (last) on page text.  Layout A: a label with a colon, then 1-41
-# characters up to the next label or "Description".
+# Regex step (last) on page text.  Layout A: a label, with or without a colon, then
+# everything up to the next label or "Description".
 _A_LABELS = sorted(dom.LISTLY_LABEL_WORDS, key=len, reverse=True)
 _A_NEXT = "|".join(w.replace("/", r"\/") for w in _A_LABELS)
 # Layout B: label/value patterns that also match labels glued to their values.
@@ -111,8 +112,8 @@ _B_PATTERNS = [
 def regex_pairs(text: Column, site: Column) -> Column:
     """array<struct<label, value>> of the regex step for the page's layout."""
     a = [F.struct(F.lit(w).alias("label"),
-                  F.regexp_extract(text, rf"(?i)(?<![A-Za-z]){_escape(w)}\s*:\s*(.{{1,41}}?)\s*"
-                                         rf"(?=(?:{_A_NEXT})\s*:|Description)", 1).alias("value"))
+                  F.regexp_extract(text, rf"(?i)(?<![A-Za-z]){_escape(w)}(?![A-Za-z])\s*:?\s*(.+?)\s*"
+                                         rf"(?=(?<![A-Za-z])(?:{_A_NEXT}|Description)(?![A-Za-z]))", 1).alias("value"))
          for w in _A_LABELS]
     b = [F.struct(F.lit(label).alias("label"), F.regexp_extract(text, pattern, 1).alias("value"))
          for label, pattern in _B_PATTERNS]
@@ -168,7 +169,7 @@ def seller_name(facts: DataFrame) -> Column:
     text = normalize_ws(F.col("text"))
     a = F.regexp_extract(text, r"For sale by\s+(.+?)\s*(?=\+?[0-9][0-9 -]{8,}|Click|Chat|$)", 1)
     b_source = F.coalesce(F.col("seller_info"), F.col("lines"))
-    b = F.regexp_extract(b_source, r"Posted by\s+([^\n·,]{2,60}?)\s*(?=[\n·,]|$)", 1)
+    b = F.regexp_extract(b_source, r"Posted by\s+([^\n·,]+?)\s*(?=[\n·,]|$)", 1)
     return empty_to_null(F.trim(F.when(F.col("source_site") == "listly", a).otherwise(b)))
 
 
@@ -187,7 +188,7 @@ def sections(facts: DataFrame, fields: Column) -> tuple[Column, Column]:
         F.when(F.size(more_card["chips"]) > 0, F.array_join(more_card["chips"], ", ")),
         more_card["body"], fields["description"], F.lit(""))
     text = normalize_ws(F.col("text"))
-    a_desc = F.regexp_extract(text, r"Description\s*(.{20,4000}?)\s*For sale by", 1)
+    a_desc = F.regexp_extract(text, r"Description\s*(.*?)\s*For sale by", 1)
     listly = F.col("source_site") == "listly"
     return (F.when(listly, F.array().cast("array<string>")).otherwise(b_options),
             F.when(listly, a_desc).otherwise(b_desc))

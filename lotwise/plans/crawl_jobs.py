@@ -18,8 +18,9 @@ from lotwise.sources import sitemaps as sm
 from lotwise.sources.tables import read_table, write_snapshot
 
 
-def _page_store(spark, root):
-    return crawl.upsert_pages(read_table(spark, root, "page_fetches"))
+def _page_store(spark, root, html=True):
+    """The current page of each url; empty before the first crawl."""
+    return crawl.upsert_pages(read_table(spark, root, "page_fetches", missing_ok=True), html)
 
 
 def flag_blocked_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def upsert_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_urls(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.pending_urls(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root))
+    return crawl.pending_urls(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root, html=False))
 
 
 def select_detail_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +59,7 @@ def compact_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_fetch_batch(spark: SparkSession, root: str, n: int = 500, seed: int = 42) -> DataFrame:
     """Next fetch batch, derived only from the stored frontier and page store."""
-    return crawl.sample_fetch_batch(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root), n, seed)
+    return crawl.sample_fetch_batch(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root, html=False), n, seed)
 
 
 def ingest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -67,10 +68,7 @@ def ingest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
     The snapshot is partitioned by site; a compaction report (pages changed,
     characters saved) is written beside it.
     """
-    store = _page_store(spark, root)
-    compacted = crawl.compact_pages(store)
-    table = store.drop("html").join(compacted.select("url", "html", "chars_before", "chars_after",
-                                                     "changed"), "url")
+    table = crawl.compact_pages(_page_store(spark, root), keep=("source_site", "status", "fetched_at"))
     snap = write_snapshot(table, new_snapshot_path(spark, "page_store"), ["source_site"])
     written = spark.read.parquet(snap)
     write_snapshot(crawl.compaction_report(written), snap.rstrip("/") + "-compaction-report")
@@ -78,7 +76,7 @@ def ingest_page_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_summary(spark: SparkSession, root: str) -> DataFrame:
-    pending = crawl.pending_urls(read_table(spark, root, "frontier", missing_ok=True), _page_store(spark, root))
+    pending = pending_urls(spark, root)
     return crawl.fetch_summary(read_table(spark, root, "fetch_log"), pending)
 
 
@@ -110,12 +108,12 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
     kept = crawl.trim_pagination(pages, links)
     on_kept = links.join(kept, ["crawl_id", "page_url", "source_site"])
     frontier = read_table(spark, root, "frontier", missing_ok=True)
-    known = frontier.select("url").distinct()
+    known = frontier.select("url").distinct()  # an url belongs to one site
 
-    first_seen = (on_kept.groupBy("crawl_id", "ad_url")
+    first_seen = (on_kept.groupBy("crawl_id", "source_site", "ad_url")
                   .agg(F.min(F.struct("category", "page")).alias("_first")))
     new = first_seen.join(known, first_seen.ad_url == known.url, "left_anti")
-    new_per_page = (new.groupBy("crawl_id", F.col("_first.category").alias("category"),
+    new_per_page = (new.groupBy("crawl_id", new.source_site, F.col("_first.category").alias("category"),
                                 F.col("_first.page").alias("page"))
                     .agg(F.count(F.lit(1)).alias("links_new")))
     found = on_kept.groupBy("crawl_id", "source_site", "category", "page").agg(
@@ -130,7 +128,7 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
 
     report = with_scalars(kept.select("crawl_id", "source_site", "category", "page")
                           .join(found, ["crawl_id", "source_site", "category", "page"], "left")
-                          .join(new_per_page, ["crawl_id", "category", "page"], "left"), size)
+                          .join(new_per_page, ["crawl_id", "source_site", "category", "page"], "left"), size)
     return report.select("crawl_id", "source_site", "category", "page",
                          F.coalesce("links_found", F.lit(0)).cast("bigint").alias("links_found"),
                          F.coalesce("links_new", F.lit(0)).cast("bigint").alias("links_new"),
@@ -138,7 +136,10 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_sitemaps(spark: SparkSession, root: str) -> DataFrame:
-    return sm.scan_sitemaps(read_table(spark, root, "sitemaps"))
+    """Allowed ad URLs of all well-formed sitemap files; the skipped files are written beside the snapshots."""
+    parsed = sm.parse_sitemaps(read_table(spark, root, "sitemaps")).checkpoint(eager=True)
+    write_snapshot(sm.skipped_files(parsed), new_snapshot_path(spark, "skipped_sitemaps"))
+    return sm.listed_urls(parsed)
 
 
 def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +149,7 @@ def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = sm.parse_sitemaps(read_table(spark, root, "sitemaps")).checkpoint(eager=True)
     locs = sm.sitemap_locs(parsed)
-    accepted = locs.where("accepted").select("sitemap_url", "fetched_at", "url").distinct()
+    accepted = locs.where("accepted").select("sitemap_url", "source_site", "fetched_at", "url").distinct()
     frontier = read_table(spark, root, "frontier", missing_ok=True)
     known = frontier.select("url").distinct()
 
@@ -158,7 +159,7 @@ def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("new_urls"))
     ads_per_file = accepted.groupBy("sitemap_url").agg(F.count(F.lit(1)).alias("ad_urls"))
 
-    discoveries = accepted.join(parsed.select("sitemap_url", "source_site"), "sitemap_url").select(
+    discoveries = accepted.select(
         "url", "source_site", F.lit("").alias("body_type"), F.col("fetched_at").alias("discovered_at"))
     write_snapshot(crawl.merge_frontier(frontier.unionByName(discoveries)),
                    new_snapshot_path(spark, "frontier"))

@@ -7,7 +7,7 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import audit, crawl, pages
@@ -26,7 +26,7 @@ def facts(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
     selected = detail_pages(spark, root)
     if site:
         selected = selected.where(F.col("source_site") == site)
-    return pages.page_facts(selected)
+    return pages.page_facts(selected).where("not failed")
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,8 @@ def extract_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_seller(spark: SparkSession, root: str) -> DataFrame:
-    return _listings(spark, root).select("url", "source_site", "seller_name")
+    """What remains of each page's seller once the name is dropped: its pseudonym and the dealer guess."""
+    return _listings(spark, root).select("url", "source_site", "seller_hash", "is_dealer_guess")
 
 
 def extract_posting(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +87,7 @@ def extract_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_dealers(spark: SparkSession, root: str) -> DataFrame:
-    return _listings(spark, root).select("url", "source_site", "seller_name", "is_dealer_guess")
+    return _listings(spark, root).select("url", "source_site", "is_dealer_guess")
 
 
 def pseudonymize_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -107,10 +108,13 @@ def export_listings(spark: SparkSession, root: str) -> DataFrame:
     """Extract listings from current detail pages, write them (Parquet and CSV), count warnings.
 
     The seller name is dropped before anything is written.  The warning
-    counts are written beside the export.
+    counts, and the number of pages that could not be read, are written beside the export.
     """
-    extracted = _listings(spark, root).select(*LISTING_FIELDS)
+    rejected = Observation("pages")
+    read = pages.page_facts(detail_pages(spark, root)).observe(rejected, F.count_if("failed").alias("pages_rejected"))
+    extracted = pages.extract_listings(read.where("not failed")).select(*LISTING_FIELDS)
     path = write_snapshot(extracted, new_snapshot_path(spark, "exported_listings"), ["source_site"])
+    write_snapshot(spark.createDataFrame([(rejected.get["pages_rejected"],)], "pages_rejected long"), path.rstrip("/") + "-rejected")
     written = spark.read.parquet(path).select(*LISTING_FIELDS)
     csv_io.write_csv(written, path.rstrip("/") + "-csv", LISTING_FIELDS)
     write_snapshot(audit.warning_counts(written), path.rstrip("/") + "-warning-counts")

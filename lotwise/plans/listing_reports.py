@@ -117,11 +117,15 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
     The Parquet snapshot is what the model and valuation jobs read; the
     returned frame is read back from it, so later work does not recompute the
-    cleaning chain.
+    cleaning chain.  The rows raw, after deduplication and final are written
+    beside it.
     """
     table = _publish_features(spark, root)
     written = spark.read.schema(FEATURES).parquet(table)
     csv_io.write_csv(written, new_snapshot_path(spark, "features_csv"), list(written.columns))
+    deduplicated = ops.dedup_listings(load_current(spark, root, ["source_site", *ops.DEDUP_KEY]))
+    counts = [("raw", read_table(spark, root, "listings").count()), ("deduplicated", deduplicated.count()), ("final", written.count())]
+    write_snapshot(spark.createDataFrame(counts, "stage string, n long"), table.rstrip("/") + "-rows")
     return written
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from lotwise.schemas import LISTING
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 LIST_SEPARATOR = "|"
 

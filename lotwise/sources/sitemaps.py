@@ -10,6 +10,7 @@ are never gathered on the driver.
 from __future__ import annotations
 
 import gzip
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ def parse_sitemap(content: bytes | None) -> tuple[bool, list[str]]:
     try:
         data = gzip.decompress(content) if content[:2] == GZIP_MAGIC else content
         root = ET.fromstring(data)
-    except (OSError, EOFError, ET.ParseError, ValueError):
+    except (OSError, EOFError, zlib.error, ET.ParseError, LookupError, ValueError):
         return False, []
     locs = [el.text or "" for el in root.iter() if el.tag == "loc" or el.tag.endswith("}loc")]
     return True, locs
@@ -65,17 +66,19 @@ def parse_sitemaps(sitemaps: DataFrame) -> DataFrame:
 def sitemap_locs(parsed: DataFrame) -> DataFrame:
     """One row per loc of a well-formed file, trimmed, with whether it is an allowed ad URL."""
     locs = (parsed.where("parse_ok")
-            .select("sitemap_url", "fetched_at", F.explode("locs").alias("loc"))
+            .select("sitemap_url", "source_site", "fetched_at", F.explode("locs").alias("loc"))
             .withColumn("url", F.regexp_replace(F.col("loc"), r"(?U)^\s+|\s+$", "")))
     return locs.withColumn("accepted", is_ad_url(F.col("url"), F.lit("listly")))
 
 
 def scan_sitemaps(sitemaps: DataFrame) -> DataFrame:
     """Distinct allowed ad URLs listed by the well-formed sitemap files; hint is ""."""
-    parsed = parse_sitemaps(sitemaps)
-    accepted = sitemap_locs(parsed).where("accepted").join(
-        parsed.select("sitemap_url", "source_site"), "sitemap_url")
-    return (accepted.groupBy("url").agg(F.min("source_site").alias("source_site"))
+    return listed_urls(parse_sitemaps(sitemaps))
+
+
+def listed_urls(parsed: DataFrame) -> DataFrame:
+    """Distinct allowed ad URLs of parsed sitemap files."""
+    return (sitemap_locs(parsed).where("accepted").groupBy("url").agg(F.min("source_site").alias("source_site"))
             .select("url", "source_site", F.lit("").alias("body_type")))
 
 

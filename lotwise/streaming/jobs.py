@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
 from lotwise.schemas import FETCH_LOG, FRONTIER, LISTING, PAGE_FETCHES
-from lotwise.session import is_directory, work_root
+from lotwise.session import is_directory, path_exists, work_root
 from lotwise.sources.tables import table_path
 
 STREAM_VERSION = "v2"
@@ -65,10 +65,10 @@ def run_changelog_stream(source: DataFrame, reduce_batch, checkpoint: str, sink:
 
 
 def read_log(spark: SparkSession, sink: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(sink).drop("batch_id")
-    except Exception:
+    """The change log at ``sink``; empty before the first batch."""
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).drop("batch_id")
 
 
 def page_store_stream_upsert(spark: SparkSession, root: str, checkpoint: str | None = None,

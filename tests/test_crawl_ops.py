@@ -36,23 +36,15 @@ def test_upsert_pages_latest_wins_even_when_failed(spark):
 
 
 def test_url_policy(spark):
-    cases = [
-        ("https://www.listly.example.com/en/ad/toyota-axio-for-sale-1", "listly", False),
-        ("https://www.listly.example.com/en/ads/sri-lanka/cars", "listly", False),
-        ("https://www.listly.example.com/en/ads/cars?page=3", "listly", False),
-        ("https://www.listly.example.com/en/ad/a--b", "listly", True),
-        ("https://www.listly.example.com/en/ads/cars?sort=date", "listly", True),
-        ("https://www.listly.example.com/en/ads/cars?src=x", "listly", True),
-        ("https://www.listly.example.com/en/ads?utm_source=x", "listly", True),
-        ("https://www.listly.example.com/en/ad/x-1/edit", "listly", True),
-        ("https://www.listly.example.com/en/ad/x-1/report", "listly", True),
-        ("https://www.listly.example.com/en/ads-filters/x", "listly", True),
-        ("https://www.listly.example.com/en/x?login-modal=1", "listly", True),
-        ("https://www.motorbay.example.com/login.php?x=1", "motorbay", True),
-        ("https://www.motorbay.example.com/buy/toyota-axio-123", "motorbay", False),
-        ("https://[bad/en/ad/x", "listly", True),
-        ("not a url", "listly", True),
-    ]
+    # What decides is where a term stands: in the path, in the query, or in a part that does not count.
+    on = {"listly": "https://www.listly.example.com", "motorbay": "https://www.motorbay.example.com"}
+    paths = {
+        "listly": {"/": False, "/promote": True, "/x/promoted-vans": True, "/help?next=/confirm": True, "/ad/one/two/delete": False,
+                   "/ad/one/delete/two": True, "/gclid=5/x": False, "/x?gclid=5": True, "/x#gclid=5": False, "/x?GCLID=5": False,
+                   "/x?abc=5": True, "/x?a=1-&b=-2": False, "/x?a=--": True, "/sug.php": False},
+        "motorbay": {"/sug.php": True, "/sug.php/more": True, "/buy/sug.php": False, "/x?a=--": False, "/promote": False},
+    }
+    cases = [(on[site] + path, site, want) for site, own in paths.items() for path, want in own.items()]
     df = spark.createDataFrame(cases, "url string, site string, want boolean")
     got = df.select("want", is_blocked(F.col("url"), F.col("site")).alias("got")).collect()
     assert [r.got for r in got] == [r.want for r in got]

@@ -1,83 +1,75 @@
-"""Text parsers and vocabularies on hand-written values, including odd ones."""
+"""Text parsers and vocabularies at the edges of their rules (all values are invented)."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from lotwise.functions.parsing import (dealer_guess, map_body_type, map_condition, mileage_flag,
-                                       parse_engine, parse_mileage, parse_price, parse_year,
-                                       seller_hash)
+from lotwise.functions import parsing
 from lotwise.functions.text import label_key, normalize_ws, title_case
 
 
-def _one(spark, values, expr, dtype="string"):
-    df = spark.createDataFrame([(v,) for v in values], f"raw {dtype}")
-    return [r[0] for r in df.select(expr(F.col("raw"))).collect()]
+def check(spark, parser, cases):
+    """``cases`` maps raw values to results; one job parses all of them."""
+    df = spark.createDataFrame([(i, raw) for i, (raw, _) in enumerate(cases)], "i int, raw string")
+    got = {r.i: r.got for r in df.select("i", parser(F.col("raw")).alias("got")).collect()}
+    for i, (raw, want) in enumerate(cases):
+        found = tuple(got[i]) if isinstance(want, tuple) else got[i]
+        assert found == want, raw
 
 
 def test_prices(spark):
-    raws = ["Rs. 14,450,000", "Rs 5,650,000", "Rs. 56 lakhs", "Rs 1.2 million", "Negotiable", "",
-            None, "Rs.56 lakhs", "Rs.5.6 lakhs", "Rs. 1,000.50", " call. ", "Rs 2 mn",
-            "Rs 99999999999999999999", "Price on request", "Rs ٥٠٠,٠٠٠"]
-    got = _one(spark, raws, parse_price)
-    want = [(14450000, False), (5650000, False), (5600000, False), (1200000, False), (None, True),
-            (None, True), (None, False), (56000, False), (None, True), (100050, False), (None, True),
-            (2000000, False), (None, False), (None, True), (500000, False)]
-    assert [(r["price_lkr"], r["is_negotiable"]) for r in got] == want
+    asked, nothing = (None, True), (None, False)
+    check(spark, parsing.parse_price, [
+        (None, nothing), ("-", asked), (" . NEG . ", asked), ("ask the owner", asked),
+        ("7.25lakh", (725_000, False)), ("1,2,3 lakhs", (12_300_000, False)), ("0.000025 lakh", (2, False)),  # half to even
+        ("0.5 MILLION", (500_000, False)), ("4.4.4 million", asked), ("3 mnx", (3, False)),
+        ("from 9,007 up to 9", (90_079, False)), ("18446744073709551616", nothing)])
 
 
 def test_mileage(spark):
-    raws = ["113,000 km", "119 km", "242082", "", "N/A", None, "12 KM 5", "1,000 km 2 km"]
-    assert _one(spark, raws, parse_mileage) == [113000, 119, 242082, None, None, None, 125, 1000]
+    check(spark, parsing.parse_mileage, [
+        ("88 KM", 88), ("1,204km (750 miles)", 1204), ("km 77", None), ("6 Km 5 km 4", 65), (" ", None), ("٣٤", 34), (None, None)])
 
 
 def test_years(spark):
-    raws = ["2017", "2017 (Reg 2018)", "19O5", "1899", "2100", None, "abc"]
-    assert _one(spark, raws, parse_year) == [2017, None, None, None, 2100, None, None]
+    check(spark, parsing.parse_year, [("1900", 1900), ("2101", None), ("1-9-9-9", 1999), ("soon", None), (None, None)])
 
 
 def test_engine(spark):
-    raws = ["1.5L", "2.0", "1,500 cc", "electric", "660", None, "12.5", "1.15 l"]
-    assert _one(spark, raws, parse_engine) == [1500, 2000, 1500, None, 660, None, 125, 1150]
+    check(spark, parsing.parse_engine, [
+        ("3L", 3000), ("0.66", 660), ("10.0", 100), ("998cc", 998), ("9.5 litres", 9500), ("12 l", 12), ("fuel cell", None), (None, None)])
 
 
 def test_condition(spark):
-    raws = ["Registered (Used)", "Used", "Unregistered (Recondition)", "Reconditioned", "Brand New",
-            "New", "Antique", "  brand  NEW ", "Mystery", None, ""]
-    assert _one(spark, raws, map_condition) == [
-        "used", "used", "reconditioned", "reconditioned", "new", "new", "antique", "new",
-        "mystery", "", ""]
+    check(spark, parsing.map_condition, [
+        ("IMPORT", "import"), (" registered\tused", "registered used"), (" Unregistered ", "reconditioned"), ("As  Is", "as is"), (None, "")])
 
 
-def test_body_type_falls_back_to_hint(spark):
-    df = spark.createDataFrame([("SUV / 4x4", "car"), ("Hatchback", ""), ("Saloon", "van"),
-                                ("MPV", ""), (None, "van"), ("", "suv"), ("Double Cab", "car")],
-                               "raw string, hint string")
-    got = [r[0] for r in df.select(map_body_type(F.col("raw"), F.col("hint"))).collect()]
-    assert got == ["suv", "car", "car", "van", "van", "suv", "double cab"]
+@pytest.mark.parametrize("raw, hint, want", [("JEEP", "", "suv"), ("Coupe/Sports", "van", "car"), ("mini  van", "car", "van"),
+                                             ("Lorry", "suv", "lorry"), (" ", "van", "van"), (None, None, "")])
+def test_body_type(spark, raw, hint, want):
+    df = spark.createDataFrame([(raw, hint)], "raw string, hint string")
+    assert df.select(parsing.map_body_type(F.col("raw"), F.col("hint"))).first()[0] == want
 
 
-def test_dealers_and_hashes(spark):
-    # Seller names below are made up for the test.
-    names = ["Lanka Enterprises", "Star Motors", "Kamal", None, "  ", "kamal "]
-    assert _one(spark, names, dealer_guess) == [True, True, False, None, None, False]
-    hashes = _one(spark, names, seller_hash)
-    assert hashes[2] == hashes[5] and len(hashes[2]) == 16 and "kamal" not in hashes[2]
-    assert hashes[3] == "" and hashes[4] == ""
+def test_sellers_are_hashed_without_case_or_outer_space(spark):
+    df = spark.createDataFrame([(" Ines Okafor",), ("INES OKAFOR ",), ("Ines  Okafor",)], "name string")
+    first, second, third = (r[0] for r in df.select(parsing.seller_hash(F.col("name"))).collect())
+    assert first == second != third and len(first) == 16
+    check(spark, parsing.seller_hash, [(None, ""), (" ", "")])
+    check(spark, parsing.dealer_guess, [("DOCKSIDE MOTORS", True), ("Ines", False), (" ", None), (None, None)])
 
 
 def test_mileage_flags(spark):
-    rows = [(119, 2017, "used"), (1, 1991, "used"), (5000000, 2010, "used"), (1, 2025, "Unregistered"),
-            (7, 2026, "Brand New"), (113000, 2018, "used"), (100, None, ""), (500, 2020, "Unregistered"),
-            (500, 2020, "reconditioned"), (500, 2024, "used"), (None, 2010, "used")]
-    df = spark.createDataFrame(rows, "km long, year int, cond string")
-    got = [r[0] for r in df.select(mileage_flag(F.col("km"), F.col("year"), F.col("cond"))).collect()]
     low, high = "mileage_implausibly_low", "mileage_implausibly_high"
-    assert got == [low, low, high, None, None, None, None, None, low, None, None]
-
-
-def test_title_case_and_white_space(spark):
-    vals = ["X-TRAIL", "320D", "grand i 20", "ÉCLAIR-tm", None]
-    assert _one(spark, vals, title_case) == ["X-Trail", "320D", "Grand I 20", "Éclair-Tm", None]
-    text = ["  a \tb \n c  ", None, "x​y"]
-    assert _one(spark, text, normalize_ws) == ["a b c", "", "x​y"]
-    labels = ["  Brand: ", "Year of Manufacture :", "MODEL::"]
-    assert _one(spark, labels, label_key) == ["brand", "year of manufacture", "model:"]
+    rows = [(999, 2023, "used", low), (999, 2024, "used", None), (1000, 2001, "used", None), (1_000_001, 2024, "", high),
+            (1_000_000, 1990, None, None), (1_000_001, 2025, "used", None), (5, 2000, "BRAND NEW body", None), (5, 2000, "new", low),
+            (5, 2031, "used", None), (5, None, "used", None), (None, 2000, "used", None)]
+    df = spark.createDataFrame(rows, "km long, year int, cond string, want string")
+    for r in df.select("*", parsing.mileage_flag(F.col("km"), F.col("year"), F.col("cond")).alias("got")).collect():
+        assert r.got == r.want, r
+
+
+def test_text_forms(spark):
+    check(spark, title_case, [("mx5 rs", "Mx5 Rs"), ("ÖRE-sund", "Öre-Sund"), (None, None)])
+    check(spark, normalize_ws, [("\n one\t\ttwo ", "one two"), (None, "")])
+    check(spark, label_key, [(" Fuel : ", "fuel"), ("a::", "a:")])
