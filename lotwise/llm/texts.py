@@ -16,7 +16,16 @@ BATCH_BYTES = 8 << 20
 
 
 def bounded_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small by bytes, so that very long texts do not add up in a Python worker."""
+    """Prepare a session for Python on its executors.
+
+    Arrow batches are kept small by bytes, so that very long texts do not add
+    up in a worker, and workers look for this package where the driver found
+    it (a cluster's executors need it there or installed).
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *paths]))
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     if int(spark.conf.get(name, str(2**31 - 2)).rstrip("b")) > BATCH_BYTES:
         spark.conf.set(name, str(BATCH_BYTES))

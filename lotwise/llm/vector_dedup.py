@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
-from lotwise.llm.texts import stored
+from lotwise.llm.texts import bounded_batches, stored
 
 #: Different vectors that a cell is meant to hold.
 CELL = 4000
@@ -120,6 +120,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, cell: int = CELL,
     direction or label, or of different sizes, link with nothing.  Rows that
     repeat a vec_id belong to one component; rows without one stay unlinked.
     """
+    bounded_batches(vectors.sparkSession)
     plain = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("int"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _usable("vector")
     kinds = stored(plain.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("kind"), F.count("*").alias("copies"))
