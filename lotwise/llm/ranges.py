@@ -15,7 +15,7 @@ def number_ranges(docs: DataFrame, count: int, name: str) -> DataFrame:
     """
     cuts = docs.where("doc_id is not null").stat.approxQuantile(
         "doc_id", [i / count for i in range(1, count)], 0.2 / count) if count > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     return Bucketizer(splits=splits, inputCol="id as double", outputCol=name, handleInvalid="keep").transform(
         docs.withColumn("id as double", F.col("doc_id").cast("double"))).withColumn(
         name, F.col(name).cast("int")).drop("id as double")
