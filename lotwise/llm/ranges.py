@@ -18,4 +18,4 @@ def number_ranges(docs: DataFrame, count: int, name: str) -> DataFrame:
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     return Bucketizer(splits=splits, inputCol="id as double", outputCol=name, handleInvalid="keep").transform(
         docs.withColumn("id as double", F.col("doc_id").cast("double"))).withColumn(
-        name, F.col(name).cast("int")).drop("id as double")
+        name, F.coalesce(F.col(name).cast("int"), F.lit(len(splits) - 1))).drop("id as double")
