@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from lotwise.llm.texts import bounded_batches, slabs
 
 #: Distinct pieces of text that a worker remembers between texts.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -42,30 +42,54 @@ class PrefixEncoder:
         self.ranks = {tuple(pair): i for i, pair in enumerate(merges)}
         self.longest = max(len(t.removesuffix(end) if end else t) for t in vocab)
         self.fits: dict[tuple[str, str], bool] = {}
+        self.births: dict[str, tuple[int, str, str] | None] = {}
 
-    def _merge(self, symbols: list[str]) -> list[str]:
-        """Merge the pair of the lowest rank, again and again."""
-        while len(symbols) > 1:
+    def _merge(self, symbols: list[str], least: int = 1) -> list[str]:
+        """Merge the pair of the lowest rank, again and again, while more than ``least`` symbols are left."""
+        while len(symbols) > least:
             rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
             if rank == len(self.ranks):
                 break
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
         return symbols
 
-    def _follows(self, before: str, token: str, ends: bool) -> bool:
-        """Whether ``token`` stays a token of its own, and whole, after the token ``before``."""
-        key = (before, token)
-        known = self.fits.get(key)
-        if known is None:
-            letters = list(before + (token.removesuffix(self.end) if ends else token))
-            if ends:
+    def _birth(self, token: str) -> tuple[int, str, str] | None:
+        """The merge that makes ``token`` out of its letters: rank and both halves; rank -1 for a letter, None if no merges make it."""
+        if token not in self.births:
+            letters = list(token.removesuffix(self.end)) if self.end else list(token)
+            if self.end and token.endswith(self.end) and letters:
                 letters[-1] += self.end
-            known = self._merge(letters) == ([before, token] if before else [token])
-            if len(self.fits) > 2_000_000:
-                self.fits.clear()
-            self.fits[key] = known
+            halves = self._merge(letters, 2) if len(letters) > 1 else []
+            rank = self.ranks.get(tuple(halves)) if len(halves) == 2 else None
+            self.births[token] = (rank, *halves) if rank is not None else (-1, "", "") if len(letters) == 1 else None
+        return self.births[token]
+
+    def _follows(self, before: str, token: str) -> bool:
+        """Whether ``token`` stays a token of its own, and whole, after the token ``before``.
+
+        Both are taken apart, latest merge first.  The tokens that then touch must not merge
+        with each other before their own next merge; of equal merges the leftmost comes first.
+        """
+        key = (before, token)
+        if len(self.fits) > 2_000_000:
+            self.fits.clear()
+        self.fits[key] = known = self._birth(token) is not None and (not before or self._apart(before, token))
         return known
 
+    def _apart(self, left: str, right: str) -> bool:
+        never = left_until = right_until = len(self.ranks)
+        while True:
+            rank = self.ranks.get((left, right), never)
+            if rank < left_until and rank <= right_until:
+                return False
+            (made_left, _, inner_left), (made_right, inner_right, _) = self._birth(left), self._birth(right)
+            if made_left == made_right == -1:
+                return True
+            if made_right >= made_left:
+                right, right_until = inner_right, made_right
+            else:
+                left, left_until = inner_left, made_left
+
     def _last(self, word: str, size: int, lasts: list[str], end: str) -> str:
         """The last token of the encoding of the first ``size`` letters of ``word``.
 
@@ -78,13 +102,13 @@ class PrefixEncoder:
             if token in vocab:
                 before = lasts[size - n]
                 fit = fits.get((before, token))
-                if fit or fit is None and self._follows(before, token, bool(end)):
+                if fit or fit is None and self._follows(before, token):
                     return token
         raise ValueError(f"the vocabulary lacks a letter of {word[:50]!r}")
 
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each distinct word with its token ids.  Sorted words are the trie in depth-first order."""
-        before, lasts, vocab, end = "", [""], self.vocab, self.end
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each distinct word with its tokens.  Sorted words are the trie in depth-first order."""
+        before, lasts, end, fits = "", [""], self.end, self.fits
         for word in sorted(set(words)):
             shared, most = 0, min(len(before), len(word), len(lasts) - 1)
             while shared < most and before[shared] == word[shared]:
@@ -92,18 +116,19 @@ class PrefixEncoder:
             del lasts[shared + 1:]
             at = len(word)
             for size in range(shared + 1, at + (not end)):
-                lasts.append(self._last(word, size, lasts, ""))
-            before, ids = word, []
+                grown = lasts[-1] + word[size - 1]
+                lasts.append(grown if fits.get((lasts[size - len(grown)], grown)) else self._last(word, size, lasts, ""))
+            before, tokens = word, []
             if end and at:
                 token = self._last(word, at, lasts, end)
-                ids.append(vocab[token])
+                tokens.append(token)
                 at -= len(token) - len(end)
             while at:
                 token = lasts[at]
-                ids.append(vocab[token])
+                tokens.append(token)
                 at -= len(token)
-            ids.reverse()
-            yield word, ids
+            tokens.reverse()
+            yield word, tokens
 
 
 class WordCodec:
@@ -118,10 +143,10 @@ class WordCodec:
             model = json.load(file)["model"]
         self.library = Tokenizer.from_file(path)
         self.encoder = PrefixEncoder(model["vocab"], map(tuple, model["merges"]), model["end_of_word_suffix"] or "")
-        self.tokens = [self.library.id_to_token(i) for i in range(self.library.get_vocab_size())]
-        self.names = [str(i) for i in range(len(self.tokens))]
+        self.names = {t: str(i) for t, i in self.library.get_vocab(with_added_tokens=True).items()}
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
+        self.words: dict[str, tuple[str, str]] = {}
         self.ids: dict[str, str] = {}
         self.text: dict[str, str] = {}
 
@@ -133,22 +158,32 @@ class WordCodec:
         plain = self.library.normalizer.normalize_str(piece)
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
+    def _written(self, tokens: list[str]) -> tuple[str, str]:
+        """Tokens as decimal ids and as text, joined by spaces."""
+        return " ".join(map(self.names.__getitem__, tokens)), " ".join(tokens)
+
     def learn(self, texts: list[str]) -> None:
-        """Encode the pieces between spaces that are new in ``texts``."""
+        """Encode the pieces between spaces that are new in ``texts``, by way of the words that are new in them."""
         new: set[str] = set()
         for text in texts:
             new.update(text.split(" "))
         if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-            self.text.clear()
+            for known in (self.words, self.ids, self.text):
+                known.clear()
         new.difference_update(self.ids)
-        found = {p: [self.library.encode(p, add_special_tokens=False).ids] for p in new if any(s in p for s in self.special)}
-        split = {p: self._split(p) for p in new if p not in found}
-        words = dict(self.encoder.encode(chain.from_iterable(split.values())))
-        for piece in new:
-            ids = list(chain.from_iterable(found.get(piece) or map(words.__getitem__, split[piece])))
-            self.ids[piece] = " ".join([self.names[i] for i in ids])
-            self.text[piece] = " ".join([self.tokens[i] for i in ids])
+        special = [s for s in self.special if any(s in x for x in texts)]
+        for piece in [p for p in new if any(s in p for s in special)] if special else []:
+            self.ids[piece], self.text[piece] = self._written(self.library.encode(piece, add_special_tokens=False).tokens)
+            new.remove(piece)
+        split = {p: self._split(p) for p in new}
+        known = self.words
+        known.update((w, self._written(tokens)) for w, tokens in self.encoder.encode(set(chain.from_iterable(split.values())).difference(known)))
+        for piece, words in split.items():
+            if len(words) == 1:
+                self.ids[piece], self.text[piece] = known[words[0]]
+            else:
+                self.ids[piece] = " ".join([known[w][0] for w in words])
+                self.text[piece] = " ".join([known[w][1] for w in words])
 
     def encode(self, text: str) -> str:
         """Decimal token ids of a learned text, joined by spaces."""

@@ -39,9 +39,8 @@ def test_prefixes_are_encoded_like_plain_merging():
     encoder = bpe.PrefixEncoder(vocab, merges, "</w>")
     rng = random.Random(2)
     words = {"".join(rng.choices("abcd", k=rng.randint(1, 9))) for _ in range(500)}
-    for word, ids in encoder.encode(words):
-        want = encoder._merge([*word[:-1], word[-1] + "</w>"])
-        assert ids == [vocab[t] for t in want]
+    for word, tokens in encoder.encode(words):
+        assert tokens == encoder._merge([*word[:-1], word[-1] + "</w>"])
 
 
 def test_encoded_documents(spark, texts):
