@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from lotwise.llm.texts import bounded_batches, slabs
 
 #: Distinct pieces of text that a worker remembers between texts.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -97,7 +97,7 @@ class PrefixEncoder:
         one letter longer, or the letter alone, so these are tried first.
         """
         grown, vocab, fits = len(lasts[size - 1]) + 1, self.vocab, self.fits
-        for n in (grown, 1, *range(2, grown), *range(grown + 1, min(size, self.longest) + 1)):
+        for n in chain((grown,), range(1, grown), range(grown + 1, min(size, self.longest) + 1)):
             token = word[size - n:size] + end
             if token in vocab:
                 before = lasts[size - n]
@@ -116,11 +116,17 @@ class PrefixEncoder:
             del lasts[shared + 1:]
             at = len(word)
             for size in range(shared + 1, at + (not end)):
-                grown = lasts[-1] + word[size - 1]
-                lasts.append(grown if fits.get((lasts[size - len(grown)], grown)) else self._last(word, size, lasts, ""))
+                last, letter = lasts[-1], word[size - 1]
+                if fits.get((lasts[size - 1 - len(last)], last + letter)):
+                    lasts.append(last + letter)
+                elif fits.get((last, letter)):
+                    lasts.append(letter)
+                else:
+                    lasts.append(self._last(word, size, lasts, ""))
             before, tokens = word, []
             if end and at:
-                token = self._last(word, at, lasts, end)
+                grown = lasts[-1] + word[-1] + end
+                token = grown if fits.get((lasts[at - 1 - len(lasts[-1])], grown)) else self._last(word, at, lasts, end)
                 tokens.append(token)
                 at -= len(token) - len(end)
             while at:
@@ -151,6 +157,8 @@ class WordCodec:
         self.text: dict[str, str] = {}
 
     def _split(self, piece: str) -> list[str]:
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower()]
         if piece.isascii() and piece.isprintable():  # such letters stand for themselves
             return self.WORDS.findall(piece.lower())
         if max(piece, default="") < self.PLAIN:
@@ -162,11 +170,13 @@ class WordCodec:
         """Tokens as decimal ids and as text, joined by spaces."""
         return " ".join(map(self.names.__getitem__, tokens)), " ".join(tokens)
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the pieces between spaces that are new in ``texts``, by way of the words that are new in them."""
-        new: set[str] = set()
-        for text in texts:
-            new.update(text.split(" "))
+    def learn(self, texts: list[str]) -> list[list[str]]:
+        """Encode the pieces between spaces that are new in ``texts``, by way of the words that are new in them.
+
+        Returns the pieces of each text, for ``encode`` and ``decode``.
+        """
+        pieces = [text.split(" ") for text in texts]
+        new = set(chain.from_iterable(pieces))
         if len(self.ids) > REMEMBERED:
             for known in (self.words, self.ids, self.text):
                 known.clear()
@@ -184,14 +194,15 @@ class WordCodec:
             else:
                 self.ids[piece] = " ".join([known[w][0] for w in words])
                 self.text[piece] = " ".join([known[w][1] for w in words])
+        return pieces
 
-    def encode(self, text: str) -> str:
+    def encode(self, pieces: list[str]) -> str:
         """Decimal token ids of a learned text, joined by spaces."""
-        return " ".join(filter(None, map(self.ids.__getitem__, text.split(" "))))
+        return " ".join(filter(None, map(self.ids.__getitem__, pieces)))
 
-    def decode(self, text: str) -> str:
+    def decode(self, pieces: list[str]) -> str:
         """What the ids of a learned text decode to: its tokens, special ones too, joined by spaces."""
-        return " ".join(filter(None, map(self.text.__getitem__, text.split(" "))))
+        return " ".join(filter(None, map(self.text.__getitem__, pieces)))
 
 
 @lru_cache(maxsize=2)
@@ -211,10 +222,10 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec(path)
         for part, texts in slabs(batches):
-            words.learn(texts)
-            ids = [np.array(words.encode(x).split(), dtype=np.int32) for x in texts]
+            pieces = words.learn(texts)
+            ids = [np.array(words.encode(x).split(), dtype=np.int32) for x in pieces]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(words.decode, texts), pa.string())],
+                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(words.decode, pieces), pa.string())],
                 ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -232,12 +243,12 @@ def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec(path)
         for part, texts in slabs(batches):
-            words.learn(texts)
-            ids = [words.encode(x).encode() for x in texts]
+            pieces = words.learn(texts)
+            ids = [words.encode(x).encode() for x in pieces]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([x.count(b" ") + 1 if x else 0 for x in ids], pa.int64()),
                  pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
-                 pa.array([hashlib.sha256(words.decode(x).encode()).hexdigest() for x in texts])],
+                 pa.array([hashlib.sha256(words.decode(x).encode()).hexdigest() for x in pieces])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

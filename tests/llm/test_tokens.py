@@ -26,11 +26,10 @@ def texts():
 
 def test_trie_encoding_equals_the_library(texts):
     codec = bpe.WordCodec(tokenizer_file("word_bpe_49k.json"))
-    codec.learn(texts)
-    for text in texts:
+    for text, pieces in zip(texts, codec.learn(texts)):
         ids = codec.library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text) == " ".join(map(str, ids))
-        assert codec.decode(text) == codec.library.decode(ids, skip_special_tokens=False)
+        assert codec.encode(pieces) == " ".join(map(str, ids))
+        assert codec.decode(pieces) == codec.library.decode(ids, skip_special_tokens=False)
 
 
 def test_prefixes_are_encoded_like_plain_merging():
