@@ -113,7 +113,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     tops = rows.groupBy("place").agg(F.max("doc_id").alias("top"))
     around = Window.orderBy("place")
     before = tops.select("place", "top", F.coalesce(F.lag("place").over(around), F.max("place").over(Window.partitionBy())).alias("to"))
-    heads = (rows.withColumnRenamed("place", "at").join(before, (F.col("at") == F.col("place")) & F.col("doc_id").eqNullSafe(F.col("top")))
+    # one row per range, so that the texts are filtered where they are read, not shuffled
+    heads = (rows.withColumnRenamed("place", "at").join(F.broadcast(before), (F.col("at") == F.col("place")) & F.col("doc_id").eqNullSafe(F.col("top")))
              .groupBy("to").agg(F.min("text").alias("text")).select(F.lit(None).cast("long").alias("doc_id"), "text", F.col("to").alias("place"), F.lit(True).alias("head")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
