@@ -7,7 +7,6 @@ words weigh more.  Documents that share most of their words share most bits.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,18 +29,24 @@ SLAB = 1 << 20
 def fingerprints(texts: list[str]) -> np.ndarray:
     """Fingerprints as rows of ``BITS`` / 8 bytes.  Texts without words give zeros; equal texts give equal rows."""
     counts = [Counter(x.encode("utf-8", "surrogatepass").lower().split()) for x in texts]
-    place = {w: i for i, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
-    digests = b"".join(xxhash.xxh3_128_digest(w, seed) for w in place for seed in range(BITS // 128))
-    votes = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(place), BITS // 8), axis=1).astype(np.int8) * 2 - 1
+    place: dict[bytes, int] = {}
+    for terms in counts:
+        for word in terms:
+            place.setdefault(word, len(place))
+    digests = b"".join([xxhash.xxh3_128_digest(w, seed) for w in place for seed in range(BITS // 128)])
+    votes = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(place), BITS // 8), axis=1)
+    length = np.minimum(np.fromiter(map(len, place), np.int64, len(place)), WEIGHTY) ** 2
     out = np.zeros((len(texts), BITS // 8), dtype=np.uint8)
     for i, terms in enumerate(counts):
-        if terms:  # whole numbers, so that sums do not depend on their order
-            weights = np.array([min(len(w), WEIGHTY) ** 2 * round(8 + 8 * math.log(n)) for w, n in terms.items()], np.float64)
-            total = np.zeros(BITS)
+        if terms:  # whole numbers that single precision holds exactly, so that sums do not depend on their order
             rows = np.fromiter(map(place.__getitem__, terms), np.int64, len(terms))
-            for start in range(0, len(rows), 4096):
-                total += weights[start:start + 4096] @ votes[rows[start:start + 4096]].astype(np.float64)
-            out[i] = np.packbits(total > 0)
+            often = np.fromiter(terms.values(), np.float64, len(terms))
+            weights = length[rows] * np.rint(8 + 8 * np.log(often))
+            for_bit = np.zeros(BITS)
+            for start in range(0, len(rows), 512):
+                part = slice(start, start + 512)
+                for_bit += weights[part].astype(np.float32) @ votes[rows[part]].astype(np.float32)
+            out[i] = np.packbits(2 * for_bit > weights.sum())
     return out
 
 
