@@ -107,8 +107,8 @@ def fit_market_medians(features: DataFrame, approximate: bool = False,
     return bands.unionByName(centres)
 
 
-def baseline_value(prepared: DataFrame, bands: DataFrame, medians: DataFrame) -> DataFrame:
-    """Brand median (else the brand centre) + age-band offset + mileage-band offset.
+def with_baseline(prepared: DataFrame, medians: DataFrame) -> DataFrame:
+    """Add ``baseline_log``: brand median (else the brand centre) + age-band offset + mileage-band offset.
 
     The age and mileage tables hold at most one row per fixed band plus the
     centre, so they are broadcast.  The brand table grows with the number of
@@ -125,14 +125,19 @@ def baseline_value(prepared: DataFrame, bands: DataFrame, medians: DataFrame) ->
     age_tab = F.broadcast(table("age").select(F.col("band").alias("age_band"), F.col("median_log").alias("age_med")))
     mil_tab = F.broadcast(table("mileage").select(F.col("band").alias("mileage_band"),
                                                   F.col("median_log").alias("mileage_med")))
-    joined = with_scalars(prepared.select("request_id", "brand").join(bands, "request_id")
-                          .join(brand_tab, "brand", "left")
+    banded = prepared.withColumns({"age_band": band("vehicle_age", AGE_EDGES, AGE_LABELS),
+                                   "mileage_band": band("mileage_km", MILEAGE_EDGES, MILEAGE_LABELS)})
+    joined = with_scalars(banded.join(brand_tab, "brand", "left")
                           .join(age_tab, "age_band", "left")
                           .join(mil_tab, "mileage_band", "left"), centre)
     base = (F.coalesce(F.col("brand_med"), F.col("centre_brand"))
             + F.coalesce(F.col("age_med") - F.col("centre_age"), F.lit(0.0))
             + F.coalesce(F.col("mileage_med") - F.col("centre_mileage"), F.lit(0.0)))
-    return joined.select("request_id", base.alias("baseline_log"))
+    return joined.select(*prepared.columns, base.alias("baseline_log"))
+
+
+def baseline_value(prepared: DataFrame, medians: DataFrame) -> DataFrame:
+    return with_baseline(prepared, medians).select("request_id", "baseline_log")
 
 
 # Fixed log-price adjustments: (condition on a prepared request, amount).
@@ -149,12 +154,16 @@ def adjustment_rules() -> list[tuple[Column, float]]:
     ]
 
 
-def adjust_value(prepared: DataFrame, rules=None) -> DataFrame:
-    rules = rules or adjustment_rules()
+def adjustment(rules=None) -> Column:
+    """Sum of the adjustments that apply to a prepared request."""
     total = F.lit(0.0)
-    for cond, amount in rules:
+    for cond, amount in rules or adjustment_rules():
         total = total + F.when(cond, F.lit(amount)).otherwise(F.lit(0.0))
-    return prepared.select("request_id", total.alias("adjustment"))
+    return total
+
+
+def adjust_value(prepared: DataFrame, rules=None) -> DataFrame:
+    return prepared.select("request_id", adjustment(rules).alias("adjustment"))
 
 
 def value_requests(requests: DataFrame, features: DataFrame, deflator: float = 1.0,
@@ -162,9 +171,6 @@ def value_requests(requests: DataFrame, features: DataFrame, deflator: float = 1
     """Value every request: baseline from market medians plus adjustments, in rupees."""
     prepared = prepare_requests(requests, as_of_year)
     medians = medians if medians is not None else fit_market_medians(features)
-    base = baseline_value(prepared, assign_bands(prepared), medians)
-    adj = adjust_value(prepared)
-    out = (prepared.select("request_id", "out_of_range").join(base, "request_id").join(adj, "request_id")
-           .withColumn("log_value", F.col("baseline_log") + F.col("adjustment")))
+    out = with_baseline(prepared, medians).withColumn("log_value", F.col("baseline_log") + adjustment())
     return out.select("request_id", "out_of_range", "log_value",
                       (F.expm1("log_value") / F.lit(float(deflator))).alias("value_lkr"))

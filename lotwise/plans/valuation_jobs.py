@@ -31,10 +31,13 @@ def approx_market_medians(spark: SparkSession, root: str) -> DataFrame:
     return val.fit_market_medians(load_features(spark, root), approximate=True)
 
 
+def _market_medians(spark, root):
+    """The medians, computed once: the lookups by brand, age and mileage all read them."""
+    return val.fit_market_medians(load_features(spark, root)).checkpoint(eager=True)
+
+
 def baseline_value(spark: SparkSession, root: str) -> DataFrame:
-    prepared = _prepared(spark, root)
-    medians = val.fit_market_medians(load_features(spark, root))
-    return val.baseline_value(prepared, val.assign_bands(prepared), medians)
+    return val.baseline_value(_prepared(spark, root), _market_medians(spark, root))
 
 
 def adjust_value(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +45,8 @@ def adjust_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_requests(spark: SparkSession, root: str, deflator: float = 1.0) -> DataFrame:
-    """Fit the medians once (materialized), value every request, write the result."""
-    medians = val.fit_market_medians(load_features(spark, root)).checkpoint(eager=True)
+    """Fit the medians, value every request, write the result."""
+    medians = _market_medians(spark, root)
     valued = val.value_requests(read_table(spark, root, "valuation_requests"), None,
                                 deflator=deflator, medians=medians)
     path = write_snapshot(valued, new_snapshot_path(spark, "valued_requests"))
