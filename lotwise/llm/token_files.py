@@ -27,6 +27,8 @@ from lotwise.llm.texts import bounded_batches, slabs, stored
 SHARD_IDS = 1 << 20
 #: Re-Pair rounds, new rules of a round, and uses that a rule needs.
 ROUNDS, RULES, USES = 8, 1800, 12
+#: Pairs are counted in 2 ** SLOT_BITS slots.
+SLOT_BITS = 18
 #: Rounds end when the next one would shorten the ids by less than this share.
 LEAST_GAIN = 0.01
 
@@ -41,7 +43,8 @@ class ByteCodec:
     times faster.  Special strings inside a text become their special ids.
     """
 
-    WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    #: Repeats never give back what they took, which spares the search for other matches.
+    WORDS = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\Z|\s+(?!\S)|\s"""
 
     def __init__(self, path: str):
         library = Tokenizer.from_file(path)
@@ -72,32 +75,37 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
     Rule i stands for id ``first_rule + i``.  No rule spans two documents.
     Each round replaces the most frequent pairs at once, from left to right.
     """
-    ids, rules = ids.astype(np.int64), []
+    # Two ids fit one integer; half as wide a one is enough for most vocabularies, and faster.
+    word, half = (np.uint32, 16) if first_rule + ROUNDS * RULES <= 1 << 16 else (np.uint64, 32)
+    ids, rules = ids.astype(word), []
     ends = np.zeros(len(ids) + 1, dtype=bool)
     ends[starts] = True
     ends = ends[1:]
-    slots = 1 << 18
+    slots = 1 << SLOT_BITS
     for _ in range(ROUNDS):
         if len(ids) < 2:
             break
-        pairs = (ids[:-1] << 32) | ids[1:]
-        slot = (ids[:-1] * 40503 + ids[1:] * 10007) & (slots - 1)
-        holder = np.full(slots, -1, dtype=np.int64)
-        holder[slot[::-1]] = pairs[::-1]  # the first pair of a slot speaks for it
-        fits = (holder[slot] == pairs) & ~ends[:-1]
-        uses = np.bincount(slot[fits], minlength=slots)
+        pairs = (ids[:-1] << word(half)) | ids[1:]
+        slot = ((pairs * word(0x9E3779B97F4A7C15 >> (64 - 2 * half) | 1)) >> word(2 * half - SLOT_BITS)).astype(np.intp)
+        holder = np.zeros(slots, dtype=word)
+        holder[slot] = pairs  # the last pair of a slot speaks for it
+        at = np.flatnonzero((holder[slot] == pairs) & ~ends[:-1])
+        slot = slot[at]
+        uses = np.bincount(slot, minlength=slots)
         best = np.flatnonzero(uses >= USES)
         if len(best) > RULES:
             best = best[np.argpartition(-uses[best], RULES)[:RULES]]
         if not len(best) or uses[best].sum() < len(ids) * LEAST_GAIN:
             break
-        rule = np.full(slots, -1, dtype=np.int64)
+        rule = np.zeros(slots, dtype=word)
         rule[best] = first_rule + sum(map(len, rules)) + np.arange(len(best))
-        rules.append(np.stack([holder[best] >> 32, holder[best] & 0xFFFFFFFF], axis=1))
-        at = np.flatnonzero(fits & (rule[slot] >= 0))
+        rules.append(np.stack([holder[best] >> word(half), holder[best] & word((1 << half) - 1)], axis=1))
+        made = rule[slot]
+        at, made = at[made > 0], made[made > 0]
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # overlapping pairs: take every other one
-        at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
-        ids[at] = rule[slot[at]]
+        own = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0
+        at = at[own]
+        ids[at] = made[own]
         ends[at] = ends[at + 1]
         keep = np.ones(len(ids), dtype=bool)
         keep[at + 1] = False

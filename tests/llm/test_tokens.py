@@ -67,14 +67,15 @@ def test_counted_documents(spark, texts):
     assert token_counts.token_counts(df.limit(0), path).count() == 0
 
 
-def test_grammar_round_trip_and_random_access():
+@pytest.mark.parametrize("first_rule", [10, 1 << 17])
+def test_grammar_round_trip_and_random_access(first_rule):
     rng = np.random.default_rng(3)
     docs = [rng.choice([5, 6, 7, 5, 5], size=n) for n in (0, 1, 2, 400, 3000, 7)]
     docs = [np.append(d, 2) for d in docs]
     ids = np.concatenate(docs)
-    packed, starts, rules = token_files.compress(ids, np.cumsum([len(d) for d in docs]), 10)
+    packed, starts, rules = token_files.compress(ids, np.cumsum([len(d) for d in docs]), first_rule)
     assert len(packed) < len(ids) / 3 and len(rules)
-    grammar = token_files.expansions(rules, 10)
+    grammar = token_files.expansions(rules, first_rule)
     assert (token_files.expand(packed, grammar) == ids).all()
     for doc, a, b in zip(docs, starts, [*starts[1:], len(packed)]):
         assert (token_files.expand(packed[a:b], grammar) == doc).all()
