@@ -202,15 +202,15 @@ def read_shards(shards: DataFrame) -> DataFrame:
                 rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2).astype(np.int64)
                 grammar = expansions(rules, row["first_rule"])
                 packed = np.frombuffer(row["ids"], _width(row["first_rule"] + len(rules))).astype(np.int64)
-                doc_ids, starts, tokens = (np.frombuffer(row[c], np.int64) for c in ("doc_ids", "doc_starts", "doc_tokens"))
-                sums = [zlib.crc32(expand(packed[i:j], grammar).astype("<u4").tobytes())
-                        for i, j in zip(starts, [*starts[1:], len(packed)])]
+                doc_ids, tokens = (np.frombuffer(row[c], np.int64) for c in ("doc_ids", "doc_tokens"))
+                plain, after = memoryview(expand(packed, grammar).astype("<u4")), np.cumsum(tokens)
+                sums = [zlib.crc32(plain[i:j]) for i, j in zip((after - tokens).tolist(), after.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, mask=doc_ids == np.iinfo(np.int64).min), pa.array(row["start"] + np.cumsum(tokens) - tokens),
+                    [pa.array(doc_ids, mask=doc_ids == np.iinfo(np.int64).min), pa.array(row["start"] + after - tokens),
                      pa.array(tokens), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return shards.join(placed, ["shard_range", "shard"]).select(
-        "start", "doc_ids", "doc_starts", "doc_tokens", "first_rule", "rules", "ids").mapInArrow(
+        "start", "doc_ids", "doc_tokens", "first_rule", "rules", "ids").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
