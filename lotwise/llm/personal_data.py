@@ -48,7 +48,8 @@ _DISGUISE = re.compile(
     rf"|(?P<dot>(?<=\w)\s+dot\s+(?={_HOST}))"
     rf"|(?P<digits>\b{_WORD}(?:[\s-]+{_WORD})+\b)"
     r"|(?P<letter>[^\x00-ͯ])", re.IGNORECASE)
-_MAYBE = re.compile(rf"[\[({{<]\s*(?:at|dot)\b|\sdot\s|\b{_WORD}[\s-]+{_WORD}\b|[Ͱ-ԯ！-～]|(?![0-9])\d", re.IGNORECASE)
+#: Finds something in every text that _DISGUISE would rewrite.
+_MAYBE = re.compile(rf"[\[({{<]\s*(?:at|dot)\b|\s(?:at|dot)\s|\b{_WORD}[\s-]+{_WORD}\b|[Ͱ-ԯ！-～]|(?![0-9])\d", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:

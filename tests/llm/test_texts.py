@@ -37,6 +37,8 @@ def test_long_runs_take_linear_time():
 @pytest.mark.parametrize("text, hidden", [  # invented addresses and numbers in disguise
     ("write to ana.b at post dot example dot com today", "ana.b at post dot example dot com"),
     ("jo [at] ex (dot) org", "jo [at] ex (dot) org"),
+    ("mail ana.b at example.com today", "ana.b at example.com"), ("jo@ex dot org", "jo@ex dot org"), ("jo [at] ex.org", "jo [at] ex.org"),
+    ("jo@ex(dot)org", "jo@ex(dot)org"), ("jo@ex.оrg", "jo@ex.оrg"), ("10.0.0.１", "10.0.0.１"), ("10.0.0.٣", "10.0.0.٣"),
     ("аnna@exаmple.com", "аnna@exаmple.com"),
     ("card ４４４４ 4444 4444 4448.", "４４４４ 4444 4444 4448"),
     ("call +one two three four five six seven eight nine now", "+one two three four five six seven eight nine"),
