@@ -118,7 +118,7 @@ def transduce(text: str) -> tuple[str, list[int], list[int], list[bool]]:
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised text shows, as spans of the source; none overlaps a known one of its kind."""
+    """Identifiers that only the normalised text shows, as spans of the source; none lies within a known one of its kind."""
     if not _MAYBE.search(text):
         return []
     plain, starts, ends, changed = transduce(text)
@@ -126,7 +126,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     for kind, a, b in plain_spans(plain):
         if any(changed[a:b]):
             start, end = starts[a], ends[b - 1]
-            if not any(k == kind and s < end and start < e for k, s, e in known):
+            if not any(k == kind and s <= start and end <= e for k, s, e in known):
                 found.append((kind, start, end))
     return found
 
@@ -163,7 +163,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: str) -> str:
-    """The text with every identifier replaced by its kind in brackets; of overlapping ones the first counts."""
+    """The text with every identifier replaced by its kind in brackets; overlapping ones are replaced together, by the kind of the first."""
     plain = plain_spans(text)
     out, done = [], 0
     for kind, start, end in _in_order(plain + disguised_spans(text, plain)):

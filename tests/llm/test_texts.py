@@ -48,6 +48,15 @@ def test_disguised_identifiers_keep_source_positions(text, hidden):
     assert [text[a:b] for _, a, b in found] == ([hidden] if hidden else [])
 
 
+@pytest.mark.parametrize("text, whole", [  # invented; a part of each is an identifier in plain letters
+    ("to ivаnov@example.com now", "ivаnov@example.com"), ("call +1 555 123 45 six seven now", "+1 555 123 45 six seven")])
+def test_disguised_identifiers_around_plain_ones_are_redacted_whole(text, whole):
+    plain = personal_data.plain_spans(text)
+    (kind, start, end), = personal_data.disguised_spans(text, plain)
+    assert len(plain) == 1 and text[start:end] == whole
+    assert personal_data.redact(text) == text.replace(whole, f"[{kind}]")
+
+
 def test_redacted_text_and_table(spark):
     assert personal_data.redact("to a@b.co or 10.0.0.1!") == "to [email] or [ip]!"
     rows = spark.createDataFrame([(1, "to a@b.co"), (None, None), (1, "to a@b.co")], "doc_id long, text string")
