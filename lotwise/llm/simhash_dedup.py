@@ -52,6 +52,18 @@ def add_fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
         run, "doc_id long, text_hash long, fp long")
 
 
+def _grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """``near_duplicates`` with ``root``, the fingerprint that stands for the group: unlike ids, no two groups share it."""
+    marked = stored(add_fingerprints(docs, words), "fingerprints")
+    firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(close_pairs(firsts.select("fp"), distance), "a", "b")
+    rooted = firsts.join(groups, firsts.fp == groups.node, "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(rooted.join(least, "root").select("fp", "component_id", "root"), "fp").select(
+        "doc_id", "text_hash", "fp", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -62,24 +74,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
     row each; a null doc_id is never a component_id unless its whole group
     has none.
     """
-    marked = stored(add_fingerprints(docs, words), "fingerprints")
-    firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(close_pairs(firsts.select("fp"), distance), "a", "b")
-    rooted = firsts.join(groups, firsts.fp == groups.node, "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.join(least, "root").select("fp", "component_id"), "fp").select(
-        "doc_id", "text_hash", "fp", "component_id")
+    return _grouped(docs, words, distance).drop("root")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with its own columns: the one with the least doc_id.
 
-    Of rows that share that id, the one with the least text hash stays.
+    Rows without an id come last.  Of rows that share an id, the one with the least text hash stays.
     """
-    groups = near_duplicates(docs, words, distance)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_hash").alias("text_hash")).select(F.col("component_id").alias("id kept"), F.col("text_hash").alias("hash kept"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    chosen = _grouped(docs, words, distance).groupBy("root").agg(F.min(order).alias("row")).select(
+        F.col("row.doc_id").alias("id kept"), F.col("row.text_hash").alias("hash kept"))
     keyed = docs.withColumn("hash of row", F.xxhash64("text"))
     return (keyed.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("id kept")) & (F.col("hash of row") == F.col("hash kept")))
             .dropDuplicates(["doc_id", "hash of row"]).select(*(F.col(f"`{c}`") for c in docs.columns)))

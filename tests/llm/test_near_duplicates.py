@@ -85,6 +85,15 @@ def test_document_groups_match_all_pairs(spark):
     assert kept.columns == df.columns and kept.count() == len(set(roots.values()))
 
 
+def test_unlike_documents_without_an_id_or_with_the_same_one_stay(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=50)) for _ in range(8)]
+    rows = [*((None, t) for t in texts[:4]), *((5, t) for t in texts[4:]), (None, texts[0]), (5, texts[4]), (6, texts[5]), (7, texts[1])]
+    kept = simhash_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == sorted([(texts[1], 7), *((t, 5) for t in texts[4:])])
+    assert sorted(r.text for r in kept if r.doc_id is None) == sorted([texts[0], *texts[2:4]])
+
+
 def test_edited_likeness_follows_descending_ids(spark):
     rng = random.Random(5)
     rows = [(i * 3, " ".join(rng.choices([f"mot{j}é" for j in range(5000)], k=rng.randint(50, 120)))) for i in range(40)]
