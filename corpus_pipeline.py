@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.bpe import encode_documents
-from lotwise.llm.language import UNKNOWN, fit_language_model, language_of
+from lotwise.llm.language import UNKNOWN, fit_language_model, has_letters, language_of
 from lotwise.llm.mixing import mixed_documents
 from lotwise.llm.personal_data import redacted
 from lotwise.llm.simhash_dedup import without_near_duplicates
@@ -21,10 +21,13 @@ from lotwise.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without text or letters."""
+    """Drop documents in no recognisable language: those without text or letters.
+
+    Without labelled documents to learn from, no language is known, and all texts with letters stay.
+    """
     bounded_batches(spark)
-    language = language_of(spark, fit_language_model(docs))
-    return docs.where(language("text") != UNKNOWN)
+    model = fit_language_model(docs)
+    return docs.where(language_of(spark, model)("text") != UNKNOWN if model.families else has_letters("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from lotwise.llm.texts import bounded_batches, slabs
 
@@ -114,17 +114,18 @@ def held_out() -> F.Column:
 
 def fit_language_model(docs: DataFrame, per_language: int = TRAINING_DOCS) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of documents that are not held out: per language at most about
-    ``per_language``, drawn by a hash of the id."""
+    ``per_language``, drawn by a hash of the id and the text; rows that repeat both count once."""
     bounded_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) * F.col("n") < F.lit(1_000_000 * per_language)
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1_000_000)) * F.col("n") < F.lit(1_000_000 * per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slabs(batches):
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array([features(x).tobytes() for x in texts], pa.binary())], ["lang", "x"])
 
-    rows = (labelled.join(F.broadcast(counts), "lang").where(draw).select("text", "lang").mapInArrow(run, "lang string, x binary")
+    drawn = labelled.join(F.broadcast(counts), "lang").where(draw).dropDuplicates(["doc_id", "text", "lang"])
+    rows = (drawn.select("text", "lang").mapInArrow(run, "lang string, x binary")
             .orderBy("lang", "x").collect())  # at most per_language rows for each language, about
     return LanguageModel(np.array([np.frombuffer(r.x, np.float32) for r in rows]), [r.lang for r in rows])
 
@@ -153,3 +154,9 @@ def language_of(spark: SparkSession, model: LanguageModel):
         return pa.array([shared.value.predict(x or "")[0] for x in texts.to_pylist()], pa.string())
 
     return language
+
+
+@F.arrow_udf(BooleanType())
+def has_letters(texts: pa.Array) -> pa.Array:
+    """Whether a text holds any letter, and so may be in some language; false for null."""
+    return pa.array([bool(_LETTER.search(x or "")) for x in texts.to_pylist()], pa.bool_())

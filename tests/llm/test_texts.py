@@ -89,6 +89,18 @@ def test_languages_without_labels_or_rows(spark):
     assert language.identify_languages(docs.limit(0), language.fit_language_model(docs.limit(0))).count() == 0
 
 
+def test_documents_stay_when_no_language_is_known(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(1, "some text", None, None, 1), (2, "12 !?", None, None, 1), (3, None, None, None, 1)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_languages_are_learned_from_documents_that_share_an_id(spark):
+    docs = spark.createDataFrame([(2, *r[1:]) for r in _language_rows()], SCHEMA)
+    model = language.fit_language_model(docs, per_language=20)
+    assert [model.predict(t)[0] for t in ("they have that with this", "und nicht ein ich sich")] == ["en", "de"]
+
+
 def _targets(sizes):
     """Share by weight, cap, share what is above again, until nothing is above."""
     weights, total, capped = [i % 3 + 1 for i in range(len(sizes))], sum(sizes), set()
