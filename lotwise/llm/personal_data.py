@@ -1,10 +1,9 @@
 """Personal data in texts, also in disguise, with positions in the original text.
 
 Plain identifiers are found in the text as it stands.  Disguised ones are
-found in a normalised copy: a transducer rewrites look-alike letters, spelled
-digits and "at" / "dot" phrases, and remembers for each written character
-which source characters it came from.  Matches that rest on a rewrite are mapped
-back through that record.
+found in normalised copies: a transducer rewrites look-alike letters, spelled
+digits and "at" / "dot" phrases, and remembers where each rewrite stands.
+Matches that rest on a rewrite are mapped back through that record.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,21 +35,30 @@ Span = tuple[str, int, int]
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЅЈαονικρτΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTXISJaovikptABEZHIKMNOPTYX"))
 DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 
+#: Ends of host names that make a bare "at" credible before plain dots ("at post.ru"); country codes that often end file names are left out.
+ENDINGS = frozenset("""com org net edu gov info biz
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cd cf cg ch ci ck cl cm cn co cr cu
+    cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu
+    id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc me mg mh mk mn mo mp mq mr ms
+    mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pn pr pt pw qa re ro ru rw sa sb sc sd se sg si sk sl sm sn sr
+    ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+#: Words that no host name ends in; before them a spelled "dot" is prose.
+PROSE = frozenset("""we he she they the and or but if then than that this these those there when where while who whom whose which what why his her
+    hers him them their our ours your yours its was were are has had have having not of on for from with because until would could should""".split())
+
+# All of these are matched against lower-cased text.
+_SPOKEN = re.compile(r"\s(?:at|dot)\s|[\[({<]\s*+(?:at|dot)\b")
+_MARK = r"(?:(?<=\w)\s++(at|dot)\s++(?=\w)|(?<!\s)\s*+[\[({<]\s*+(at|dot)\s*+[\])}>]\s*+|[@.])"
+_MARKS = re.compile(_MARK)
+_CHAIN = re.compile(rf"(?:{_MARK}[\w%+-]*+)+")
 _WORD = "(?:" + "|".join(DIGITS) + ")"
-#: Ends of host names that make a spelled "dot" credible.
-ENDINGS = "com org net edu gov info biz io co me eu uk us de fr es it nl ch at be pl se no dk fi pt br mx ca au jp cn in".split()
-_DOT = r"(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*|\.)"
-_HOST = rf"(?:[\w-]+{_DOT})*(?:{'|'.join(ENDINGS)})\b"
-_BRACKETED = r"\s*[\[({<]\s*(?:at|dot)\s*[\])}>]\s*"
-#: What the transducer rewrites.  A bare "at" or "dot" counts only within what ends like a host name.
-_DISGUISE = re.compile(
-    rf"(?P<mark>{_BRACKETED})"
-    rf"|(?P<at>(?<=\w)\s+at\s+(?=[\w-]+{_DOT}{_HOST}))"
-    rf"|(?P<dot>(?<=\w)\s+dot\s+(?={_HOST}))"
-    rf"|(?P<digits>\b{_WORD}(?:[\s-]+{_WORD})+\b)"
-    r"|(?P<letter>[^\x00-ͯ])", re.IGNORECASE)
-#: Finds something in every text that _DISGUISE would rewrite.
-_MAYBE = re.compile(rf"[\[({{<]\s*(?:at|dot)\b|\s(?:at|dot)\s|\b{_WORD}[\s-]+{_WORD}\b|[Ͱ-ԯ！-～]|(?![0-9])\d", re.IGNORECASE)
+_WORDS = re.compile(_WORD)
+_RUN = re.compile(rf"{_WORD}(?![^\W\d_])(?:[\s-]++{_WORD}(?![^\W\d_]))*+")
+_DIGIT_NEXT = re.compile(r"[ ().-]*+[0-9]")
+_FOREIGN = re.compile(r"[^\x00-ͯ]")
+
+#: Source characters from start to end are written as the text given, which has one character or none.
+Edit = tuple[int, int, str]
 
 
 def _luhn(digits: str) -> bool:
@@ -81,54 +90,126 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-def _plain_letter(char: str) -> str:
-    if "！" <= char <= "～":  # full-width forms stand at a fixed distance from ASCII
-        return chr(ord(char) - 0xFEE0)
-    digit = unicodedata.digit(char, None) if char.isdecimal() else None
-    return LOOKALIKES.get(char, char) if digit is None else str(digit)
-
-
-def transduce(text: str) -> tuple[str, list[int], list[int], list[bool]]:
-    """The normalised text and, for each of its characters, where its source starts and ends, and if it was rewritten."""
-    out: list[str] = []
-    starts: list[int] = []
-    ends: list[int] = []
-    changed: list[bool] = []
-
-    def write(chars: str, spans: list[tuple[int, int]], new: bool) -> None:
-        out.append(chars)
-        starts.extend(a for a, _ in spans)
-        ends.extend(b for _, b in spans)
-        changed.extend([new] * len(chars))
-
-    done = 0
-    for m in _DISGUISE.finditer(text):
-        write(text[done:m.start()], [(i, i + 1) for i in range(done, m.start())], False)
-        done = m.end()
-        if m["letter"]:
-            plain = _plain_letter(m[0])
-            write(plain, [m.span()], plain != m[0])
-        elif m["digits"]:
-            words = list(re.finditer(_WORD, m[0], re.IGNORECASE))
-            write("".join(DIGITS[w[0].lower()] for w in words), [(m.start() + w.start(), m.start() + w.end()) for w in words], True)
+class _Letters(dict):
+    """For ``str.translate``: the plain letter or digit that a character looks like, or itself."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if "！" <= char <= "～":  # full-width forms stand at a fixed distance from ASCII
+            plain = chr(code - 0xFEE0)
         else:
-            write("@" if "at" in m[0].lower() else ".", [m.span()], True)
-    write(text[done:], [(i, i + 1) for i in range(done, len(text))], False)
-    return "".join(out), starts, ends, changed
+            plain = str(unicodedata.digit(char)) if char.isdecimal() else LOOKALIKES.get(char, char)
+        self[code] = plain
+        return plain
+
+
+_LETTERS = _Letters()
+
+
+def _ends_host(label: str, spelled: bool) -> bool:
+    return label in ENDINGS or spelled and len(label) > 1 and label.isalpha() and label not in PROSE
+
+
+def _mark_edits(text: str) -> list[Edit]:
+    """"At" and "dot" as signs: always in brackets, else only within an address, or "dot" between digits.
+
+    An address is an "at" (or @) with dots after it up to the end of a host
+    name.  If a dot is spelled, too, any letters can be that end.
+    """
+    edits: list[Edit] = []
+    for chain in _CHAIN.finditer(text) if _SPOKEN.search(text) else ():
+        if not (chain[1] or chain[2]):
+            continue
+        marks = list(_MARKS.finditer(text, *chain.span()))
+        labels = [text[m.end():end] for m, end in zip(marks, [*(m.start() for m in marks[1:]), chain.end()])]
+        signs = [{"at": "@", "dot": "."}.get(m[1] or m[2], m[0]) for m in marks]
+        counts = [m[1] is None or s == "." and x[:1].isdecimal() and text[m.start() - 1].isdecimal() for m, s, x in zip(marks, signs, labels)]
+        end, local = len(marks), False  # from the last "at" back: dots before an address's "at" belong to its name
+        for i in range(len(marks) - 1, -1, -1):
+            if signs[i] == "@":
+                spelled = end if local else next((k for k in range(i + 1, end) if marks[k][1]), end)
+                last = end - 1
+                while last > i and not _ends_host(labels[last], spelled <= last):
+                    last -= 1
+                local = last > i
+                if local:
+                    counts[i:last + 1] = [True] * (last + 1 - i)
+                end = i
+            elif local:
+                counts[i] = True
+        edits += [(m.start(), m.end(), s) for m, s, c in zip(marks, signs, counts) if c and (m[1] or m[2])]
+    return edits
+
+
+def _digit_edits(text: str) -> tuple[list[Edit], list[Edit]]:
+    """Spelled digits as digits: those in runs of two or more, and single ones next to digits."""
+    runs: list[Edit] = []
+    single: list[Edit] = []
+    for m in _RUN.finditer(text):
+        words = list(_WORDS.finditer(text, *m.span()))
+        if m.start() and text[m.start() - 1].isalpha():  # the end of a longer word
+            del words[0]
+        if len(words) > 1:
+            for before, w in zip([None, *words], words):
+                if before:
+                    runs.append((before.end(), w.start(), ""))
+                runs.append((*w.span(), DIGITS[w[0]]))
+        elif words:
+            (start, end), = [w.span() for w in words]
+            at = start
+            while at and text[at - 1] in " ().-":
+                at -= 1
+            if at and text[at - 1] in "0123456789" or _DIGIT_NEXT.match(text, end):
+                single.append((start, end, DIGITS[words[0][0]]))
+    return runs, single
+
+
+def _edited_spans(text: str, edits: list[Edit]) -> Iterator[tuple[Span, str]]:
+    """Identifiers in the edited text, as spans of ``text``, and how they read."""
+    out, places, done, size = [], [], 0, 0
+    for start, end, new in edits:
+        out += [text[done:start], new]
+        size += start - done
+        places.append(size)
+        size += len(new)
+        done = end
+    edited = "".join([*out, text[done:]])
+
+    def source(i: int) -> tuple[int, int]:
+        k = bisect_right(places, i) - 1
+        if k < 0:
+            return i, i + 1
+        start, end, new = edits[k]
+        after = i - places[k] - len(new)
+        return (start, end) if after < 0 else (end + after, end + after + 1)
+
+    for kind, a, b in plain_spans(edited):
+        yield (kind, source(a)[0], source(b - 1)[1]), edited[a:b]
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised text shows, as spans of the source; none lies within a known one of its kind."""
-    if not _MAYBE.search(text):
-        return []
-    plain, starts, ends, changed = transduce(text)
-    found = []
-    for kind, a, b in plain_spans(plain):
-        if any(changed[a:b]):
-            start, end = starts[a], ends[b - 1]
-            if not any(k == kind and s <= start and end <= e for k, s, e in known):
-                found.append((kind, start, end))
-    return found
+    """Identifiers that only the normalised text shows, as spans of the source; none lies within another or a known one of its kind.
+
+    Spelled digits may belong to a number or follow it, so the text is also read without them.
+    """
+    plain = text.translate(_LETTERS) if _FOREIGN.search(text) else text
+    lower = plain.lower()
+    if len(lower) != len(plain):  # a few letters have longer lower-case forms
+        lower = "".join(c.lower()[0] for c in plain)
+    marks, (runs, single) = _mark_edits(lower), _digit_edits(lower)
+    readings = [marks] if marks or plain != text else []
+    readings += [sorted(marks + runs)] if runs else []
+    readings += [sorted(marks + runs + single)] if single else []
+    found = {span for edits in readings for span, read in _edited_spans(plain, edits) if text[span[1]:span[2]] != read}
+    own, ends = found.difference(known), dict.fromkeys(KINDS, 0)
+    out = []
+    for span in sorted(own.union(known), key=lambda s: (s[1], -s[2], s[0])) if own else ():
+        kind, _, end = span
+        if end > ends[kind]:
+            ends[kind] = end
+            if span in own:
+                out.append(span)
+    return out
 
 
 def _in_order(spans: list[Span]) -> list[Span]:

@@ -30,7 +30,8 @@ def test_plain_identifiers_follow_the_rules_on_random_text():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("7" * 300_000, "a" * 300_000 + "@", "1." * 100_000, "+1" * 100_000, "a@" * 100_000):
+    for text in ("7" * 300_000, "a" * 300_000 + "@", "1." * 100_000, "+1" * 100_000, "a@" * 100_000,
+                 "a dot " * 50_000, "a at " * 50_000, "one " * 50_000, "one 1 " * 50_000, " " * 300_000 + "a at b", "x at " + "a." * 100_000, "[ " * 100_000):
         personal_data.redact(text)
 
 
@@ -40,6 +41,11 @@ def test_long_runs_take_linear_time():
     ("mail ana.b at example.com today", "ana.b at example.com"), ("jo@ex dot org", "jo@ex dot org"), ("jo [at] ex.org", "jo [at] ex.org"),
     ("jo@ex(dot)org", "jo@ex(dot)org"), ("jo@ex.оrg", "jo@ex.оrg"), ("10.0.0.１", "10.0.0.１"), ("10.0.0.٣", "10.0.0.٣"),
     ("аnna@exаmple.com", "аnna@exаmple.com"),
+    ("ring +44 seven 911 123 457 now", "+44 seven 911 123 457"), ("ring +44 7911 123 45 seven.", "+44 7911 123 45 seven"),
+    ("ask ana at post dot ru today", "ana at post dot ru"), ("ask ana at post.ru today", "ana at post.ru"), ("ana@post dot museum", "ana@post dot museum"),
+    ("look at jo dot ex at post dot shop", "jo dot ex at post dot shop"), ("host 10 dot 0 dot 0 dot 1", "10 dot 0 dot 0 dot 1"),
+    ("ANA AT POST DOT RU", "ANA AT POST DOT RU"), ("İİ ana аt post dot ru", "ana аt post dot ru"),
+    ("card ４４４４ 4444 4444 4448 one more", "４４４４ 4444 4444 4448"), ("look at main.py", None), ("someone two 5", None),
     ("card ４４４４ 4444 4444 4448.", "４４４４ 4444 4444 4448"),
     ("call +one two three four five six seven eight nine now", "+one two three four five six seven eight nine"),
     ("we met at home dot we left", None), ("one two three go", None), ("at the dot com era", None), ("plain words", None), ("", None)])
