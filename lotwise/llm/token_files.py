@@ -1,7 +1,7 @@
 """Token-id files: documents in id order, each shard compressed by its own Re-Pair grammar.
 
 A shard's frequent neighbouring ids are replaced by new ids (rules), again and
-again.  The file keeps the rules, the length each id expands to and where each
+again.  The file keeps the rules, the length each rule expands to and where each
 document starts in the compressed ids, so one document can be decoded without
 the others.
 """
@@ -33,7 +33,7 @@ SLOT_BITS = 18
 LEAST_GAIN = 0.01
 
 SHARD = ("shard_range int, shard int, doc_ids binary, doc_starts binary, doc_tokens binary, n_tokens long, "
-         "first_rule int, rules binary, ids binary")
+         "first_rule int, rules binary, rule_lengths binary, ids binary")
 
 
 class ByteCodec:
@@ -132,6 +132,32 @@ def expand(ids: np.ndarray, grammar: tuple[np.ndarray, np.ndarray, np.ndarray])
     return pool[np.repeat(starts[ids] - before, n) + np.arange(n.sum())]
 
 
+def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """How many plain ids each rule stands for."""
+    sizes: list[int] = []
+    for a, b in rules.tolist():
+        sizes.append((sizes[a - first_rule] if a >= first_rule else 1) + (sizes[b - first_rule] if b >= first_rule else 1))
+    return np.array(sizes, dtype=np.uint32)
+
+
+def expand_stretch(ids: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """The plain ids behind a short stretch of compressed ids, by way of the rules it uses alone."""
+    def size(x: np.ndarray) -> np.ndarray:
+        out = np.ones(len(x), dtype=np.int64)
+        out[x >= first_rule] = lengths[x[x >= first_rule] - first_rule]
+        return out
+
+    sizes = size(ids)
+    places, out = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), dtype=np.int64)
+    while len(ids):
+        plain = ids < first_rule
+        out[places[plain]] = ids[plain]
+        left, right = rules[ids[~plain] - first_rule].T
+        places = places[~plain]
+        ids, places = np.concatenate([left, right]), np.concatenate([places, places + size(left)])
+    return out
+
+
 def encode_shards(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """Encode every text, end it with ``end_id`` and pack all of them in ascending doc_id order into shards.
 
@@ -163,10 +189,10 @@ def encode_shards(docs: DataFrame, path: str, end_id: int) -> DataFrame:
             least = np.iinfo(np.int64).min  # stands for a missing doc_id
             values = [span, shards[span], np.array([least if d is None else d for d, _ in rows], np.int64).tobytes(),
                       starts.astype(np.int64).tobytes(), tokens.tobytes(), len(ids), size,
-                      rules.astype(np.uint32).tobytes(), packed.astype(_width(size + len(rules))).tobytes()]
+                      rules.astype(np.uint32).tobytes(), rule_lengths(rules, size).tobytes(), packed.astype(_width(size + len(rules))).tobytes()]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(),
-                                                           pa.int64(), pa.int32(), pa.binary(), pa.binary()])], names)
+                                                           pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()])], names)
 
         rows: list[tuple[int | None, bytes]] = []
         held, span = 0, None
@@ -214,6 +240,27 @@ def read_shards(shards: DataFrame) -> DataFrame:
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def read_documents(shards: DataFrame, doc_ids: list[int | None]) -> DataFrame:
+    """``doc_id`` and ``ids`` of the documents with the given ids (None: those without one); no other is decoded."""
+    least = np.iinfo(np.int64).min
+    wanted = np.array([least if d is None else d for d in doc_ids], dtype=np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                held, starts = (np.frombuffer(row[c], np.int64) for c in ("doc_ids", "doc_starts"))
+                rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2).astype(np.int64)
+                lengths = np.frombuffer(row["rule_lengths"], np.uint32)
+                packed = np.frombuffer(row["ids"], _width(row["first_rule"] + len(rules)))
+                ends = np.append(starts[1:], len(packed))
+                for i in np.flatnonzero(np.isin(held, wanted)):
+                    ids = expand_stretch(packed[starts[i]:ends[i]].astype(np.int64), rules, lengths, row["first_rule"])
+                    yield pa.RecordBatch.from_arrays([pa.array([None if held[i] == least else held[i]], pa.int64()),
+                                                      pa.array([ids], pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return shards.select("doc_ids", "doc_starts", "first_rule", "rules", "rule_lengths", "ids").mapInArrow(run, "doc_id long, ids array<int>")
+
+
 def write_token_files(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """Write the shards of ``docs`` to a new folder of the shared work area; returns the stored shards."""
     return stored(encode_shards(docs, path, end_id), "token-files")

@@ -85,7 +85,8 @@ def test_token_files_hold_all_documents_in_id_order(spark, texts, monkeypatch):
     path = tokenizer_file("byte_bpe_50k.json")
     monkeypatch.setattr(token_files, "SHARD_IDS", 4000)
     rows = [*((i * 7 % 1601, t) for i, t in enumerate(texts)), (None, "no id"), (3000, None)]
-    got = token_files.read_shards(token_files.write_token_files(spark.createDataFrame(rows, SCHEMA), path, 2))
+    shards = token_files.write_token_files(spark.createDataFrame(rows, SCHEMA), path, 2)
+    got = token_files.read_shards(shards)
     library, start, want = Tokenizer.from_file(path), 0, []
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -93,6 +94,10 @@ def test_token_files_hold_all_documents_in_id_order(spark, texts, monkeypatch):
         start += len(ids)
     assert sorted(((r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in got.collect()), key=lambda r: r[1]) == want
 
+    chosen = [None, 0, 3000, *(i * 7 % 1601 for i in range(1400, len(texts), 40)), 99_999]
+    alone = [(r.doc_id, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in token_files.read_documents(shards, chosen).collect()]
+    assert sorted(alone, key=str) == sorted(((d, n, crc) for d, _, n, crc in want if d in chosen), key=str)
+
 
 def test_token_files_of_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
