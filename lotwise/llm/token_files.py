@@ -27,7 +27,7 @@ from lotwise.llm.texts import bounded_batches, slabs, stored
 SHARD_IDS = 1 << 20
 #: Re-Pair rounds, new rules of a round, and uses that a rule needs.
 ROUNDS, RULES, USES = 8, 1800, 12
-#: Pairs are counted in 2 ** SLOT_BITS slots.
+#: Pairs are looked up among the rules after a first look at 2 ** SLOT_BITS slots.
 SLOT_BITS = 18
 #: Rounds end when the next one would shorten the ids by less than this share.
 LEAST_GAIN = 0.01
@@ -69,6 +69,12 @@ def _width(ids: int) -> type:
     return np.uint16 if ids <= 1 << 16 else np.uint32
 
 
+def _slots(pairs: np.ndarray, half: int) -> np.ndarray:
+    """A slot for each pair of ids that take ``half`` bits each."""
+    word = pairs.dtype.type
+    return ((pairs * word(0x9E3779B97F4A7C15 >> (64 - 2 * half) | 1)) >> word(2 * half - SLOT_BITS)).astype(np.intp)
+
+
 def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the compressed ids, the documents' starts among them, and the rules (pairs of ids).
 
@@ -81,27 +87,26 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
     ends = np.zeros(len(ids) + 1, dtype=bool)
     ends[starts] = True
     ends = ends[1:]
-    slots = 1 << SLOT_BITS
     for _ in range(ROUNDS):
         if len(ids) < 2:
             break
         pairs = (ids[:-1] << word(half)) | ids[1:]
-        slot = ((pairs * word(0x9E3779B97F4A7C15 >> (64 - 2 * half) | 1)) >> word(2 * half - SLOT_BITS)).astype(np.intp)
-        holder = np.zeros(slots, dtype=word)
-        holder[slot] = pairs  # the last pair of a slot speaks for it
-        at = np.flatnonzero((holder[slot] == pairs) & ~ends[:-1])
-        slot = slot[at]
-        uses = np.bincount(slot, minlength=slots)
+        ordered = np.sort(pairs[~ends[:-1]])
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+        uses = np.diff(first, append=len(ordered))
         best = np.flatnonzero(uses >= USES)
         if len(best) > RULES:
-            best = best[np.argpartition(-uses[best], RULES)[:RULES]]
+            best = np.sort(best[np.argpartition(-uses[best], RULES)[:RULES]])
         if not len(best) or uses[best].sum() < len(ids) * LEAST_GAIN:
             break
-        rule = np.zeros(slots, dtype=word)
-        rule[best] = first_rule + sum(map(len, rules)) + np.arange(len(best))
-        rules.append(np.stack([holder[best] >> word(half), holder[best] & word((1 << half) - 1)], axis=1))
-        made = rule[slot]
-        at, made = at[made > 0], made[made > 0]
+        chosen = ordered[first[best]]
+        likely = np.zeros(1 << SLOT_BITS, dtype=bool)  # spares most other pairs the search
+        likely[_slots(chosen, half)] = True
+        at = np.flatnonzero(likely[_slots(pairs, half)] & ~ends[:-1])
+        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        same = chosen[rule] == pairs[at]
+        at, made = at[same], (first_rule + sum(map(len, rules)) + rule[same]).astype(word)
+        rules.append(np.stack([chosen >> word(half), chosen & word((1 << half) - 1)], axis=1))
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # overlapping pairs: take every other one
         own = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0
         at = at[own]

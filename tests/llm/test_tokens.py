@@ -81,6 +81,14 @@ def test_grammar_round_trip_and_random_access(first_rule):
         assert (token_files.expand(packed[a:b], grammar) == doc).all()
 
 
+def test_frequent_pairs_are_never_passed_over():
+    rng = np.random.default_rng(4)
+    pairs = rng.permutation(3000).reshape(-1, 2)  # no two share an id, so each has to become a rule
+    ids = np.concatenate([pairs[rng.permutation(len(pairs))].ravel() for _ in range(20)])
+    _, _, rules = token_files.compress(ids, np.array([len(ids)]), 40_000)
+    assert set(map(tuple, pairs.tolist())) <= set(map(tuple, rules.tolist()))
+
+
 def test_token_files_hold_all_documents_in_id_order(spark, texts, monkeypatch):
     path = tokenizer_file("byte_bpe_50k.json")
     monkeypatch.setattr(token_files, "SHARD_IDS", 4000)
