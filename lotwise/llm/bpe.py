@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 
 from lotwise.llm.texts import bounded_batches, slabs
 
-#: Distinct pieces of text that a worker remembers between texts.
-REMEMBERED = 800_000
+#: Bytes that a worker's memory of encoded pieces and words may take, about, and pairs of tokens that it remembers.
+REMEMBERED, PAIRS = 48 << 20, 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -71,7 +72,7 @@ class PrefixEncoder:
         with each other before their own next merge; of equal merges the leftmost comes first.
         """
         key = (before, token)
-        if len(self.fits) > 2_000_000:
+        if len(self.fits) > PAIRS:
             self.fits.clear()
         self.fits[key] = known = self._birth(token) is not None and (not before or self._apart(before, token))
         return known
@@ -151,10 +152,11 @@ class WordCodec:
         self.encoder = PrefixEncoder(model["vocab"], map(tuple, model["merges"]), model["end_of_word_suffix"] or "")
         self.names = {t: str(i) for t, i in self.library.get_vocab(with_added_tokens=True).items()}
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.tokens = {i: t for t, i in self.names.items()}
         self.letters = byte_letters()
-        self.words: dict[str, tuple[str, str]] = {}
+        self.words: dict[str, str] = {}
         self.ids: dict[str, str] = {}
-        self.text: dict[str, str] = {}
+        self.size = 0
 
     def _split(self, piece: str) -> list[str]:
         if piece.isascii() and piece.isalpha():
@@ -166,43 +168,45 @@ class WordCodec:
         plain = self.library.normalizer.normalize_str(piece)
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
-    def _written(self, tokens: list[str]) -> tuple[str, str]:
-        """Tokens as decimal ids and as text, joined by spaces."""
-        return " ".join(map(self.names.__getitem__, tokens)), " ".join(tokens)
+    def _written(self, tokens: list[str]) -> str:
+        """The ids of tokens in decimal, joined by spaces."""
+        return " ".join(map(self.names.__getitem__, tokens))
+
+    def _remember(self, known: dict[str, str], new: dict[str, str]) -> None:
+        known.update(new)
+        self.size += sum(map(sys.getsizeof, chain.from_iterable(new.items()))) + 100 * len(new)
 
     def learn(self, texts: list[str]) -> list[list[str]]:
         """Encode the pieces between spaces that are new in ``texts``, by way of the words that are new in them.
 
-        Returns the pieces of each text, for ``encode`` and ``decode``.
+        Returns the pieces of each text, for ``encode``.
         """
         pieces = [text.split(" ") for text in texts]
         new = set(chain.from_iterable(pieces))
-        if len(self.ids) > REMEMBERED:
-            for known in (self.words, self.ids, self.text):
-                known.clear()
+        if self.size > REMEMBERED:
+            self.words.clear()
+            self.ids.clear()
+            self.size = 0
         new.difference_update(self.ids)
         special = [s for s in self.special if any(s in x for x in texts)]
-        for piece in [p for p in new if any(s in p for s in special)] if special else []:
-            self.ids[piece], self.text[piece] = self._written(self.library.encode(piece, add_special_tokens=False).tokens)
-            new.remove(piece)
+        if special:
+            marked = [p for p in new if any(s in p for s in special)]
+            self._remember(self.ids, {p: self._written(self.library.encode(p, add_special_tokens=False).tokens) for p in marked})
+            new.difference_update(marked)
         split = {p: self._split(p) for p in new}
         known = self.words
-        known.update((w, self._written(tokens)) for w, tokens in self.encoder.encode(set(chain.from_iterable(split.values())).difference(known)))
-        for piece, words in split.items():
-            if len(words) == 1:
-                self.ids[piece], self.text[piece] = known[words[0]]
-            else:
-                self.ids[piece] = " ".join([known[w][0] for w in words])
-                self.text[piece] = " ".join([known[w][1] for w in words])
+        fresh = set(chain.from_iterable(split.values())).difference(known)
+        self._remember(known, {w: self._written(tokens) for w, tokens in self.encoder.encode(fresh)})
+        self._remember(self.ids, {p: known[words[0]] if len(words) == 1 else " ".join([known[w] for w in words]) for p, words in split.items()})
         return pieces
 
     def encode(self, pieces: list[str]) -> str:
         """Decimal token ids of a learned text, joined by spaces."""
         return " ".join(filter(None, map(self.ids.__getitem__, pieces)))
 
-    def decode(self, pieces: list[str]) -> str:
-        """What the ids of a learned text decode to: its tokens, special ones too, joined by spaces."""
-        return " ".join(filter(None, map(self.text.__getitem__, pieces)))
+    def decode(self, ids: str) -> str:
+        """The text of decimal token ids: their tokens, special ones too, joined by spaces."""
+        return " ".join(map(self.tokens.__getitem__, ids.split()))
 
 
 @lru_cache(maxsize=2)
@@ -221,12 +225,11 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec(path)
-        for part, texts in slabs(batches):
-            pieces = words.learn(texts)
-            ids = [np.array(words.encode(x).split(), dtype=np.int32) for x in pieces]
+        for part, texts in slabs(batches, limit=1 << 20):
+            ids = [words.encode(x) for x in words.learn(texts)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(words.decode, pieces), pa.string())],
-                ["doc_id", "ids", "decoded"])
+                [part.column(0), pa.array([np.array(x.split(), dtype=np.int32) for x in ids], pa.list_(pa.int32())),
+                 pa.array(map(words.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")
@@ -242,13 +245,12 @@ def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec(path)
-        for part, texts in slabs(batches):
-            pieces = words.learn(texts)
-            ids = [words.encode(x).encode() for x in pieces]
+        for part, texts in slabs(batches, limit=1 << 20):
+            ids = [words.encode(x) for x in words.learn(texts)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([x.count(b" ") + 1 if x else 0 for x in ids], pa.int64()),
-                 pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
-                 pa.array([hashlib.sha256(words.decode(x).encode()).hexdigest() for x in pieces])],
+                [part.column(0), pa.array([x.count(" ") + 1 if x else 0 for x in ids], pa.int64()),
+                 pa.array([hashlib.sha256(x.encode()).hexdigest() for x in ids]),
+                 pa.array([hashlib.sha256(words.decode(x).encode()).hexdigest() for x in ids])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

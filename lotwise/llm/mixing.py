@@ -135,12 +135,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document taken 1.4 times appears once or twice, by a fixed hash of its
     content, so that each source's total stays near its target.  Documents
-    that the mix does not reach are left out.
+    that the mix does not reach are left out.  Columns of any name pass through.
     """
     fraction = F.pmod(F.xxhash64("text_hash", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     times = (taken_words(docs).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
              .agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"), F.first("text_hash").alias("text_hash"))
              .withColumn("copies", F.floor(F.col("share") + fraction).cast("int")).where("copies > 0").select("of", "hash", "copies"))
-    keyed = docs.withColumn("hash of row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    return (keyed.join(times, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("hash of row") == F.col("hash")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    # Whole rows travel as one struct, so that no column of theirs can clash with those added here.
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("id"),
+                        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("hash of row"))
+    return (keyed.join(times, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash of row") == F.col("hash")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

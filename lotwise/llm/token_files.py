@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ ROUNDS, RULES, USES = 8, 1800, 12
 SLOT_BITS = 18
 #: Rounds end when the next one would shorten the ids by less than this share.
 LEAST_GAIN = 0.01
+#: Runs of white space of this length are encoded on their own.
+LONG_BLANKS = 50_000
 
 SHARD = ("shard_range int, shard int, doc_ids binary, doc_starts binary, doc_tokens binary, n_tokens long, "
          "first_rule int, rules binary, rule_lengths binary, ids binary")
@@ -45,6 +48,9 @@ class ByteCodec:
 
     #: Repeats never give back what they took, which spares the search for other matches.
     WORDS = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\Z|\s+(?!\S)|\s"""
+    #: Texts are cut before the last character of a long run of white space, which goes with what follows.  The search
+    #: for words takes back white space one character at a time, and gives up after about a million.
+    BLANKS = regex.compile(rf"\p{{White_Space}}{{{LONG_BLANKS},}}+")
 
     def __init__(self, path: str):
         library = Tokenizer.from_file(path)
@@ -55,7 +61,8 @@ class ByteCodec:
         self.encoding = tiktoken.Encoding("ids of a file", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        cuts = [0, *(m.end() - 1 for m in self.BLANKS.finditer(text) if m.end() < len(text)), len(text)] if len(text) > LONG_BLANKS else [0, len(text)]
+        return np.concatenate([self.encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])])
 
 
 @lru_cache(maxsize=2)

@@ -166,3 +166,12 @@ def test_pipeline_keeps_columns_and_leaves_out_what_it_should(spark, tmp_path):
     assert "[email]" in mail.text and mail.n_chars == len(mail.text)
     assert stages["source mix"](spark, clean, str(tmp_path)).columns == docs.columns
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    rows = [(i, f"word {i} of this text", "ab"[i % 2], i, -i, 2 * i, i + 1) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, hash long, of long, copies long, copy long")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    got = [tuple(r) for r in mixed.collect()]
+    assert got and set(got) <= set(rows)

@@ -29,7 +29,24 @@ def test_trie_encoding_equals_the_library(texts):
     for text, pieces in zip(texts, codec.learn(texts)):
         ids = codec.library.encode(text, add_special_tokens=False).ids
         assert codec.encode(pieces) == " ".join(map(str, ids))
-        assert codec.decode(pieces) == codec.library.decode(ids, skip_special_tokens=False)
+        assert codec.decode(codec.encode(pieces)) == codec.library.decode(ids, skip_special_tokens=False)
+
+
+def test_decoding_reads_the_ids():
+    codec = bpe.WordCodec(tokenizer_file("word_bpe_49k.json"))
+    ids = codec.encode(codec.learn(["plain words only"])[0]).split()
+    ids[1] = ids[0]
+    assert codec.decode(" ".join(ids)) == codec.library.decode(list(map(int, ids)), skip_special_tokens=False)
+
+
+def test_encoding_survives_a_full_memory(monkeypatch, texts):
+    monkeypatch.setattr(bpe, "REMEMBERED", 10_000)
+    monkeypatch.setattr(bpe, "PAIRS", 50)
+    codec = bpe.WordCodec(tokenizer_file("word_bpe_49k.json"))
+    for start in range(0, 600, 40):
+        part = texts[start:start + 40]
+        assert [codec.encode(x) for x in codec.learn(part)] == [
+            " ".join(map(str, codec.library.encode(x, add_special_tokens=False).ids)) for x in part]
 
 
 def test_prefixes_are_encoded_like_plain_merging():
@@ -67,6 +84,14 @@ def test_counted_documents(spark, texts):
     assert token_counts.token_counts(df.limit(0), path).count() == 0
 
 
+def test_long_runs_of_white_space_are_encoded_like_the_library():
+    path = tokenizer_file("byte_bpe_50k.json")
+    codec, library = token_files.ByteCodec(path), Tokenizer.from_file(path)
+    spaces, lines = " " * 3_000_000, "\n" * 1_200_000
+    for text in (f"a{spaces}b", f"{lines}.{spaces}", f"x {lines} y\t\x1c", " " * 60_000 + "\x1c" + " " * 60_000 + "é"):
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("first_rule", [10, 1 << 17])
 def test_grammar_round_trip_and_random_access(first_rule):
     rng = np.random.default_rng(3)
