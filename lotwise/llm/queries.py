@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import bpe, fingerprints, language, mixing, personal_data, repeats, simhash_dedup, token_counts, token_files, vector_dedup
+from lotwise.llm import bpe, decontamination, fingerprints, language, mixing, personal_data, repeats, simhash_dedup, token_counts, token_files, vector_dedup
 from lotwise.llm.texts import tokenizer_file
 from lotwise.sources.tables import table_path
 
@@ -73,3 +73,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with equal labels that are linked by a cosine of 0.93 or more."""
     return vector_dedup.near_vectors(spark.read.parquet(table_path(root, "embeddings")))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and which items these are."""
+    found = decontamination.find_contamination(_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
