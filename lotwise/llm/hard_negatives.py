@@ -12,6 +12,7 @@ that interval can still matter.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -139,20 +140,31 @@ def _best(keep: int, same_label: bool):
 def _search(rows: DataFrame, anchors: DataFrame, keep: int, same_label: bool) -> DataFrame:
     """The ``keep`` best rows in every band of every anchor, numbered by ``rank``; of equal scores, the smaller vec_id comes first.
 
-    Blocks of anchors meet parts of the rows, so no task grows with the table.
+    Blocks of anchors meet parts of the rows, each pair in a task of its own, so no task grows with the table.
     """
     room = F.lit(MOST) / F.greatest("size", F.lit(1))
     needed = lambda n: F.ceil(F.col(n) / F.least(room, F.greatest(F.col(n) / SHARES, F.lit(LEAST)))).cast("int")
-    parts = (rows.groupBy("size").agg(F.count("*").alias("rows")).join(anchors.groupBy("size").agg(F.count("*").alias("anchors")), "size")
-             .select("size", needed("rows").alias("parts"), needed("anchors").alias("blocks")))
+    before = Window.orderBy("size").rowsBetween(Window.unboundedPreceding, -1)  # a row for each size of vectors, no more
+    parts = stored(rows.groupBy("size").agg(F.count("*").alias("rows")).join(anchors.groupBy("size").agg(F.count("*").alias("anchors")), "size")
+                   .select("size", needed("rows").alias("parts"), needed("anchors").alias("blocks"))
+                   .withColumn("first", F.coalesce(F.sum(F.col("parts") * F.col("blocks")).over(before), F.lit(0))), "search-parts")
+    units = parts.agg(F.sum(F.col("parts") * F.col("blocks"))).first()[0] or 1
     one = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["size", "block", "part", "vec_id", "label", "whole", "code", "along", "rest", "bands", "asks"]
+    unit = (F.col("first") + F.col("block") * F.col("parts") + F.col("part")).cast("int").alias("unit")
+    columns = [unit, "vec_id", "label", "whole", "code", "along", "rest", "bands", "asks"]
     no_bands = F.lit(None).cast(anchors.schema["bands"].dataType)
     asking = anchors.join(parts, "size").withColumn("block", one("blocks")).withColumn("part", every("parts")).withColumn("asks", F.lit(True))
     asked = rows.join(parts, "size").withColumn("part", one("parts")).withColumn("block", every("blocks")).withColumns({"bands": no_bands, "asks": F.lit(False)})
-    found = (asking.select(columns).unionByName(asked.select(columns)).groupBy("size", "block", "part")
-             .applyInArrow(_best(keep, same_label), "anchor_id long, band long, score long, vec_id long"))
+    best = _best(keep, same_label)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            yield from best(pa.Table.from_batches(held)).to_batches()
+
+    found = (asking.select(columns).unionByName(asked.select(columns)).repartitionById(units, F.col("unit"))
+             .mapInArrow(run, "anchor_id long, band long, score long, vec_id long"))
     best_first = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= keep)
 
