@@ -15,10 +15,10 @@ from lotwise.sources.tables import write_snapshot
 BATCH_BYTES = 8 << 20
 
 
-def bounded_batches(spark: SparkSession) -> None:
+def bounded_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
     """Prepare a session for Python on its executors.
 
-    Arrow batches are kept small by bytes, so that very long texts do not add
+    Arrow batches are kept to ``most`` bytes, so that very long texts do not add
     up in a worker, and workers look for this package where the driver found
     it (a cluster's executors need it there or installed).
     """
@@ -27,8 +27,8 @@ def bounded_batches(spark: SparkSession) -> None:
     if folder not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *paths]))
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(name, str(2**31 - 2)).rstrip("b")) > BATCH_BYTES:
-        spark.conf.set(name, str(BATCH_BYTES))
+    if int(spark.conf.get(name, str(2**31 - 2)).rstrip("b")) > most:
+        spark.conf.set(name, str(most))
 
 
 def slabs(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
