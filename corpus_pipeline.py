@@ -19,36 +19,47 @@ from lotwise.llm.simhash_dedup import without_near_duplicates
 from lotwise.llm.texts import bounded_batches, stored, tokenizer_file
 from lotwise.sources.tables import table_path
 
+#: Bytes of an Arrow batch and of a Parquet row group.  Whole texts pass through both, and every task holds several at a time.
+BATCH, ROW_GROUP = 2 << 20, 32 << 20
+
+
+def _small_buffers(spark: SparkSession) -> None:
+    bounded_batches(spark, BATCH)
+    spark.conf.set("parquet.block.size", str(ROW_GROUP))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no recognisable language: those without text or letters.
 
     Without labelled documents to learn from, no language is known, and all texts with letters stay.
     """
-    bounded_batches(spark)
+    _small_buffers(spark)
     model = fit_language_model(docs)
     return docs.where(language_of(spark, model)("text") != UNKNOWN if model.families else has_letters("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_buffers(spark)
     return without_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars``, where there is such a column, follows the new text."""
-    bounded_batches(spark)
+    _small_buffers(spark)
     clean = docs.withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources are near their target weights."""
+    _small_buffers(spark)
     return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document in the mix, and the text they decode to."""
+    _small_buffers(spark)
     return encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
