@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.functions.stats import exact_median, join_on_keys, with_scalars
-from lotwise.functions.text import is_blank
+from lotwise.functions.text import is_blank, normalize_ws
 from lotwise.operators.listings import MAX_MILEAGE, PRICE_BOUNDS, YEAR_BOUNDS
 from lotwise.schemas import LISTING, LISTING_FIELDS
 
@@ -245,3 +245,25 @@ def price_changes(listings: DataFrame) -> DataFrame:
                       F.col("_first.price_lkr").alias("first_price"),
                       F.col("_latest.price_lkr").alias("latest_price"),
                       (F.col("_latest.price_lkr") - F.col("_first.price_lkr")).alias("price_change"))
+
+
+PRICE_CHARACTERISTICS = ["brand", "model", "year", "condition", "fuel_type", "transmission", "is_dealer_guess"]
+
+
+def price_missingness(ads: DataFrame, characteristics: list[str] = PRICE_CHARACTERISTICS) -> DataFrame:
+    """Whether ads without a price gather at some values of a characteristic: a chi-square test for each site and characteristic.
+
+    Missing and empty values count as one value.  All characteristics are
+    counted in one pass over the ads; the rest works on the counts.
+    """
+    text = lambda c: F.lower(normalize_ws(F.col(c).cast("string")))
+    each = F.inline(F.array(*[F.struct(F.lit(c).alias("characteristic"), text(c).alias("value")) for c in characteristics]))
+    counts = (ads.select("source_site", F.col("price_lkr").isNull().alias("_unpriced"), each)
+              .groupBy("source_site", "characteristic", "value").agg(F.count("*").alias("ads"), F.count_if("_unpriced").alias("unpriced"))
+              .checkpoint(eager=True))
+    test = ["source_site", "characteristic"]
+    shares = counts.groupBy(*test).agg((F.sum("unpriced") / F.sum("ads")).alias("_share"), (F.count("*") - 1).alias("degrees"))
+    expected = counts.join(shares, test).withColumn("expected", F.col("ads") * F.col("_share"))
+    spread = F.col("ads") * F.col("_share") * (1 - F.col("_share"))
+    sums = expected.groupBy(*test).agg(F.sum(F.when(spread > 0, (F.col("unpriced") - F.col("expected"))**2 / spread)).alias("chi_square"))
+    return expected.join(sums, test).select(*test, "value", "ads", "unpriced", "expected", "chi_square", "degrees")

@@ -89,16 +89,16 @@ def upsert_pages(attempts: DataFrame, html: bool = True) -> DataFrame:
             .select("url", "_b.source_site", "_b.status", "_b.fetched_at", "_b.html"))
 
 
-def _with_last_status(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
-    """The merged frontier with the status of each url's current page and whether it is still to be fetched."""
+def with_last_status(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
+    """The frontier, one row for each url, with the status of its current page and whether it is still to be fetched."""
     status = page_store.select("url", F.col("status").alias("last_status"))
-    return merge_frontier(frontier).join(status, "url", "left").withColumn(
+    return frontier.join(status, "url", "left").withColumn(
         "pending", F.col("last_status").isNull() | (F.col("last_status") != 200))
 
 
 def pending_urls(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
     """Each frontier url with the status of its current page and whether it still needs fetching."""
-    return _with_last_status(frontier, page_store).select("url", "source_site", "last_status", "pending")
+    return with_last_status(merge_frontier(frontier), page_store).select("url", "source_site", "last_status", "pending")
 
 
 def sample_fetch_batch(frontier: DataFrame, page_store: DataFrame, n: int = 500,
@@ -110,7 +110,7 @@ def sample_fetch_batch(frontier: DataFrame, page_store: DataFrame, n: int = 500,
     the stored tables and the seed.  Spark plans the order-and-limit as a
     per-task top-n followed by a merge of n rows per task.
     """
-    pending = _with_last_status(frontier, page_store).where("pending")
+    pending = with_last_status(merge_frontier(frontier), page_store).where("pending")
     key = F.xxhash64(F.lit(str(seed)), F.col("url"))
     return (pending.select("url", "source_site", "body_type", key.alias("_k"))
             .orderBy("_k", "url").limit(n).drop("_k"))
@@ -251,3 +251,15 @@ def throttle_alerts(streaks: DataFrame, long_streak: int = 5, hard_limit_s: int
     return (per.withColumn("hard_limit", hard)
             .where((F.col("length") >= long_streak) | F.col("hard_limit"))
             .select("run_id", "first_seq", "last_seq", "length", "max_retry_after", "hard_limit"))
+
+
+def crawl_progress(frontier: DataFrame, page_store: DataFrame) -> DataFrame:
+    """Per site: urls known, live (current page has status 200), failed and never fetched, and the latest fetch of a known url.
+
+    Both tables hold one row for each url; pages of unknown urls count nowhere.
+    """
+    pages = page_store.select("url", "status", "fetched_at")
+    fetched, live = F.col("fetched_at").isNotNull(), F.coalesce(F.col("status") == 200, F.lit(False))
+    return frontier.select("url", "source_site").join(pages, "url", "left").groupBy("source_site").agg(
+        F.count("*").alias("known"), F.count_if(live).alias("live"), F.count_if(fetched & ~live).alias("failed"),
+        F.count_if(~fetched).alias("unfetched"), F.max("fetched_at").alias("last_fetch"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.stats import exact_median, join_on_keys
-from lotwise.functions.text import empty_to_null, strip_ws, title_case, vocabulary_lookup
+from lotwise.functions.text import empty_to_null, normalize_ws, strip_ws, title_case, vocabulary_lookup
 from lotwise.functions.vocab import FUEL_MAP, SOURCE_ORDER, TRANSMISSION_MAP
 from lotwise.schemas import LISTING_FIELDS
 
@@ -208,3 +208,26 @@ def build_feature_table(current: DataFrame, as_of_year: int = AS_OF_YEAR,
         "vehicle_age", F.col("mileage_km").cast("double").alias("mileage_km"), "log_mileage",
         "transmission", "fuel_type", F.col("engine_cc").cast("double").alias("engine_cc"),
         "location", "price_lkr", "log_price")
+
+
+def reconcile_locations(ads: DataFrame) -> DataFrame:
+    """Town and district of every ad (``url``, ``source_site``, ``location``).
+
+    Listly writes "town, district"; the last comma parts them.  Motorbay writes
+    only the town.  An ad without a district takes the one that most listly
+    ads state for its town, the first in the alphabet if several are equally
+    frequent.  ``district_source`` tells ``stated`` from ``inferred``.
+    """
+    text = F.lower(normalize_ws("location"))
+    last = F.substring_index("_text", ",", -1)
+    parted = (F.col("source_site") == "listly") & F.col("_text").contains(",")
+    before_last = F.expr("left(_text, length(_text) - length(substring_index(_text, ',', -1)) - 1)")
+    part = lambda col: empty_to_null(F.trim(col))
+    split = ads.select("url", "source_site", text.alias("_text")).select(
+        "url", "source_site", part(F.when(parted, before_last).otherwise(F.col("_text"))).alias("town"), part(F.when(parted, last)).alias("_stated"))
+    votes = (split.where((F.col("source_site") == "listly") & F.col("town").isNotNull() & F.col("_stated").isNotNull())
+             .groupBy("town", "_stated").agg(F.count("*").alias("_ads")))
+    usual = votes.groupBy("town").agg(F.min(F.struct(-F.col("_ads"), "_stated"))["_stated"].alias("_usual"))
+    return split.join(usual, "town", "left").select(
+        "url", "source_site", "town", F.coalesce("_stated", "_usual").alias("district"),
+        F.when(F.col("_stated").isNotNull(), "stated").when(F.col("_usual").isNotNull(), "inferred").alias("district_source"))

@@ -174,3 +174,12 @@ def value_requests(requests: DataFrame, features: DataFrame, deflator: float = 1
     out = with_baseline(prepared, medians).withColumn("log_value", F.col("baseline_log") + adjustment())
     return out.select("request_id", "out_of_range", "log_value",
                       (F.expm1("log_value") / F.lit(float(deflator))).alias("value_lkr"))
+
+
+def underpriced_ads(features: DataFrame, medians: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Ads of the feature table that ask less than their market value, with the discount in percent of that value."""
+    # The ad itself serves as the request's id, so that it need not be joined to its value again.
+    requests = features.withColumn("request_id", F.struct("url", "brand", "model", "price_lkr"))
+    valued = value_requests(requests, features, as_of_year=as_of_year, medians=medians).select("request_id.*", "value_lkr")
+    return valued.where(F.col("price_lkr") < F.col("value_lkr")).withColumn(
+        "discount_pct", (F.col("value_lkr") - F.col("price_lkr")) / F.col("value_lkr") * 100)

@@ -7,14 +7,19 @@ session's shared work folder; a job never overwrites a table it reads.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.stats import with_scalars
 from lotwise.functions.urls import url_parts
 from lotwise.operators import crawl
-from lotwise.session import new_snapshot_path
+from lotwise.schemas import FRONTIER, PAGE_FETCHES
+from lotwise.session import new_snapshot_path, work_root
 from lotwise.sources import sitemaps as sm
+from lotwise.sources.stored import StoredTable
 from lotwise.sources.tables import read_table, write_snapshot
 
 
@@ -101,12 +106,28 @@ def extract_listing_id(spark: SparkSession, root: str) -> DataFrame:
     return urls.select("url", "source_site", listing_id.alias("listing_id"))
 
 
-def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Trim pages, extract their ad links, merge them into a new frontier snapshot, report per page."""
-    pages = read_table(spark, root, "index_pages")
+def _kept_pages_and_links(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Result pages up to each category's end, and the ad links on them."""
     links = crawl.extract_links(pages)
     kept = crawl.trim_pagination(pages, links)
-    on_kept = links.join(kept, ["crawl_id", "page_url", "source_site"])
+    return kept, links.join(kept, ["crawl_id", "page_url", "source_site"])
+
+
+def _discoveries(links: DataFrame) -> DataFrame:
+    """Links on kept pages as frontier rows."""
+    return links.select(F.col("ad_url").alias("url"), "source_site", F.col("body_hint").alias("body_type"),
+                        F.col("fetched_at").alias("discovered_at"))
+
+
+def _listed_discoveries(locs: DataFrame) -> DataFrame:
+    """Accepted URLs of sitemap files as frontier rows, once for each file."""
+    accepted = locs.where("accepted").select("sitemap_url", "source_site", "fetched_at", "url").distinct()
+    return accepted.select("url", "source_site", F.lit("").alias("body_type"), F.col("fetched_at").alias("discovered_at"))
+
+
+def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Trim pages, extract their ad links, merge them into a new frontier snapshot, report per page."""
+    kept, on_kept = _kept_pages_and_links(read_table(spark, root, "index_pages"))
     frontier = read_table(spark, root, "frontier", missing_ok=True)
     known = frontier.select("url").distinct()  # an url belongs to one site
 
@@ -119,10 +140,7 @@ def harvest_index_pages(spark: SparkSession, root: str) -> DataFrame:
     found = on_kept.groupBy("crawl_id", "source_site", "category", "page").agg(
         F.count_distinct("ad_url").alias("links_found"))
 
-    discoveries = on_kept.select(F.col("ad_url").alias("url"), "source_site",
-                                 F.col("body_hint").alias("body_type"),
-                                 F.col("fetched_at").alias("discovered_at"))
-    merged = crawl.merge_frontier(frontier.unionByName(discoveries))
+    merged = crawl.merge_frontier(frontier.unionByName(_discoveries(on_kept)))
     snap = write_snapshot(merged, new_snapshot_path(spark, "frontier"))
     size = spark.read.parquet(snap).agg(F.count(F.lit(1)).alias("frontier_size"))
 
@@ -159,9 +177,7 @@ def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("new_urls"))
     ads_per_file = accepted.groupBy("sitemap_url").agg(F.count(F.lit(1)).alias("ad_urls"))
 
-    discoveries = accepted.select(
-        "url", "source_site", F.lit("").alias("body_type"), F.col("fetched_at").alias("discovered_at"))
-    write_snapshot(crawl.merge_frontier(frontier.unionByName(discoveries)),
+    write_snapshot(crawl.merge_frontier(frontier.unionByName(_listed_discoveries(locs))),
                    new_snapshot_path(spark, "frontier"))
 
     report = (parsed.select("sitemap_url", "parse_ok",
@@ -170,3 +186,39 @@ def harvest_sitemaps(spark: SparkSession, root: str) -> DataFrame:
     return report.select("sitemap_url", "parse_ok", "locs",
                          F.coalesce("ad_urls", F.lit(0)).cast("bigint").alias("ad_urls"),
                          F.coalesce("new_urls", F.lit(0)).cast("bigint").alias("new_urls"))
+
+
+def stored_frontier(spark: SparkSession, folder: str) -> StoredTable:
+    """The lasting frontier under ``folder``: the first discovery of every url."""
+    return StoredTable(spark, f"{folder}/frontier", FRONTIER, crawl.merge_frontier)
+
+
+def stored_pages(spark: SparkSession, folder: str) -> StoredTable:
+    """The lasting page store under ``folder``: the latest fetch of every url."""
+    return StoredTable(spark, f"{folder}/pages", PAGE_FETCHES, crawl.upsert_pages)
+
+
+def current_statuses(pages: StoredTable) -> DataFrame:
+    """Every stored page without its html, which is not read."""
+    return pages.read(["url", "source_site", "status", "fetched_at"], lambda rows: crawl.upsert_pages(rows, html=False))
+
+
+def refresh_crawl_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Take what a crawl brought into the lasting frontier and page store, and list what is still to be fetched.
+
+    Discoveries come from category pages and sitemaps, pages from fetch
+    attempts; tables that ``root`` lacks count as empty.  The state lies in
+    ``folder`` (by default one for each ``root``, in the shared work folder) and
+    is created by the first run.  Runs may bring their input in any order,
+    and input that comes again changes nothing.  Sitemap files that can't be
+    read are listed in a table beside the state and skipped.
+    """
+    folder = folder or f"{work_root(spark)}/lotwise/crawl-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    _, links = _kept_pages_and_links(read_table(spark, root, "index_pages", missing_ok=True))
+    parsed = sm.parse_sitemaps(read_table(spark, root, "sitemaps", missing_ok=True)).checkpoint(eager=True)
+    write_snapshot(sm.skipped_files(parsed), f"{folder}/skipped-sitemaps/{uuid.uuid4().hex}")
+    frontier, pages = stored_frontier(spark, folder), stored_pages(spark, folder)
+    frontier.add(_discoveries(links).unionByName(_listed_discoveries(sm.sitemap_locs(parsed))))
+    pages.add(read_table(spark, root, "page_fetches", missing_ok=True))
+    return crawl.with_last_status(frontier.read(), current_statuses(pages)).select(
+        "url", "source_site", "body_type", "discovered_at", "last_status", "pending")

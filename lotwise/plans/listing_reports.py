@@ -210,3 +210,19 @@ def seller_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return audit.price_changes(read_table(spark, root, "listings"))
+
+
+def combine_site_exports(spark: SparkSession, exports: list[str]) -> DataFrame:
+    """All rows of the sites' CSV exports as one listing table, with the rank of each row's site for later deduplication."""
+    rows = ops.union_sources(*[csv_io.read_export(spark, path) for path in exports])
+    return rows.select((ops.source_rank() + 1).alias("source_rank"), *ops.LISTING_FIELDS)
+
+
+def reconcile_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Comparable towns and districts for the current ads of both sites."""
+    return ops.reconcile_locations(load_current(spark, root, ["source_site", "location"]))
+
+
+def price_missingness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether current ads without a price are missing at random."""
+    return audit.price_missingness(load_current(spark, root, ["source_site", "price_lkr", *audit.PRICE_CHARACTERISTICS]))

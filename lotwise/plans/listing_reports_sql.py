@@ -316,3 +316,31 @@ density AS (
 SELECT b.bin, sh.lo + (b.bin - 1) * sh.width AS lower, sh.lo + (b.bin - 1) * sh.width + sh.width AS upper,
        coalesce(a.n, 0) AS n, d.density
 FROM bins b CROSS JOIN shaped sh LEFT JOIN assigned a USING (bin) LEFT JOIN density d USING (bin)"""
+
+
+def _plain(expr: str) -> str:
+    return f"lower(trim(regexp_replace(coalesce({expr}, ''), '{_WS}+', ' ', 'g'), ' '))"
+
+
+RECONCILE_LOCATIONS = f"""WITH {current_cte(["source_site", "location"])},
+texts AS (SELECT url, source_site, {_plain('location')} AS text FROM current),
+split AS (
+  SELECT url, source_site, nullif(trim(CASE WHEN source_site = 'listly' THEN regexp_replace(text, ',[^,]*$', '') ELSE text END, ' '), '') AS town,
+         CASE WHEN source_site = 'listly' AND contains(text, ',') THEN nullif(trim(string_split(text, ',')[-1], ' '), '') END AS stated
+  FROM texts),
+usual AS (
+  SELECT town, stated AS district FROM split WHERE source_site = 'listly' AND town IS NOT NULL AND stated IS NOT NULL
+  GROUP BY town, stated QUALIFY row_number() OVER (PARTITION BY town ORDER BY count(*) DESC, stated) = 1)
+SELECT url, source_site, town, coalesce(stated, district) AS district,
+       CASE WHEN stated IS NOT NULL THEN 'stated' WHEN district IS NOT NULL THEN 'inferred' END AS district_source
+FROM split LEFT JOIN usual USING (town)"""
+
+_CHARACTERISTICS = ["brand", "model", "year", "condition", "fuel_type", "transmission", "is_dealer_guess"]
+PRICE_MISSINGNESS = f"""WITH {current_cte(["source_site", *_CHARACTERISTICS])},
+each AS ({" UNION ALL ".join(f"SELECT source_site, '{c}' AS characteristic, {_plain(f'CAST({c} AS VARCHAR)')} AS value, price_lkr FROM current" for c in _CHARACTERISTICS)}),
+counts AS (SELECT source_site, characteristic, value, count(*) AS ads, count(*) - count(price_lkr) AS unpriced FROM each GROUP BY ALL),
+shares AS (SELECT source_site, (count(*) - count(price_lkr)) / count(*) AS s FROM current GROUP BY ALL)
+SELECT source_site, characteristic, value, ads, unpriced, ads * s AS expected,
+       CASE WHEN s > 0 AND s < 1 THEN sum((unpriced - ads * s) ** 2 / (ads * s * (1 - s))) OVER test END AS chi_square,
+       count(*) OVER test - 1 AS degrees
+FROM counts JOIN shares USING (source_site) WINDOW test AS (PARTITION BY source_site, characteristic)"""

@@ -59,3 +59,8 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_price_quantiles(load_features(spark, root))
+
+
+def underpriced_ads(spark: SparkSession, root: str) -> DataFrame:
+    """Current ads that ask less than similar vehicles are worth on the market."""
+    return val.underpriced_ads(load_features(spark, root), _market_medians(spark, root))

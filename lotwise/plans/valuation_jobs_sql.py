@@ -86,3 +86,10 @@ VALUE_REQUESTS = (FEATURE_CHAIN + "," + MEDIANS + "," + PREPARED + "," + BANDS +
 SELECT p.request_id, p.out_of_range, b.baseline_log + a.adjustment AS log_value,
        exp(b.baseline_log + a.adjustment) - 1 AS value_lkr
 FROM prepared p JOIN baseline b USING (request_id) JOIN adjusted a USING (request_id)""")
+
+UNDERPRICED_ADS = (FEATURE_CHAIN + "," + MEDIANS + "," + PREPARED.replace("FROM valuation_requests", "FROM (SELECT url AS request_id, * FROM features)")
+                   + "," + BANDS + "," + BASELINE + "," + ADJUSTED + """,
+valued AS (
+  SELECT f.url, f.brand, f.model, f.price_lkr, exp(b.baseline_log + a.adjustment) - 1 AS value_lkr
+  FROM features f JOIN baseline b ON b.request_id = f.url JOIN adjusted a ON a.request_id = f.url)
+SELECT *, (value_lkr - price_lkr) / value_lkr * 100 AS discount_pct FROM valued WHERE price_lkr < value_lkr""")

@@ -100,6 +100,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """All files under ``path`` at any depth, in order, named as ``path`` is."""
+    fs, p = _fs_path(spark, path)
+    root = fs.getFileStatus(p).getPath().toString()
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        found.append(path.rstrip("/") + files.next().getPath().toString()[len(root):])
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file in any store that Spark reads."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], version: str) -> str:
     """A digest of the files under ``paths`` (name, size, modification time) and a code version.
 

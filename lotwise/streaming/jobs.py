@@ -1,13 +1,13 @@
 """Structured Streaming jobs that keep crawl and listing tables current.
 
-Pattern for the keyed tables (page store, frontier, current listings,
-throttle alerts): ``foreachBatch`` reduces each micro-batch to its best row
-per key and writes it under ``batch_id=<n>`` of an append-only change log,
-overwriting that one partition, so a batch replayed after a restart replaces
-its own output instead of duplicating it.  The current table is the same
-associative "best row per key" merge applied to the whole log, which makes
-the result independent of batch boundaries, arrival order and restarts.  A
-periodic compaction (the batch merge job on the log) keeps reads cheap.
+Page store, frontier and current listings are stored tables with one row for
+each url (``lotwise.sources.stored``): every micro-batch is merged into them.
+The merge takes the best row of each url, so the result does not depend on
+where batches begin, on the order of rows or on restarts, which repeat a batch.
+
+Throttle alerts write the rows that a micro-batch changes under
+``batch_id=<n>`` of an append-only log, overwriting that one partition, so a
+batch replayed after a restart replaces its own output.
 
 Windowed outcome counts use Spark's own stateful operators: deduplication on
 (run_id, seq) and an hourly window aggregate, without a watermark so late
@@ -20,14 +20,17 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
+from lotwise.plans import crawl_jobs
 from lotwise.schemas import FETCH_LOG, FRONTIER, LISTING, PAGE_FETCHES
-from lotwise.session import is_directory, path_exists, work_root
+from lotwise.session import is_directory, work_root
+from lotwise.sources.stored import StoredTable
 from lotwise.sources.tables import table_path
 
-STREAM_VERSION = "v2"
+STREAM_VERSION = "v3"
 
 
 def stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -54,53 +57,56 @@ def _write_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def run_changelog_stream(source: DataFrame, reduce_batch, checkpoint: str, sink: str) -> None:
-    """Run ``source`` to the end of its input, writing each reduced micro-batch to the log."""
-    query = (source.writeStream
-             .foreachBatch(lambda df, batch_id: _write_batch(reduce_batch(df), batch_id, sink))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-
-
-def read_log(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """The change log at ``sink``; empty before the first batch."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).drop("batch_id")
+def start_upsert(source: DataFrame, table: StoredTable, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch of ``source`` into ``table``, up to the end of what has arrived."""
+    return (source.writeStream.foreachBatch(lambda batch, _: table.add(batch))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def page_store_stream_upsert(spark: SparkSession, root: str, checkpoint: str | None = None,
                              sink: str | None = None) -> DataFrame:
     """Keep the page store current from a stream of fetch attempts."""
     default_ckpt, default_sink = stream_dirs(spark, "page_store", root)
-    checkpoint, sink = checkpoint or default_ckpt, sink or default_sink
-    run_changelog_stream(read_stream(spark, root, "page_fetches", PAGE_FETCHES),
-                         crawl.upsert_pages, checkpoint, sink)
-    return crawl.upsert_pages(read_log(spark, sink, PAGE_FETCHES))
+    pages = crawl_jobs.stored_pages(spark, sink or default_sink)
+    start_upsert(read_stream(spark, root, "page_fetches", PAGE_FETCHES), pages, checkpoint or default_ckpt).awaitTermination()
+    return pages.read()
 
 
 def frontier_stream_merge(spark: SparkSession, root: str, checkpoint: str | None = None,
                           sink: str | None = None) -> DataFrame:
     """Merge a stream of URL discoveries into the frontier, first discovery winning."""
     default_ckpt, default_sink = stream_dirs(spark, "frontier", root)
+    frontier = crawl_jobs.stored_frontier(spark, sink or default_sink)
+    start_upsert(read_stream(spark, root, "frontier", FRONTIER), frontier, checkpoint or default_ckpt).awaitTermination()
+    return frontier.read()
+
+
+def crawl_progress_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
+                          sink: str | None = None) -> DataFrame:
+    """Each site's crawl progress, from discoveries and fetch attempts that arrive as two streams in any order.
+
+    Each stream keeps a stored table of its own, so neither waits for the
+    other.  An attempt on an url that is discovered later is already there
+    when the two tables are joined.
+    """
+    default_ckpt, default_sink = stream_dirs(spark, "crawl_progress", root)
     checkpoint, sink = checkpoint or default_ckpt, sink or default_sink
-    run_changelog_stream(read_stream(spark, root, "frontier", FRONTIER),
-                         crawl.merge_frontier, checkpoint, sink)
-    return crawl.merge_frontier(read_log(spark, sink, FRONTIER))
+    frontier, pages = crawl_jobs.stored_frontier(spark, sink), crawl_jobs.stored_pages(spark, sink)
+    running = [start_upsert(read_stream(spark, root, "frontier", FRONTIER), frontier, f"{checkpoint}/frontier"),
+               start_upsert(read_stream(spark, root, "page_fetches", PAGE_FETCHES), pages, f"{checkpoint}/pages")]
+    for query in running:
+        query.awaitTermination()
+    return crawl.crawl_progress(frontier.read(), crawl_jobs.current_statuses(pages))
 
 
 def listings_stream_current(spark: SparkSession, root: str, checkpoint: str | None = None,
                             sink: str | None = None) -> DataFrame:
     """Keep the current version of every ad from a stream of listing exports (all 28 columns stored)."""
     default_ckpt, default_sink = stream_dirs(spark, "current_listings", root)
-    checkpoint, sink = checkpoint or default_ckpt, sink or default_sink
-    run_changelog_stream(read_stream(spark, root, "listings", LISTING),
-                         current_listings, checkpoint, sink)
-    current = current_listings(read_log(spark, sink, LISTING))
-    return current.select("url", "listing_id", "source_site", "scrape_timestamp", "price_lkr",
-                          "views", "mileage_km", "year")
+    ads = StoredTable(spark, sink or default_sink, LISTING, current_listings)
+    start_upsert(read_stream(spark, root, "listings", LISTING), ads, checkpoint or default_ckpt).awaitTermination()
+    return ads.read().select("url", "listing_id", "source_site", "scrape_timestamp", "price_lkr",
+                             "views", "mileage_km", "year")
 
 
 ALERTS_SCHEMA = ("run_id bigint, first_seq bigint, last_seq bigint, length bigint, "

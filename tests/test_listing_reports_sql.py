@@ -33,6 +33,8 @@ CASES = [
     ("flag_mileage", jobs.flag_mileage, sql.FLAG_MILEAGE),
     ("field_coverage", jobs.field_coverage, sql.FIELD_COVERAGE),
     ("missing_counts", jobs.missing_counts, sql.MISSING_COUNTS),
+    ("reconcile_locations", jobs.reconcile_locations, sql.RECONCILE_LOCATIONS),
+    ("price_missingness", jobs.price_missingness, sql.PRICE_MISSINGNESS),
     ("price_distribution", jobs.price_distribution, sql.PRICE_DISTRIBUTION),
 ]
 

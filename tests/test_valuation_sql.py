@@ -15,6 +15,7 @@ CASES = [
     ("fit_market_medians", jobs.fit_market_medians, sql.FIT_MARKET_MEDIANS),
     ("baseline_value", jobs.baseline_value, sql.BASELINE_VALUE),
     ("value_requests", jobs.value_requests, sql.VALUE_REQUESTS),
+    ("underpriced_ads", jobs.underpriced_ads, sql.UNDERPRICED_ADS),
 ]
 
 
