@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions import dom
@@ -84,6 +86,57 @@ def test_deep_nesting_is_read_and_pairs_do_not_multiply():
     assert len(nested) <= 81 and ("one", "two") in [(p["label"], p["value"]) for p in nested]
 
 
+@pytest.mark.parametrize("tags", ["<b>", "<div>", "<span>", "<li>", "<h1>", "<td>", "<dt>x<b>"])
+@pytest.mark.parametrize("site", ["listly", "motorbay"])
+def test_unclosed_tags_around_long_texts_cost_no_more(tags, site):
+    words = "some words " * 45_000
+    began = time.process_time()
+    facts = dom.page_facts(tags * 5000 + words, site)
+    assert facts["text"].endswith(words.strip()) and time.process_time() - began < 5
+
+
+def _pairs(found):
+    return [(p["label"], p["value"]) for p in found]
+
+
+def test_pairs_by_class_take_the_first_label_and_value_of_each_row():
+    html = """<div class="detail-row wide"><i class=detail-label>Make</i><p><b class=detail-value>Orlis <i>Pico</i></b><b class=detail-value>later</b></p></div>
+      <div class=detail-row><i class=detail-label>no value</i></div><b class=detail-value>outside</b>
+      <ul class=detail-row><li class=detail-value>2014<li class=detail-label>Year</ul>"""
+    assert _pairs(dom.page_facts(html, "motorbay")["class_pairs"]) == [("Make", "Orlis Pico"), ("Year", "2014")]
+
+
+def test_pairs_by_sibling_and_parent():
+    html = "<section><span>Brand:</span> <em>Velda</em></section><div><p>Model</p>: Tern</div><div>new <span>year</span> 2019</div><li>Mileage</li>"
+    facts = dom.page_facts(html, "listly")
+    assert _pairs(facts["sibling_pairs"]) == [("brand", "Velda")]
+    assert _pairs(facts["parent_pairs"]) == [("brand", "Velda"), ("model", "Tern")]
+
+
+def test_nested_tables_keep_their_own_cells():
+    html = "<table><tr><td>a<table><tr><td>b</td><td>c</td></tr></table></td><th>d</th></tr></table>"
+    assert _pairs(dom.page_facts(html, "motorbay")["table_pairs"]) == [("a b c", "d"), ("b", "c")]
+
+
+def test_cards_badge_and_views_of_the_class_layout(spark):
+    html = """<h1>Orlis Pico</h1><span class="premium-badge"></span><div class=views-count>1,204 views</div><div class=price-amount>Rs 990,000</div>
+      <div class=more-card><h3 class=more-card-title>Options</h3><i class=option-chip>Airbags</i><i class=option-chip>Sun <b>roof</b></i></div>
+      <div class=more-card><h3 class=more-card-title>More Details</h3><div class=more-card-body>One owner.<br>No rust.</div></div>
+      <div class=detail-row><i class=detail-label>Make</i><i class=detail-value>Orlis</i></div>"""
+    row = _listing(spark, MOTORBAY + "orlis-pico-78", "motorbay", html)
+    assert (row.options, row.description) == (["Airbags", "Sun roof"], "One owner. No rust.")
+    assert (row.views, row.is_promoted, row.brand, row.price_lkr) == (1204, True, "Orlis", 990_000)
+    plain = html.replace("premium-badge", "other").replace("option-chip", "x").replace('<i class=x>Airbags', '<i class=more-card-body>Airbags, Alarm')
+    row = _listing(spark, MOTORBAY + "orlis-pico-79", "motorbay", plain)
+    assert (row.options, row.is_promoted) == (["Airbags", "Alarm"], False)
+
+
+def test_glued_labels_of_the_second_layout(spark):
+    html = "<p>Make: Orlis Model: Pico YOM: 2012 Mileage (km): 88,000 Gear: Manual Fuel Type: Diesel Engine (cc): 1,300 Condition: Used</p>"
+    row = _listing(spark, MOTORBAY + "orlis-pico-80", "motorbay", html)
+    assert (row.brand, row.model, row.year, row.mileage_km, row.transmission, row.fuel_type, row.engine_cc) == ("Orlis", "Pico", 2012, 88_000, "Manual", "Diesel", 1300)
+
+
 def test_a_page_that_breaks_the_reader_is_marked(spark):
     def broken(html, site=None):
         if html is None:
