@@ -6,13 +6,14 @@ inside whole-stage code generation with no Python in the loop.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import collapse_ws, strip_ws, vocabulary_lookup
-from lotwise.functions.vocab import BODY_TYPE_MAP, CONDITION_MAP, DEALER_MARKERS, NO_PRICE_TOKENS
+from lotwise.functions.vocab import BODY_TYPE_MAP, CONDITION_MAP, COMPANY_FORMS, NO_PRICE_TOKENS, VEHICLE_TRADE
 
 
 def _unicode_digits() -> tuple[str, str]:
@@ -118,11 +119,13 @@ def map_body_type(raw: Column, hint: Column, mapping=BODY_TYPE_MAP) -> Column:
     return F.when(mapped == "", F.coalesce(hint, F.lit(""))).otherwise(mapped)
 
 
-def dealer_guess(name: Column, markers=DEALER_MARKERS) -> Column:
-    """True if the lower-cased seller name contains a dealer marker; null without a name."""
-    lowered = F.lower(name)
-    hit = F.exists(F.array(*[F.lit(m) for m in markers]), lambda m: F.contains(lowered, m))
-    return F.when(name.isNull() | (strip_ws(name) == ""), None).otherwise(hit)
+def dealer_guess(name: Column, forms=COMPANY_FORMS, trade=VEHICLE_TRADE) -> Column:
+    """True if a seller is named like a business: with a company form, or a word that begins as one of ``trade``.  Null without a name.
+
+    A site in another language passes its own lists of lower-case words.
+    """
+    business = rf"(?iU)\b(?:(?:{'|'.join(map(re.escape, forms))})\b|{'|'.join(map(re.escape, trade))})"
+    return F.when(name.isNull() | (strip_ws(name) == ""), None).otherwise(name.rlike(business))
 
 
 def seller_hash(name: Column) -> Column:

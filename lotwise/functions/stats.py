@@ -34,92 +34,38 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median",
-                 accuracy: int = 10000, bins: int = 1024) -> DataFrame:
+def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median", parts: int | None = None) -> DataFrame:
     """One row per group of ``by`` with the exact median of the non-null ``value``.
 
     The median is the middle value, or the mean of the two middle values; every
     repeated value counts.  Groups whose values are all null do not appear.
+    Without ``by``, the result is one row, null for empty input.
 
-    Only a thin slice of each group is ranked in one task, so one key holding
-    a large share of the rows (or the global median, where ``by`` is empty)
-    stays cheap:
-
-    1. One aggregation with map-side partial sketches gives each group its row
-       count and a bracket ``[lo, hi]`` around the middle ranks from
-       ``percentile_approx`` (rank error at most ``n / accuracy``).
-    2. Rows are reduced to (group, value, count) and put in bins: the bracket
-       is cut into ``bins`` equal-width bins, with one more bin for the values
-       below it and one for the values above it.
-    3. Running counts over the per-bin totals (a window over at most
-       ``bins + 2`` rows per group) find the one or two bins that hold the
-       middle ranks and the exact count of rows before each.
-    4. Only the values in those bins are ranked, in a window per (group, bin),
-       starting from that count.  The inner bins hold about ``8 / accuracy`` of
-       the group together; a group whose bracket misses a middle rank ranks
-       its values below or above the bracket instead, so the result is exact
-       either way.
-
-    The joins of per-group statistics back to the values are on the group keys;
-    the statistics hold one row per group, so adaptive execution broadcasts
-    them when they are small and splits a skewed key's partition otherwise.
-    With no keys, the rows get one constant key and the statistics (one row,
-    or at most two bins) are broadcast, which keeps the plan a chain of joins
-    instead of nested subqueries; the result is then one row, null for empty
-    input, as a global aggregate gives.
+    ``df`` is read once, to (group, value, count).  These rows are put in order
+    over ``parts`` partitions (default: as many as shuffles have) and kept.  A
+    running count over the partitions' totals then tells which one or two of
+    them hold a group's middle ranks, and only values there are ranked.  So
+    no task has to hold a group, however large it is.
     """
-    if not by:
-        keyed = df.select(F.lit(0).alias("_all"), value)
-        one = _bracketed_median(keyed, ["_all"], value, out, accuracy, bins, True)
-        return one.agg(F.max(out).alias(out))
-    return _bracketed_median(df, by, value, out, accuracy, bins, False)
-
-
-def _bracketed_median(df: DataFrame, by: list[str], value: str, out: str, accuracy: int,
-                      bins: int, single: bool) -> DataFrame:
-    """The steps of ``exact_median``; ``single`` marks one constant key (statistics are broadcast)."""
-
-    def attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        return join_on_keys(left, F.broadcast(right) if single else right, keys, "inner")
-
-    delta = 4.0 / accuracy
+    keys = by or ["_all"]
     present = df.where(F.col(value).isNotNull())
-    bounds = present.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, max(0.0, 0.5 - delta), accuracy).alias("_lo"),
-        F.percentile_approx(value, min(1.0, 0.5 + delta), accuracy).alias("_hi"))
-    counted = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    v = F.col(value)
-    lo_d, hi_d = F.col("_lo").cast("double"), F.col("_hi").cast("double")
-    width = hi_d - lo_d
-    inner = F.when(width > 0, F.least(F.floor((v.cast("double") - lo_d) / width * bins),
-                                      F.lit(bins - 1))).otherwise(F.lit(0))
-    band = (attach(counted, bounds, by)
-            .withColumn("_bin", F.when(v < F.col("_lo"), F.lit(-1))
-                        .when(v > F.col("_hi"), F.lit(bins))
-                        .otherwise(inner).cast("int"))
-            .drop("_lo", "_hi"))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-
-    per_bin = band.groupBy(*by, "_bin").agg(F.sum("_c").alias("_bc"), F.max("_n").alias("_n"))
-    by_bin = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-    per_bin = per_bin.withColumn("_end", F.sum("_bc").over(by_bin))
-    start = F.col("_end") - F.col("_bc")
-    holds = ((start < k1) & (k1 <= F.col("_end"))) | ((start < k2) & (k2 <= F.col("_end")))
-    targets = per_bin.where(holds).select(*by, "_bin", start.alias("_off"))
-
-    chosen = attach(band, targets, [*by, "_bin"])
-    order = Window.partitionBy(*by, "_bin").orderBy(value)
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    ranked = chosen.withColumn("_rhi", F.col("_off") + F.sum("_c").over(running))
-    hi = F.col("_rhi")
-    lo = hi - F.col("_c")
-    at_k1 = (lo < k1) & (k1 <= hi)
-    at_k2 = (lo < k2) & (k2 <= hi)
-    dv = v.cast("double")
-    return (ranked.where(at_k1 | at_k2).groupBy(*by)
-            .agg(((F.max(F.when(at_k1, dv)) + F.max(F.when(at_k2, dv))) / 2).alias(out)))
+    counted = (present if by else present.withColumn("_all", F.lit(0))).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.repartitionByRange(parts, *keys, value) if parts else counted.repartitionByRange(*keys, value)
+    placed = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+    over_parts = Window.partitionBy(*keys).orderBy("_part")
+    totals = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_here")).withColumns({
+        "_before": F.sum("_here").over(over_parts.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_here"),
+        "_n": F.sum("_here").over(Window.partitionBy(*keys))})
+    middle = [F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1]
+    holds = lambda rank, before, n: (before < rank) & (rank <= before + n)
+    targets = totals.where(reduce(lambda a, b: a | b, [holds(k, F.col("_before"), F.col("_here")) for k in middle]))
+
+    inside = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_on_keys(placed, targets, [*keys, "_part"], "inner").withColumn("_before", F.col("_before") + F.sum("_c").over(inside) - F.col("_c"))
+    at = [F.max(F.when(holds(k, F.col("_before"), F.col("_c")), F.col(value).cast("double"))) for k in middle]
+    medians = ranked.groupBy(*keys).agg(((at[0] + at[1]) / 2).alias(out))
+    return medians if by else medians.agg(F.max(out).alias(out))
 
 
 def approx_median(df: DataFrame, by: list[str], value: str, out: str = "median",

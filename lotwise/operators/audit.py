@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,15 +134,9 @@ def data_quality_report(current: DataFrame, **bounds) -> DataFrame:
                    .select("check", "source_site", "n")
 
 
-def attrition_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows per cleaning stage, rows lost against the previous stage, retention in percent.
-
-    Each stage is counted by one aggregate; the one-row counts are combined
-    into a single row and unpivoted, so no window or driver round trip is needed.
-    """
-    first = stages[0][1].agg(F.count(F.lit(1)).alias("n0"))
-    counted = first.withColumns({f"n{i}": df.agg(F.count(F.lit(1))).scalar()
-                                 for i, (_, df) in enumerate(stages) if i > 0})
+def attrition_funnel(spark: SparkSession, stages: list[tuple[str, int]]) -> DataFrame:
+    """Rows per cleaning stage, rows lost against the previous stage, retention in percent."""
+    counted = spark.range(1).select(*[F.lit(n).cast("bigint").alias(f"n{i}") for i, (_, n) in enumerate(stages)])
     rows = []
     for i, (name, _) in enumerate(stages):
         lost = "0" if i == 0 else f"n{i - 1} - n{i}"

@@ -8,7 +8,7 @@ folding, and ``log_mileage`` is taken before mileage gaps are filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwise.functions.stats import exact_median, join_on_keys
@@ -180,28 +180,33 @@ FEATURE_SELECT = ["url", "source_site", "brand", "model", "year", "vehicle_age",
                   "price_lkr", "log_price"]
 
 
-def features_before_imputation(current: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """The cleaning chain up to rare grouping: dedup -> bounds -> drivetrain -> derive -> group."""
-    deduped = dedup_listings(current)
-    bounded = filter_bounds(deduped)
+def bounded_listings(current: DataFrame, merged: Observation | None = None, distinct: Observation | None = None) -> DataFrame:
+    """Plausible listings without duplicates; the observations, if given, count the ``rows`` before and after deduplication."""
+    rows = F.count(F.lit(1)).alias("rows")
+    deduped = dedup_listings(current.observe(merged, rows) if merged else current)
+    return filter_bounds(deduped.observe(distinct, rows) if distinct else deduped)
+
+
+def features_before_imputation(current: DataFrame, as_of_year: int = AS_OF_YEAR, distinct: Observation | None = None) -> DataFrame:
+    """The cleaning chain up to rare grouping: dedup -> bounds -> drivetrain -> derive -> group.
+
+    Grouping reads its input several times, so listings are merged and deduplicated
+    first and kept in the shared checkpoint folder.
+    """
+    bounded = bounded_listings(current, distinct=distinct).checkpoint(eager=True)
     mapped = normalize_drivetrain(bounded)
     derived = derive_features(mapped, as_of_year)
     grouped = group_rare(derived)
     return grouped.withColumn("location", empty_to_null(F.col("location")))
 
 
-def build_feature_table(current: DataFrame, as_of_year: int = AS_OF_YEAR,
-                        materialize: bool = True) -> DataFrame:
-    """The 13-column modelling table (plus ``url`` as row id) from current listings.
+def build_feature_table(current: DataFrame, as_of_year: int = AS_OF_YEAR, distinct: Observation | None = None) -> DataFrame:
+    """The 13-column modelling table (plus ``url`` as row id) from current listings."""
+    return imputed_features(features_before_imputation(current, as_of_year, distinct).checkpoint(eager=True))
 
-    The rows entering imputation feed four median tables and are joined back
-    to them, so they are checkpointed first (to the session's shared
-    checkpoint folder): the statistics then read a materialized table instead
-    of re-running the cleaning chain, and the plan stays small.
-    """
-    grouped = features_before_imputation(current, as_of_year)
-    if materialize:
-        grouped = grouped.checkpoint(eager=True)
+
+def imputed_features(grouped: DataFrame) -> DataFrame:
+    """``features_before_imputation`` with missing values filled.  It is read by four medians, so it should be kept in a table."""
     filled = impute_global_median(impute_group_median(grouped))
     return filled.select(
         "url", "source_site", "brand", "model", F.col("year").cast("int").alias("year"),

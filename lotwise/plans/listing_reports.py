@@ -7,7 +7,7 @@ jobs read (feature table, current listings, CSV export).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import audit
@@ -33,9 +33,9 @@ def _published_pointer(spark: SparkSession, root: str) -> str:
     return f"{work_root(spark)}/lotwise/published/features-{fingerprint}"
 
 
-def _publish_features(spark: SparkSession, root: str) -> str:
+def _publish_features(spark: SparkSession, root: str, distinct: Observation | None = None) -> str:
     """Build the feature table, write it as a new snapshot and point the published name at it."""
-    features = ops.build_feature_table(load_current(spark, root, ops.FEATURE_INPUTS))
+    features = ops.build_feature_table(load_current(spark, root, ops.FEATURE_INPUTS), distinct=distinct)
     path = write_snapshot(features, new_snapshot_path(spark, "features"))
     spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(
         _published_pointer(spark, root))
@@ -50,10 +50,7 @@ def load_features(spark: SparkSession, root: str) -> DataFrame:
     and published when no table for the current input files exists.
     """
     pointer = _published_pointer(spark, root)
-    try:
-        path = spark.read.text(pointer).first()[0] if path_exists(spark, pointer) else None
-    except Exception:
-        path = None
+    path = spark.read.text(pointer).first()[0] if path_exists(spark, f"{pointer}/_SUCCESS") else None
     if path and path_exists(spark, path):
         return spark.read.schema(FEATURES).parquet(path)
     return spark.read.schema(FEATURES).parquet(_publish_features(spark, root))
@@ -120,22 +117,21 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     cleaning chain.  The rows raw, after deduplication and final are written
     beside it.
     """
-    table = _publish_features(spark, root)
+    distinct = Observation()
+    table = _publish_features(spark, root, distinct)
     written = spark.read.schema(FEATURES).parquet(table)
     csv_io.write_csv(written, new_snapshot_path(spark, "features_csv"), list(written.columns))
-    deduplicated = ops.dedup_listings(load_current(spark, root, ["source_site", *ops.DEDUP_KEY]))
-    counts = [("raw", read_table(spark, root, "listings").count()), ("deduplicated", deduplicated.count()), ("final", written.count())]
+    counts = [("raw", read_table(spark, root, "listings").count()), ("deduplicated", distinct.get["rows"]), ("final", written.count())]
     write_snapshot(spark.createDataFrame(counts, "stage string, n long"), table.rstrip("/") + "-rows")
     return written
 
 
 def attrition_funnel(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "listings")
-    cur = ops.current_listings(raw, ops.FEATURE_INPUTS)
-    deduped = ops.dedup_listings(cur)
-    final = ops.build_feature_table(cur)
-    return audit.attrition_funnel([("raw", raw), ("current", cur), ("deduplicated", deduped),
-                                   ("final", final)])
+    """Rows after each cleaning stage, all counted in one pass; later stages change values, not the number of rows."""
+    merged, distinct = Observation(), Observation()
+    final = ops.bounded_listings(load_current(spark, root, ["source_site", *ops.DEDUP_KEY]), merged, distinct).count()
+    return audit.attrition_funnel(spark, [("raw", read_table(spark, root, "listings").count()), ("current", merged.get["rows"]),
+                                          ("deduplicated", distinct.get["rows"]), ("final", final)])
 
 
 def warning_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -159,10 +155,8 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    cur = load_current(spark, root, ops.FEATURE_INPUTS)
-    before = ops.features_before_imputation(cur)
-    after = ops.build_feature_table(cur)
-    return audit.missing_counts(before, after)
+    before = ops.features_before_imputation(load_current(spark, root, ops.FEATURE_INPUTS)).checkpoint(eager=True)
+    return audit.missing_counts(before, ops.imputed_features(before))
 
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:

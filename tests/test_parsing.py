@@ -56,7 +56,7 @@ def test_sellers_are_hashed_without_case_or_outer_space(spark):
     first, second, third = (r[0] for r in df.select(parsing.seller_hash(F.col("name"))).collect())
     assert first == second != third and len(first) == 16
     check(spark, parsing.seller_hash, [(None, ""), (" ", "")])
-    check(spark, parsing.dealer_guess, [("DOCKSIDE MOTORS", True), ("Ines", False), (" ", None), (None, None)])
+    check(spark, parsing.dealer_guess, [("DOCKSIDE MOTORS", True), ("Ines", False), ("Orlis Imports", True), ("Tern & Sons (Pvt) Ltd.", True), ("Vincent", False), ("Altdorf", False), (" ", None), (None, None)])
 
 
 def test_mileage_flags(spark):

@@ -28,14 +28,13 @@ def _brute(rows):
     return {g: statistics.median(v) for g, v in by_group.items()}
 
 
-@pytest.mark.parametrize("accuracy,bins", [(10000, 1024), (100, 1024), (5, 1024), (100, 1), (5, 3)])
-def test_exact_median_matches_brute_force(spark, accuracy, bins):
+@pytest.mark.parametrize("parts", [None, 1, 2, 23, 400])
+def test_exact_median_matches_brute_force(spark, parts):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "x", "m", accuracy=accuracy,
-                                                    bins=bins).collect()}
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "x", "m", parts).collect()}
     assert got == _brute(rows)
-    overall = exact_median(df, [], "x", "m", accuracy=accuracy, bins=bins).collect()
+    overall = exact_median(df, [], "x", "m", parts).collect()
     assert [r["m"] for r in overall] == [statistics.median([x for _, x in rows if x is not None])]
 
 
