@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import kept
+
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add every column of a one-row aggregate to each row of ``df``.
@@ -51,7 +53,7 @@ def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median",
     present = df.where(F.col(value).isNotNull())
     counted = (present if by else present.withColumn("_all", F.lit(0))).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     ordered = counted.repartitionByRange(parts, *keys, value) if parts else counted.repartitionByRange(*keys, value)
-    placed = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    placed = kept(ordered.withColumn("_part", F.spark_partition_id()))
 
     over_parts = Window.partitionBy(*keys).orderBy("_part")
     totals = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_here")).withColumns({

@@ -16,6 +16,7 @@ from lotwise.functions.stats import exact_median, join_on_keys, with_scalars
 from lotwise.functions.text import is_blank, normalize_ws
 from lotwise.operators.listings import MAX_MILEAGE, PRICE_BOUNDS, YEAR_BOUNDS
 from lotwise.schemas import LISTING, LISTING_FIELDS
+from lotwise.session import kept
 
 FEATURE_NUMERIC = ["year", "vehicle_age", "mileage_km", "log_mileage", "engine_cc",
                    "price_lkr", "log_price"]
@@ -252,9 +253,8 @@ def price_missingness(ads: DataFrame, characteristics: list[str] = PRICE_CHARACT
     """
     text = lambda c: F.lower(normalize_ws(F.col(c).cast("string")))
     each = F.inline(F.array(*[F.struct(F.lit(c).alias("characteristic"), text(c).alias("value")) for c in characteristics]))
-    counts = (ads.select("source_site", F.col("price_lkr").isNull().alias("_unpriced"), each)
-              .groupBy("source_site", "characteristic", "value").agg(F.count("*").alias("ads"), F.count_if("_unpriced").alias("unpriced"))
-              .checkpoint(eager=True))
+    counts = kept(ads.select("source_site", F.col("price_lkr").isNull().alias("_unpriced"), each)
+              .groupBy("source_site", "characteristic", "value").agg(F.count("*").alias("ads"), F.count_if("_unpriced").alias("unpriced")))
     test = ["source_site", "characteristic"]
     shares = counts.groupBy(*test).agg((F.sum("unpriced") / F.sum("ads")).alias("_share"), (F.count("*") - 1).alias("degrees"))
     expected = counts.join(shares, test).withColumn("expected", F.col("ads") * F.col("_share"))

@@ -15,6 +15,7 @@ from lotwise.functions.stats import exact_median, join_on_keys
 from lotwise.functions.text import empty_to_null, normalize_ws, strip_ws, title_case, vocabulary_lookup
 from lotwise.functions.vocab import FUEL_MAP, SOURCE_ORDER, TRANSMISSION_MAP
 from lotwise.schemas import LISTING_FIELDS
+from lotwise.session import kept
 
 DEDUP_KEY = ["brand", "model", "year", "mileage_km", "price_lkr", "transmission", "fuel_type"]
 TEXT_KEYS = ["brand", "model", "transmission", "fuel_type"]
@@ -193,7 +194,7 @@ def features_before_imputation(current: DataFrame, as_of_year: int = AS_OF_YEAR,
     Grouping reads its input several times, so listings are merged and deduplicated
     first and kept in the shared checkpoint folder.
     """
-    bounded = bounded_listings(current, distinct=distinct).checkpoint(eager=True)
+    bounded = kept(bounded_listings(current, distinct=distinct))
     mapped = normalize_drivetrain(bounded)
     derived = derive_features(mapped, as_of_year)
     grouped = group_rare(derived)
@@ -202,7 +203,7 @@ def features_before_imputation(current: DataFrame, as_of_year: int = AS_OF_YEAR,
 
 def build_feature_table(current: DataFrame, as_of_year: int = AS_OF_YEAR, distinct: Observation | None = None) -> DataFrame:
     """The 13-column modelling table (plus ``url`` as row id) from current listings."""
-    return imputed_features(features_before_imputation(current, as_of_year, distinct).checkpoint(eager=True))
+    return imputed_features(kept(features_before_imputation(current, as_of_year, distinct)))
 
 
 def imputed_features(grouped: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from lotwise.operators import audit
 from lotwise.operators import listings as ops
 from lotwise.functions.text import collapse_ws, normalize_ws
 from lotwise.schemas import FEATURES
-from lotwise.session import input_fingerprint, new_snapshot_path, path_exists, work_root
+from lotwise.session import input_fingerprint, kept, new_snapshot_path, path_exists, work_root
 from lotwise.sources.tables import read_table, table_path, write_snapshot
 from lotwise.sources import csv_io
 
@@ -155,7 +155,7 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    before = ops.features_before_imputation(load_current(spark, root, ops.FEATURE_INPUTS)).checkpoint(eager=True)
+    before = kept(ops.features_before_imputation(load_current(spark, root, ops.FEATURE_INPUTS)))
     return audit.missing_counts(before, ops.imputed_features(before))
 
 

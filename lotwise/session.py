@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +63,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that later steps read it there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_snapshot_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path for a table snapshot called ``name``.
 
