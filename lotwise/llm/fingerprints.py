@@ -24,6 +24,10 @@ BITS = 256
 WEIGHTY = 12
 #: Characters of text that are fingerprinted together.
 SLAB = 1 << 20
+#: A search compares a query with at most so many fingerprints of one block value in one piece.
+FULL = 4096
+#: Block values that are cut into pieces, about and at most: their list goes to every task.
+MOST_HOT = 50_000
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -68,32 +72,62 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint string")
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 8) -> DataFrame:
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 8, full: int = FULL) -> DataFrame:
     """All pairs of a query and a stored fingerprint that differ in at most ``radius`` bits.
 
-    Both tables have ``fingerprint`` (hex); returns the distinct ``query``,
-    ``match`` and ``distance``.  The bits are cut into ``radius`` + 1 blocks, and
-    each table of the index brings another block to the front as its key: two
-    fingerprints within the radius agree on one block at least.  Null
-    fingerprints match nothing.
+    Both tables have ``fingerprint`` (hex); returns each pair of different values once, as ``query``,
+    ``match`` and ``distance``, with ``copies``, the rows of ``prints`` that hold the match.  Null
+    fingerprints match nothing.  ``prints`` is read three times, so pass a stored table.
+
+    The bits are cut into ``radius`` + 1 blocks, and each table of the index
+    brings another block to the front as its key: two fingerprints within the
+    radius agree on one block at least.  A block value that more than ``full``
+    fingerprints share is cut into pieces, and its queries visit each of them.
     """
     digits = BITS // 4
     if not 0 <= radius < digits:
         raise ValueError(f"radius must be from 0 to {digits - 1}")
     cuts = [digits * i // (radius + 1) for i in range(radius + 2)]
+    blocks = list(zip(cuts, cuts[1:]))
+    words = range(BITS // 64)
 
     def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("fingerprint", a + 1, b - a)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-        return df.where("fingerprint is not null").select("fingerprint").distinct().select(
-            F.col("fingerprint").alias(name), F.explode(keys).alias("key"))
-
-    def differing(i: int) -> str:  # in 32 bits: conv() gives unsigned decimals
-        part = lambda c: f"cast(conv(substring({c}, {8 * i + 1}, 8), 16, 10) as bigint)"
-        return f"bit_count({part('query')} ^ {part('match')})"
-
-    return (tables(queries, "query").join(tables(prints, "match"), "key")
-            .withColumn("distance", F.expr(" + ".join(differing(i) for i in range(BITS // 32))))
-            .where(F.col("distance") <= radius).select("query", "match", "distance").distinct())
+        """Each distinct fingerprint as 64-bit numbers, once for each block."""
+        values = F.array(*[F.xxhash64(F.substring("fingerprint", a + 1, b - a)) for a, b in blocks])
+        return df.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("copies")).select(
+            *[F.conv(F.substring("fingerprint", 16 * i + 1, 16), 16, -10).cast("long").alias(f"{name}{i}") for i in words],
+            "copies", F.posexplode(values).alias("block", "value"))
+
+    def agree(a: int, b: int) -> str:
+        mask = ((1 << 4 * (b - a)) - 1) << 4 * (digits - b)
+        parts = {i: mask >> 64 * (len(words) - 1 - i) & (1 << 64) - 1 for i in words}
+        return " and ".join(f"((query{i} ^ match{i}) & {m - (m >> 63 << 64)}L) = 0" for i, m in parts.items() if m)
+
+    asked, filed = tables(queries, "query").drop("copies"), tables(prints, "match")
+    # Sizes only decide how values are cut, so every 16th fingerprint will do.  At most MOST_HOT values are that large.
+    full = max(full, prints.count() * len(blocks) // MOST_HOT)
+    sizes = filed.where(F.pmod(F.xxhash64("match0", "match1"), F.lit(16)) == 0).groupBy("block", "value").agg((16 * F.count("*")).alias("size"))
+    hot = F.broadcast(sizes.where(F.col("size") > full).select("block", "value", F.ceil(F.col("size") / full).alias("pieces")))
+    pieces = F.coalesce("pieces", F.lit(1))
+    asked = asked.join(hot, ["block", "value"], "left").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces")
+    filed = filed.join(hot, ["block", "value"], "left").withColumn(
+        "piece", F.pmod(F.xxhash64(*[f"match{i}" for i in words]), pieces)).drop("pieces")
+
+    distance = F.expr(" + ".join(f"bit_count(query{i} ^ match{i})" for i in words))
+    first = F.expr("case " + " ".join(f"when {agree(a, b)} then {i}" for i, (a, b) in enumerate(blocks)) + " end")
+    text = lambda name: F.lower(F.concat(*[F.lpad(F.hex(f"{name}{i}"), 16, "0") for i in words]))
+    return (asked.join(filed, ["block", "value", "piece"]).where((distance <= radius) & (first == F.col("block")))
+            .select(text("query").alias("query"), text("match").alias("match"), distance.alias("distance"), "copies"))
+
+
+def count_near(docs: DataFrame, prints: DataFrame, radius: int = 8) -> DataFrame:
+    """``docs`` with ``n_near``: rows of ``prints`` whose ``fingerprint`` is within ``radius`` bits of their own.
+
+    A row of ``docs`` that is also in ``prints`` counts itself.  Without a fingerprint, or near none, it has 0.
+    """
+    near = within_radius(docs, prints, radius).groupBy("query").agg(F.sum("copies").alias("rows near"))
+    return (docs.join(near, docs.fingerprint == near["query"], "left")
+            .select(*(docs[f"`{c}`"] for c in docs.columns), F.coalesce("rows near", F.lit(0).cast("long")).alias("n_near")))
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import bpe, decontamination, fingerprints, language, mixing, personal_data, repeats, simhash_dedup, token_counts, token_files, vector_dedup
-from lotwise.llm.texts import tokenizer_file
+from lotwise.llm.texts import stored, tokenizer_file
 from lotwise.sources.tables import table_path
 
 #: Tokens that fit the context of the models the corpus is for.
 TOKEN_LIMIT = 4096
 #: Ends each document in the token files.
 END_ID = 2
+#: One document in so many is looked up among all fingerprints.
+ASKED = 100
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +62,15 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, and how alike they and the next document's are."""
-    return fingerprints.edited_likeness(_documents(spark, root))
+    """Fingerprints of each document and of an edited version, and how alike they and the next document's are.
+
+    Documents whose id is divisible by ``ASKED`` are also looked up among all others: ``n_near`` is the number
+    of other documents within 8 bits.  It is null for the rest.
+    """
+    told = stored(fingerprints.edited_likeness(_documents(spark, root)), "fingerprints")
+    asked = F.coalesce(F.col("doc_id") % ASKED == 0, F.lit(False))
+    near = fingerprints.count_near(told.where(asked), told)
+    return near.withColumn("n_near", F.col("n_near") - 1).unionByName(told.where(~asked), allowMissingColumns=True)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Fingerprints, their neighbours and linked groups against brute force on small made-up rows."""
 
+import math
 import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from lotwise.llm import blocks, fingerprints, simhash_dedup, vector_dedup
 from lotwise.llm.components import connected_components
@@ -51,7 +53,6 @@ def test_close_pairs_lose_none_when_files_are_split(spark, full):
 
 
 def test_simhash_counts_repeats_and_lowers_ascii_only():
-    import xxhash
     text = "A b\tC\x0bd  É a b c"
     words = ["a", "b", "c", "d", "É", "a", "b", "c"]
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(6)]
@@ -112,15 +113,52 @@ def test_edited_likeness_follows_descending_ids(spark):
     assert min(r.near_edited for r in long) > max(r.near_next for r in long)
 
 
-def test_search_finds_every_fingerprint_within_the_radius(spark):
+def _plain_fingerprint(text):
+    """The weighted vote of each distinct word, bit by bit."""
+    votes, total = [0] * 256, 0
+    words = text.encode().lower().split()
+    for word in set(words):
+        weight = min(len(word), 12) ** 2 * round(8 + 8 * math.log(words.count(word)))
+        digest = int.from_bytes(b"".join(xxhash.xxh3_128_digest(word, seed) for seed in (0, 1)), "big")
+        total += weight
+        for i in range(256):
+            votes[i] += weight * (digest >> 255 - i & 1)
+    return sum(1 << 255 - i for i in range(256) if 2 * votes[i] > total)
+
+
+def test_fingerprints_and_likeness_match_a_plain_vote(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices([f"Mot{j}é" for j in range(200)], k=rng.randint(1, 90)))) for i in range(30)]
+    rows += [(40, ""), (41, "one"), (42, "word " * 3000)]
+    got = {r.doc_id: r for r in fingerprints.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    ordered = sorted(rows, reverse=True)
+    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        n = len(text) // 3
+        own, edited, after = map(_plain_fingerprint, (text, text[:len(text) - n] + following[:n], following))
+        assert (got[doc_id].fingerprint, got[doc_id].edited_fingerprint) == (f"{own:064x}", f"{edited:064x}")
+        assert got[doc_id].near_edited == 1 - (own ^ edited).bit_count() / 256
+        assert got[doc_id].near_next == 1 - (own ^ after).bit_count() / 256
+
+
+@pytest.mark.parametrize(("radius", "full"), [(8, 4096), (8, 3), (0, 4096), (1, 2), (20, 4096)])
+def test_search_finds_every_fingerprint_within_the_radius_once(spark, radius, full):
     rng = random.Random(6)
-    base = [rng.getrandbits(256) for _ in range(5)]
+    base = [rng.getrandbits(256) for _ in range(5)] + [0]
     prints = sorted({f"{b ^ sum(1 << i for i in rng.sample(range(256), rng.randint(0, 14))):064x}" for b in base for _ in range(20)})
-    df = spark.createDataFrame([(p,) for p in [*prints, prints[0], None]], "fingerprint string")
-    got = {(r["query"], r["match"], r["distance"]) for r in fingerprints.within_radius(df.limit(30), df, 8).collect()}
-    asked = {r.fingerprint for r in df.limit(30).collect()}
-    want = {(a, b, (int(a, 16) ^ int(b, 16)).bit_count()) for a in asked for b in prints}
-    assert got == {x for x in want if x[2] <= 8}
+    rows = [*prints, prints[0], None]
+    df = spark.createDataFrame([(p,) for p in rows], "fingerprint string")
+    asked = spark.createDataFrame([(p,) for p in [*prints[::3], prints[0], None]], "fingerprint string")
+    got = sorted(tuple(r) for r in fingerprints.within_radius(asked, df, radius, full).collect())
+    want = [(a, b, (int(a, 16) ^ int(b, 16)).bit_count(), rows.count(b)) for a in prints[::3] for b in prints]
+    assert got == [x for x in sorted(want) if x[2] <= radius]
+
+
+def test_near_rows_are_counted_with_copies(spark):
+    docs = spark.createDataFrame([(1, "0" * 64, "a"), (2, "0" * 63 + "3", "b"), (3, "f" * 64, "c"), (4, None, "d")], "doc_id long, fingerprint string, query string")
+    prints = docs.unionByName(docs.where("doc_id = 2"))
+    got = {r.doc_id: (r.n_near, r["query"]) for r in fingerprints.count_near(docs, prints, 2).collect()}
+    assert got == {1: (3, "a"), 2: (3, "b"), 3: (1, "c"), 4: (0, "d")}
+    assert fingerprints.count_near(docs, prints.limit(0)).agg({"n_near": "sum"}).first()[0] == 0
 
 
 @pytest.mark.parametrize("sizes", [{}, {"cell": 20, "chunk": 8}])
