@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from lotwise.llm.texts import bounded_batches
 WINDOW, SEED_BYTES = 100, 32
 #: Bytes of text in a block of documents, about.
 BLOCK_BYTES = 4 << 20
+#: Bytes of text for each share of the hashes, about.  A task holds one share at a time.
+SHARE_BYTES = 32 << 20
 #: A hash with more runs than this is shared out window by window, by the whole window's hash.
 HOT = 2000
 #: Bytes that are hashed at once, and whose suffixes are sorted at once, about.
@@ -163,9 +166,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    blocks = max(3 * shares, size // BLOCK_BYTES + 1)
+    blocks, shares = max(3 * tasks, size // BLOCK_BYTES + 1), max(tasks, size // SHARE_BYTES + 1)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks)).cast("int"))
 
@@ -174,13 +177,20 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         hashes, runs = np.unique(np.concatenate([hashes, hashes[again]]), return_counts=True)
         share = (hashes % np.uint64(shares)).astype(np.int64)
         order = np.argsort(share, kind="stable")
-        cuts = np.searchsorted(share[order], np.arange(shares + 1))
-        return _table([(s, key[0].as_py(), *_pack(hashes[order[a:b]], runs[order[a:b]].astype(np.uint32)))
-                       for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b], _HASHES)
+        present, starts = np.unique(share[order], return_index=True)
+        return _table([(s, key[0].as_py(), *_pack(hashes[own], runs[own].astype(np.uint32)))
+                       for s, own in zip(present.tolist(), np.split(order, starts[1:]))], _HASHES)
+
+    def dealt(df: DataFrame) -> DataFrame:
+        """Rows of a share together, one share after the other in each task."""
+        return df.repartitionById(tasks, F.col("share") % tasks).sortWithinPartitions("share")
+
+    def each_share(batches):
+        for _, rows in groupby((r for b in batches for r in b.to_pylist()), lambda r: r["share"]):
+            yield list(rows)
 
     def find_shared(batches):
-        rows = [r for b in batches for r in b.to_pylist()]
-        if rows:
+        for rows in each_share(batches):
             each = [np.frombuffer(r["hashes"], np.uint64) for r in rows]
             known, of = np.unique(np.concatenate(each), return_inverse=True)
             runs = np.bincount(of, np.concatenate([np.frombuffer(r["runs"], np.uint32) for r in rows]), len(known))[of]
@@ -229,15 +239,16 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         return _table(rows, _RUNS)
 
     def match_runs(batches):
-        rows = []
-        for row in (r for b in batches for r in b.to_pylist()):
-            if row["content"] is None:
-                start, n = (np.frombuffer(row[c], np.int32) for c in ("starts", "windows"))
-                yield _table([(row["block"], row["docs"], *_pack(start, start + n + np.int32(WINDOW - 1)))], _COPIES).to_batches()[0]
-            else:
-                rows.append(row)
-        if not rows:
-            return
+        for rows in each_share(batches):
+            for row in rows:
+                if row["content"] is None:
+                    start, n = (np.frombuffer(row[c], np.int32) for c in ("starts", "windows"))
+                    yield _table([(row["block"], row["docs"], *_pack(start, start + n + np.int32(WINDOW - 1)))], _COPIES).to_batches()[0]
+            rows = [r for r in rows if r["content"] is not None]
+            if rows:
+                yield from match_share(rows)
+
+    def match_share(rows):
         runs = {c: np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (
             ("docs", np.int32), ("doc_ids", np.int64), ("text_hashes", np.int64), ("starts", np.int32), ("windows", np.int32),
             ("hashes", np.uint64), ("wholes", np.uint64), ("again", bool))}
@@ -307,8 +318,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         return _table(out, _schema(doc_id=pa.int64(), kept=pa.binary(), n_bytes=pa.int64(), n_removed=pa.int64(), n_spans=pa.int64(), kept_sha256=pa.string()))
 
     by_block = texts.groupBy("block")
-    shared = (by_block.applyInArrow(hash_runs, _ddl(_HASHES)).repartitionById(shares, F.col("share"))
-              .mapInArrow(find_shared, _ddl(_KNOWN)))
+    shared = dealt(by_block.applyInArrow(hash_runs, _ddl(_HASHES))).mapInArrow(find_shared, _ddl(_KNOWN))
     runs = by_block.cogroup(shared.groupBy("block")).applyInArrow(send_runs, _ddl(_RUNS))
-    copies = runs.repartitionById(shares, F.col("share")).mapInArrow(match_runs, _ddl(_COPIES))
+    copies = dealt(runs).mapInArrow(match_runs, _ddl(_COPIES))
     return by_block.cogroup(copies.groupBy("block")).applyInArrow(cut, _RESULT)

@@ -50,9 +50,10 @@ def _rows():
     return [*rows, *rows[:10], (5, "x" * 300), (6, "y" * 99), (7, "y" * 100)]
 
 
-@pytest.mark.parametrize("hot", [repeats.HOT, 3])
-def test_matches_a_loop_over_all_windows(spark, monkeypatch, hot):
+@pytest.mark.parametrize(("hot", "share"), [(repeats.HOT, repeats.SHARE_BYTES), (3, 2000)])
+def test_matches_a_loop_over_all_windows(spark, monkeypatch, hot, share):
     monkeypatch.setattr(repeats, "HOT", hot)
+    monkeypatch.setattr(repeats, "SHARE_BYTES", share)
     rows = _rows()
     assert _found(spark.createDataFrame(rows, SCHEMA)) == _expected(rows)
 
