@@ -26,7 +26,7 @@ from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
 from lotwise.plans import crawl_jobs
 from lotwise.schemas import FETCH_LOG, FRONTIER, LISTING, PAGE_FETCHES
-from lotwise.session import is_directory, work_root
+from lotwise.session import is_directory, list_files, work_root
 from lotwise.sources.stored import StoredTable
 from lotwise.sources.tables import table_path
 
@@ -40,16 +40,19 @@ def stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/sink"
 
 
-def read_stream(spark: SparkSession, root: str, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, table: str, schema, batches: int = 1) -> DataFrame:
     """A stored table read as a stream of its files, in file order.
 
-    A table written by Spark is a folder of part files, which are streamed
-    ``files_per_trigger`` at a time; a table kept as one file is one batch.
+    Files that have piled up since the last run are taken in at most ``batches``
+    micro-batches of as many files each.  Every micro-batch has costs of its own
+    (a merge, a commit of the state), so their number must not grow with the
+    table.  A table kept as one file is one batch.
     """
     path = table_path(root, table)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, path):
-        return reader.parquet(path)
+        files = sum(not p.rsplit("/", 1)[1].startswith(("_", ".")) for p in list_files(spark, path))
+        return reader.option("maxFilesPerTrigger", max(1, -(-files // batches))).parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
@@ -114,6 +117,8 @@ ALERTS_SCHEMA = ("run_id bigint, first_seq bigint, last_seq bigint, length bigin
 
 
 RUN_BUCKETS = 64
+#: Micro-batches that a run of the alert stream makes at most: a restart goes on from the last one that was finished.
+ALERT_BATCHES = 4
 
 
 def _run_bucket():
@@ -152,7 +157,7 @@ def throttle_alerts_stream(spark: SparkSession, root: str, checkpoint: str | Non
                   .select("run_id", "first_seq", "last_seq", "length", "max_retry_after", "hard_limit"))
         marked.write.mode("overwrite").parquet(f"{alerts_log}/batch_id={batch_id}")
 
-    query = (read_stream(spark, root, "fetch_log", FETCH_LOG).writeStream
+    query = (read_stream(spark, root, "fetch_log", FETCH_LOG, ALERT_BATCHES).writeStream
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

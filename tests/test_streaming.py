@@ -1,15 +1,20 @@
 """Streams end equal to their batch jobs, and a restart neither loses nor repeats work."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators import crawl
 from lotwise.operators.listings import current_listings
 from lotwise.plans import crawl_jobs
-from lotwise.sources.tables import read_table
+from lotwise.schemas import TABLES
+from lotwise.sources.tables import read_table, table_path
 from lotwise.streaming import jobs
 
+AT = dt.datetime(2026, 4, 2, 7, 0)
+
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -63,3 +68,24 @@ def test_throttle_alerts_over_many_batches_with_late_and_repeated_rows(spark, da
     alerts = jobs.throttle_alerts_stream(spark, root, str(tmp_path / "c"), sink)
     assert len([d for d in os.listdir(f"{sink}/alerts") if d.startswith("batch_id=")]) >= 4
     assert _rows(alerts) == _rows(crawl.throttle_alerts(crawl.throttle_streaks(log)))
+
+
+#: Made-up rows of the tables that are read as streams.
+MADE = {
+    "fetch_log": lambda i: {"run_id": 1, "seq": i, "url": f"u{i}", "status": 429, "has_body": False, "logged_at": AT, "source_site": "listly"},
+    "page_fetches": lambda i: {"url": f"u{i}", "source_site": "listly", "status": 200, "fetched_at": AT, "html": "<p>x</p>"},
+    "frontier": lambda i: {"url": f"u{i}", "source_site": "listly", "body_type": "car", "discovered_at": AT},
+    "listings": lambda i: {"url": f"u{i}", "source_site": "listly", "scrape_timestamp": AT},
+}
+
+
+@pytest.mark.parametrize("job, most, rows", [
+    ("fetch_outcomes_windowed", 1, 1),
+])
+def test_batches_do_not_grow_with_the_files(spark, tmp_path, job, most, rows):
+    for name, made in MADE.items():
+        fields = TABLES[name].fieldNames()
+        rows_made = [tuple(made(i).get(f) for f in fields) for i in range(9)]
+        spark.createDataFrame(rows_made, TABLES[name]).repartitionByRange(9, "url").write.parquet(table_path(str(tmp_path), name))
+    assert getattr(jobs, job)(spark, str(tmp_path), str(tmp_path / "c"), str(tmp_path / "s")).count() == rows
+    assert 1 <= len([p for p in (tmp_path / "c").glob("**/commits/*") if p.name.isdigit()]) <= most
