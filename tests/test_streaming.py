@@ -82,6 +82,7 @@ MADE = {
 @pytest.mark.parametrize("job, most, rows", [
     ("fetch_outcomes_windowed", 1, 1),
     ("page_store_stream_upsert", 1, 9),
+    ("crawl_progress_stream", 2, 1),
 ])
 def test_batches_do_not_grow_with_the_files(spark, tmp_path, job, most, rows):
     for name, made in MADE.items():
