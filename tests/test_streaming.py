@@ -85,6 +85,7 @@ MADE = {
     ("crawl_progress_stream", 2, 1),
     ("listings_stream_current", 1, 9),
     ("frontier_stream_merge", 1, 9),
+    ("throttle_alerts_stream", 4, 1),
 ])
 def test_batches_do_not_grow_with_the_files(spark, tmp_path, job, most, rows):
     for name, made in MADE.items():
