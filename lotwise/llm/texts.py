@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.session import new_snapshot_path
+from lotwise.session import bound_arrow_batches, new_snapshot_path
 from lotwise.sources.tables import write_snapshot
 
 #: Bytes of text that one Arrow batch carries to a Python worker, at most (or one row, if that is longer).
@@ -26,9 +26,7 @@ def bounded_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *paths]))
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(name, str(2**31 - 2)).rstrip("b")) > most:
-        spark.conf.set(name, str(most))
+    bound_arrow_batches(spark, most)
 
 
 def slabs(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -21,7 +21,7 @@ from lotwise.functions.parsing import (dealer_guess, map_body_type, map_conditio
 from lotwise.functions.text import collapse_ws, empty_to_null, normalize_ws
 from lotwise.operators.labels import with_resolved_fields
 from lotwise.schemas import LISTING_FIELDS
-from lotwise.session import ship_by_value
+from lotwise.session import bound_arrow_batches, ship_by_value
 
 _PAIR = pa.struct([("position", pa.int32()), ("label", pa.string()), ("value", pa.string())])
 _ARROW_FACTS = [
@@ -44,12 +44,16 @@ FACTS_DDL = (
     "premium boolean, views_count string, member boolean, failed boolean")
 
 
+#: Bytes of pages that a Python worker is given at a time, and pages whose facts it holds at a time.
+BATCH_BYTES = 8 << 20
+PAGES_AT_ONCE = 64
+
+
 def _facts_batches(batches, key_fields):
     schema = None
-    for batch in batches:
-        rows = batch.to_pylist()
+    for batch in (whole.slice(i, PAGES_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, PAGES_AT_ONCE)):
         out = []
-        for row in rows:
+        for row in batch.to_pylist():
             rec = {k: row[k] for k in key_fields}
             try:
                 rec.update(dom.page_facts(row["html"], row["source_site"]), failed=False)
@@ -64,6 +68,7 @@ def _facts_batches(batches, key_fields):
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per page: its key columns plus the facts of the DOM pass (html dropped); ``failed`` marks pages that broke it."""
     ship_by_value(dom, sys.modules[__name__])
+    bound_arrow_batches(pages.sparkSession, BATCH_BYTES)
     keys = [c for c in pages.columns if c != "html"]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != "html")
     return pages.mapInArrow(lambda it: _facts_batches(it, keys), f"{ddl}, {FACTS_DDL}")

@@ -90,6 +90,13 @@ def ship_by_value(*modules) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
+def bound_arrow_batches(spark: SparkSession, most: int) -> None:
+    """Keep the Arrow batches that go to Python workers to ``most`` bytes (or one row, if that is longer)."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name, str(2**31 - 2)).rstrip("b")) > most:
+        spark.conf.set(name, str(most))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions import dom
 from lotwise.operators import crawl, pages
 from lotwise.plans import extract_jobs
+from lotwise.schemas import PAGE_FETCHES
 
 AT = dt.datetime(2026, 5, 9, 8, 30)
 SCHEMA = "url string, source_site string, body_type string, fetched_at timestamp_ntz, html string"
@@ -158,3 +160,27 @@ def test_page_text_is_unchanged_by_compaction(spark, data_dir):
     plain = {r.url: r.text for r in pages.page_text(pages.page_facts(selected)).collect()}
     stripped = {r.url: r.text for r in pages.page_text(pages.page_facts(compacted)).collect()}
     assert plain == stripped and all("  " not in t and t == t.strip() for t in plain.values())
+
+
+def test_facts_of_few_pages_are_held_at_a_time():
+    # Made-up pages; the worker is given all of them in one batch.
+    many = 3 * pages.PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pylist([{"url": f"u{i}", "source_site": "listly", "html": f"<p>page {i}</p>"} for i in range(many)])
+    given = list(pages._facts_batches([batch], ["url", "source_site"]))
+    assert max(b.num_rows for b in given) == pages.PAGES_AT_ONCE
+    assert [(r["url"], r["text"]) for b in given for r in b.to_pylist()] == [(f"u{i}", f"page {i}") for i in range(many)]
+
+
+@pytest.mark.parametrize("job", [
+    "extract_sections",
+])
+def test_workers_are_given_few_bytes_of_pages_at_a_time(spark, tmp_path, job):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.createDataFrame([(LISTLY + "made-up", "listly", 200, AT, "<p>x</p>")], PAGE_FETCHES).write.parquet(str(tmp_path / "page_fetches.parquet"))
+    try:
+        spark.conf.unset(name)
+        assert getattr(extract_jobs, job)(spark, str(tmp_path)).count() == 1
+        assert int(spark.conf.get(name).rstrip("b")) <= pages.BATCH_BYTES
+    finally:
+        spark.conf.set(name, before)
