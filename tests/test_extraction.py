@@ -175,6 +175,7 @@ def test_facts_of_few_pages_are_held_at_a_time():
     "extract_sections",
     "extract_seller",
     "page_text",
+    "export_listings",
 ])
 def test_workers_are_given_few_bytes_of_pages_at_a_time(spark, tmp_path, job):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
