@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from lotwise.llm.texts import bounded_batches, slabs
 
 #: Bytes that a worker's memory of encoded pieces and words may take, about, and pairs of tokens that it remembers.
-REMEMBERED, PAIRS = 48 << 20, 200_000
+REMEMBERED, PAIRS = 96 << 20, 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -44,6 +44,7 @@ class PrefixEncoder:
         self.longest = max(len(t.removesuffix(end) if end else t) for t in vocab)
         self.fits: dict[tuple[str, str], bool] = {}
         self.births: dict[str, tuple[int, str, str] | None] = {}
+        self.states: dict[tuple[str, str], dict] = {}
 
     def _merge(self, symbols: list[str], least: int = 1) -> list[str]:
         """Merge the pair of the lowest rank, again and again, while more than ``least`` symbols are left."""
@@ -91,53 +92,101 @@ class PrefixEncoder:
             else:
                 left, left_until = inner_left, made_left
 
-    def _last(self, word: str, size: int, lasts: list[str], end: str) -> str:
+    def _last(self, word: str, size: int, states: list[dict], end: str) -> str:
         """The last token of the encoding of the first ``size`` letters of ``word``.
 
-        Exactly one token fits.  Mostly it is the last token before this letter,
-        one letter longer, or the letter alone, so these are tried first.
+        Exactly one token fits.  Mostly it is about as long as the last token
+        before this letter, so such lengths are tried first.
         """
-        grown, vocab, fits = len(lasts[size - 1]) + 1, self.vocab, self.fits
-        for n in chain((grown,), range(1, grown), range(grown + 1, min(size, self.longest) + 1)):
+        grown, vocab, fits = len(states[size - 1][""]) + 1, self.vocab, self.fits
+        for n in chain(range(grown, 0, -1), range(grown + 1, min(size, self.longest) + 1)):
             token = word[size - n:size] + end
             if token in vocab:
-                before = lasts[size - n]
+                before = states[size - n][""]
                 fit = fits.get((before, token))
                 if fit or fit is None and self._follows(before, token):
                     return token
         raise ValueError(f"the vocabulary lacks a letter of {word[:50]!r}")
 
+    def _state(self, before: str, token: str) -> dict:
+        """What is known of prefixes that end in these two tokens: ``token`` (under "") and what each next letter leads to."""
+        found = self.states.get((before, token))
+        if found is None:
+            found = {"": token}
+            if len(self.states) < PAIRS:
+                self.states[before, token] = found
+        return found
+
+    def _next(self, word: str, size: int, states: list[dict], end: str = "") -> dict | str:
+        """The state after the first ``size`` letters of ``word``, or the last token if the word ends there with ``end``.
+
+        If the last token only grew, or the letter stands alone, the two last
+        tokens before it settle that, so the state before remembers it.
+        """
+        token, earlier = self._last(word, size, states, end), states[size - 1]
+        length = len(token) - len(end)
+        found = token if end else self._state(states[size - length][""], token)
+        if length == 1 or length == len(earlier[""]) + 1:
+            earlier[word[size - 1] + end] = found
+        return found
+
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its tokens.  Sorted words are the trie in depth-first order."""
-        before, lasts, end, fits = "", [""], self.end, self.fits
+        if len(self.states) >= PAIRS:
+            self.states = {}
+        before, end = "", self.end
+        states = [self._state("", "")]
         for word in sorted(set(words)):
-            shared, most = 0, min(len(before), len(word), len(lasts) - 1)
-            while shared < most and before[shared] == word[shared]:
+            shared = 0
+            for a, b in zip(before, word[:len(states) - 1]):
+                if a != b:
+                    break
                 shared += 1
-            del lasts[shared + 1:]
+            del states[shared + 1:]
             at = len(word)
+            state = states[-1]
             for size in range(shared + 1, at + (not end)):
-                last, letter = lasts[-1], word[size - 1]
-                if fits.get((lasts[size - 1 - len(last)], last + letter)):
-                    lasts.append(last + letter)
-                elif fits.get((last, letter)):
-                    lasts.append(letter)
-                else:
-                    lasts.append(self._last(word, size, lasts, ""))
+                state = state.get(word[size - 1]) or self._next(word, size, states)
+                states.append(state)
             before, tokens = word, []
             if end and at:
-                grown = lasts[-1] + word[-1] + end
-                token = grown if fits.get((lasts[at - 1 - len(lasts[-1])], grown)) else self._last(word, at, lasts, end)
+                token = states[at - 1].get(word[-1] + end) or self._next(word, at, states, end)
                 tokens.append(token)
                 at -= len(token) - len(end)
             while at:
-                token = lasts[at]
+                token = states[at][""]
                 tokens.append(token)
                 at -= len(token)
             tokens.reverse()
             yield word, tokens
 
 
+class Memory:
+    """Strings with what was worked out for them, in two halves: whatever is still in use moves to the newer half.
+
+    Dropping the older half makes room without losing the frequent strings.
+    """
+
+    def __init__(self):
+        self.newer: dict[str, str] = {}
+        self.older: dict[str, str] = {}
+        self.size = 0  # bytes of the newer half, about
+
+    def add(self, new: dict[str, str]) -> None:
+        self.newer.update(new)
+        self.size += sum(map(sys.getsizeof, chain(new, new.values()))) + 50 * len(new)
+
+    def unknown(self, wanted: set[str]) -> set[str]:
+        """Those of ``wanted`` that are still to be worked out; the others are in the newer half afterwards."""
+        missing = wanted.difference(self.newer)
+        again = self.older.keys() & missing
+        self.add({x: self.older[x] for x in again})
+        return missing - again
+
+    def age(self) -> None:
+        self.newer, self.older, self.size = {}, self.newer, 0
+
+
 class WordCodec:
     """Encodes and decodes like the tokenizer stored at ``path``: lower-case words with word-end marks."""
 
@@ -154,13 +203,11 @@ class WordCodec:
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.tokens = {i: t for t, i in self.names.items()}
         self.letters = byte_letters()
-        self.words: dict[str, str] = {}
-        self.ids: dict[str, str] = {}
-        self.size = 0
+        self.words, self.ids = Memory(), Memory()
 
     def _split(self, piece: str) -> list[str]:
         if piece.isascii() and piece.isalpha():
-            return [piece.lower()]
+            return [piece if piece.islower() else piece.lower()]
         if piece.isascii() and piece.isprintable():  # such letters stand for themselves
             return self.WORDS.findall(piece.lower())
         if max(piece, default="") < self.PLAIN:
@@ -172,37 +219,31 @@ class WordCodec:
         """The ids of tokens in decimal, joined by spaces."""
         return " ".join(map(self.names.__getitem__, tokens))
 
-    def _remember(self, known: dict[str, str], new: dict[str, str]) -> None:
-        known.update(new)
-        self.size += sum(map(sys.getsizeof, chain.from_iterable(new.items()))) + 100 * len(new)
-
     def learn(self, texts: list[str]) -> list[list[str]]:
         """Encode the pieces between spaces that are new in ``texts``, by way of the words that are new in them.
 
         Returns the pieces of each text, for ``encode``.
         """
         pieces = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(pieces))
-        if self.size > REMEMBERED:
-            self.words.clear()
-            self.ids.clear()
-            self.size = 0
-        new.difference_update(self.ids)
+        if self.words.size + self.ids.size > REMEMBERED // 2:
+            self.words.age()
+            self.ids.age()
+        new = self.ids.unknown(set(chain.from_iterable(pieces)))
         special = [s for s in self.special if any(s in x for x in texts)]
         if special:
             marked = [p for p in new if any(s in p for s in special)]
-            self._remember(self.ids, {p: self._written(self.library.encode(p, add_special_tokens=False).tokens) for p in marked})
+            self.ids.add({p: self._written(self.library.encode(p, add_special_tokens=False).tokens) for p in marked})
             new.difference_update(marked)
         split = {p: self._split(p) for p in new}
-        known = self.words
-        fresh = set(chain.from_iterable(split.values())).difference(known)
-        self._remember(known, {w: self._written(tokens) for w, tokens in self.encoder.encode(fresh)})
-        self._remember(self.ids, {p: known[words[0]] if len(words) == 1 else " ".join([known[w] for w in words]) for p, words in split.items()})
+        fresh = self.words.unknown(set(chain.from_iterable(split.values())))
+        self.words.add({w: self._written(tokens) for w, tokens in self.encoder.encode(fresh)})
+        known = self.words.newer
+        self.ids.add({p: known[words[0]] if len(words) == 1 else " ".join([known[w] for w in words]) for p, words in split.items()})
         return pieces
 
     def encode(self, pieces: list[str]) -> str:
         """Decimal token ids of a learned text, joined by spaces."""
-        return " ".join(filter(None, map(self.ids.__getitem__, pieces)))
+        return " ".join(filter(None, map(self.ids.newer.__getitem__, pieces)))
 
     def decode(self, ids: str) -> str:
         """The text of decimal token ids: their tokens, special ones too, joined by spaces."""

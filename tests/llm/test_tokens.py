@@ -49,6 +49,19 @@ def test_encoding_survives_a_full_memory(monkeypatch, texts):
             " ".join(map(str, codec.library.encode(x, add_special_tokens=False).ids)) for x in part]
 
 
+def test_frequent_words_stay_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 20_000)
+    codec, encoded = bpe.WordCodec(tokenizer_file("word_bpe_49k.json")), []
+    plain = codec.encoder.encode
+    monkeypatch.setattr(codec.encoder, "encode", lambda words: plain(encoded.extend(words) or words))
+    rng = random.Random(3)
+    for _ in range(50):
+        rare = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(20)]
+        codec.learn([" ".join(["often", "Often,", *rare])])
+    assert encoded.count("often") == encoded.count(",") == 1
+    assert len(codec.words.newer) + len(codec.words.older) < 200
+
+
 def test_prefixes_are_encoded_like_plain_merging():
     merges = [("a", "b"), ("b", "c"), ("ab", "c"), ("c", "d</w>"), ("a", "b</w>"), ("bc", "cd</w>")]
     vocab = {t: i for i, t in enumerate([*"abcd", *(x + "</w>" for x in "abcd"), *(a + b for a, b in merges)])}
