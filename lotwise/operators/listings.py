value_counts: brands and models are grouped once per pair of spellings

Symptom: value_counts shuffled the whole cleaned table twice more on large listings than on small ones, only to look up whether a brand or a model is rare.
Evidence: Spark takes an aggregate to be about as large as its input, so the counts of a few hundred brands counted as large once the listings grew, and both joins shuffled every row. Each row's spelling was also trimmed and title-cased by regular expressions.
Fix: group_rare counts rows by their spellings of brand and model, groups only these pairs, and writes them as a small table whose size Spark knows. Rows look up their pair in one join, which shuffles them only if that table really is large.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 598 -> 433 s, shuffle 0.95 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 1271 -> 939 s, shuffle 4.38 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 601 -> 436 s, shuffle 0.97 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -16,6 +16,7 @@ from lotwise.functions.text import empty_to_null, normalize_ws, strip_ws, title_
 from lotwise.functions.vocab import FUEL_MAP, SOURCE_ORDER, TRANSMISSION_MAP
 from lotwise.schemas import LISTING_FIELDS
 from lotwise.session import kept
+from lotwise.sources.tables import written
 
 DEDUP_KEY = ["brand", "model", "year", "mileage_km", "price_lkr", "transmission", "fuel_type"]
 TEXT_KEYS = ["brand", "model", "transmission", "fuel_type"]
@@ -114,12 +115,13 @@ def derive_features(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
 
 def rare_group(df: DataFrame, col: str, threshold: int, out: str | None = None,
-               counted_on: DataFrame | None = None) -> DataFrame:
+               counted_on: DataFrame | None = None, rows: str = "1") -> DataFrame:
     """Fold values seen fewer than ``threshold`` times into ``Other``; title-case the rest.
 
     Values are compared upper-cased and trimmed; null or empty is ``Other``.
     Counts come from ``counted_on`` (default: ``df`` itself), so the grouping
-    can be learned on one table and applied to another.  The count table has
+    can be learned on one table and applied to another; ``rows`` tells
+    how many rows each row there stands for.  The count table has
     one row per distinct value; adaptive execution broadcasts it when small and
     falls back to a sort-merge join (with skew splitting) when not.
     """
@@ -130,7 +132,7 @@ def rare_group(df: DataFrame, col: str, threshold: int, out: str | None = None,
     source = keyed if counted_on is None else counted_on.withColumn(
         key, F.when(F.upper(strip_ws(F.col(col))) == "", None).otherwise(F.upper(strip_ws(F.col(col)))))
     counts = (source.where(F.col(key).isNotNull()).groupBy(key)
-                    .agg(F.count(F.lit(1)).alias(f"_n_{col}")))
+                    .agg(F.sum(F.expr(rows)).alias(f"_n_{col}")))
     joined = keyed.join(counts, key, "left")
     grouped = F.when(F.col(f"_n_{col}") >= threshold, title_case(F.col(key))).otherwise(F.lit("Other"))
     return joined.withColumn(out, grouped).drop(key, f"_n_{col}")
@@ -138,9 +140,17 @@ def rare_group(df: DataFrame, col: str, threshold: int, out: str | None = None,
 
 def group_rare(df: DataFrame, brand_min: int = 5, model_min: int = 8,
                counted_on: DataFrame | None = None, suffix: str = "") -> DataFrame:
-    """Rare brands (< 5 rows) and models (< 8 rows, counted across brands) become Other."""
-    out = rare_group(df, "brand", brand_min, "brand" + suffix, counted_on)
-    return rare_group(out, "model", model_min, "model" + suffix, counted_on)
+    """Rare brands (< 5 rows) and models (< 8 rows, counted across brands) become Other.
+
+    Rows are first counted by their spellings of brand and model.  Only these
+    pairs are compared and grouped; every row then looks up its own pair.
+    """
+    pairs = lambda rows: kept(rows.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("_rows")))
+    spelled, counted = pairs(df), None if counted_on is None else pairs(counted_on)
+    brands = rare_group(spelled, "brand", brand_min, "_brand", counted, "_rows")
+    groups = rare_group(brands, "model", model_min, "_model", counted, "_rows").drop("_rows")
+    found = join_on_keys(df, written(groups, "spellings"), ["brand", "model"])
+    return found.withColumns({"brand" + suffix: F.col("_brand"), "model" + suffix: F.col("_model")}).drop("_brand", "_model")
 
 
 def impute_group_median(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.schemas import TABLES
+from lotwise.session import new_snapshot_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,3 +40,15 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new snapshot called ``name`` and read back from it, for tables that rows are looked up in.
+
+    Spark plans joins by the size of their sides.  For an aggregate it assumes
+    about the size of its input, so that a few hundred groups of a large table
+    count as large, and the join shuffles every row.  The size of a written
+    table is known: a small one is broadcast, a large one is still shuffled.
+    """
+    path = write_snapshot(df, new_snapshot_path(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

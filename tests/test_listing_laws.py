@@ -39,3 +39,18 @@ def test_published_features_follow_their_inputs(spark, data_dir, tmp_path):
     source.limit(100).write.mode("overwrite").parquet(os.path.join(root, "listings.parquet"))
     changed = listing_reports.load_features(spark, root)
     assert changed.inputFiles() != first.inputFiles() and changed.count() < first.count()
+
+
+def test_rare_groups_of_odd_spellings(spark):
+    """Spellings count together whatever their case and outer spaces; missing and empty ones are Other; repeated rows all stay."""
+    rows = [("a", "KIA", "Rio"), ("a", "KIA", "Rio"), ("b", " kia ", "RIO"), ("c", "Kia", None), ("d", "Seat", "rio "),
+            ("e", None, "Ibiza"), ("f", "", ""), ("g", None, None), ("h", "  ", "Rio")]
+    ads = spark.createDataFrame(rows, "url string, brand string, model string")
+    assert _rows(ops.group_rare(ads, 4, 5)) == sorted([
+        ("a", "Kia", "Rio"), ("a", "Kia", "Rio"), ("b", "Kia", "Rio"), ("c", "Kia", "Other"), ("d", "Other", "Rio"),
+        ("e", "Other", "Other"), ("f", "Other", "Other"), ("g", "Other", "Other"), ("h", "Other", "Rio")])
+    assert ops.group_rare(ads, suffix="_group").columns == ["url", "brand", "model", "brand_group", "model_group"]
+    learned = ops.group_rare(ads.where("url IN ('d', 'e')"), 4, 5, counted_on=ads)
+    assert _rows(learned) == [("d", "Other", "Rio"), ("e", "Other", "Other")]
+    assert _rows(ops.group_rare(ads.where("url = 'd'"), 1, 1, counted_on=ads.where("url = 'a'"))) == [("d", "Other", "Rio")]
+    assert ops.group_rare(ads.limit(0)).count() == 0

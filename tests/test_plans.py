@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lotwise.operators.listings import union_sources
+from lotwise.operators.listings import group_rare, union_sources
 from lotwise.plans import crawl_jobs, label_jobs, listing_reports, valuation_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -43,3 +43,9 @@ def test_union_sources_by_name(spark):
     b = spark.createDataFrame([("x", "2")], "brand string, listing_id string")
     rows = sorted(tuple(r) for r in union_sources(a, b).collect())
     assert rows == [("1", "A "), ("2", "x")]
+
+
+def test_rare_models_are_grouped_without_shuffling_the_rows(spark):
+    """However large the table, a few spellings of brand and model are a small table to look rows up in."""
+    rows = spark.range(1_000_000).selectExpr("concat('url', id) AS url", "concat('b', id % 7) AS brand", "concat('m', id % 11) AS model")
+    assert not re.search(r"\bExchange\b", _plan(group_rare(rows)))
