@@ -158,11 +158,12 @@ def impute_group_median(df: DataFrame, fit_on: DataFrame | None = None) -> DataF
 
     Known values are never changed; a group with no known value leaves null.
     Null years form their own group.  Medians are learned from ``fit_on``
-    (default: ``df``).
+    (default: ``df``) and written, so that whatever later reads the filled
+    rows, also several times, only looks them up.
     """
     base = df if fit_on is None else fit_on
-    by_year = exact_median(base, ["year"], "mileage_km", "_mileage_med")
-    by_model = exact_median(base, ["brand", "model"], "engine_cc", "_engine_med")
+    by_year = written(exact_median(base, ["year"], "mileage_km", "_mileage_med"), "medians")
+    by_model = written(exact_median(base, ["brand", "model"], "engine_cc", "_engine_med"), "medians")
     filled = join_on_keys(join_on_keys(df, by_year, ["year"]), by_model, ["brand", "model"])
     return (filled
             .withColumn("mileage_km", F.coalesce(F.col("mileage_km").cast("double"), F.col("_mileage_med")))

@@ -54,3 +54,14 @@ def test_rare_groups_of_odd_spellings(spark):
     assert _rows(learned) == [("d", "Other", "Rio"), ("e", "Other", "Other")]
     assert _rows(ops.group_rare(ads.where("url = 'd'"), 1, 1, counted_on=ads.where("url = 'a'"))) == [("d", "Other", "Rio")]
     assert ops.group_rare(ads.limit(0)).count() == 0
+
+
+def test_group_medians_fill_odd_rows(spark):
+    """Missing years, brands and models are groups of their own; a group without a known value stays empty; repeated rows all count."""
+    rows = [("a", 2010, 10, "Kia", None, 1000), ("a", 2010, 10, "Kia", None, 1000), ("b", 2010, 40, "Kia", None, 2000),
+            ("c", 2010, None, "Kia", None, None), ("d", None, 7, None, None, 900), ("e", None, None, None, None, None),
+            ("f", 1999, None, "Seat", "Rio", None)]
+    filled = ops.impute_group_median(spark.createDataFrame(rows, "url string, year int, mileage_km long, brand string, model string, engine_cc long"))
+    assert sorted((r["url"], r["mileage_km"], r["engine_cc"]) for r in filled.where("url <> 'f'").collect()) == [
+        ("a", 10.0, 1000.0), ("a", 10.0, 1000.0), ("b", 40.0, 2000.0), ("c", 10.0, 1000.0), ("d", 7.0, 900.0), ("e", 7.0, 900.0)]
+    assert filled.where("url = 'f' AND mileage_km IS NULL AND engine_cc IS NULL").count() == 1

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lotwise.operators.listings import group_rare, union_sources
+from lotwise.operators.listings import group_rare, impute_group_median, union_sources
 from lotwise.plans import crawl_jobs, label_jobs, listing_reports, valuation_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -49,3 +49,10 @@ def test_rare_models_are_grouped_without_shuffling_the_rows(spark):
     """However large the table, a few spellings of brand and model are a small table to look rows up in."""
     rows = spark.range(1_000_000).selectExpr("concat('url', id) AS url", "concat('b', id % 7) AS brand", "concat('m', id % 11) AS model")
     assert not re.search(r"\bExchange\b", _plan(group_rare(rows)))
+
+
+def test_group_medians_are_filled_in_without_shuffling_the_rows(spark):
+    """The medians are computed once, before the filled rows are read, and are a small table to look rows up in."""
+    rows = spark.range(1_000_000).selectExpr("concat('url', id) AS url", "concat('b', id % 7) AS brand", "concat('m', id % 11) AS model",
+                                             "int(id % 30) AS year", "id % 50 AS mileage_km", "id % 9 AS engine_cc")
+    assert not re.search(r"\b(Exchange|Window)\b", _plan(impute_group_median(rows)))
