@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.session import kept
+from lotwise.sources.tables import written
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median",
     over ``parts`` partitions (default: as many as shuffles have) and kept.  A
     running count over the partitions' totals then tells which one or two of
     them hold a group's middle ranks, and only values there are ranked.  So
-    no task has to hold a group, however large it is.
+    no task has to hold a group, however large it is.  With few groups, this
+    list of partitions is small and goes to the rows, and the other partitions'
+    rows are dropped where they are.
     """
     keys = by or ["_all"]
     present = df.where(F.col(value).isNotNull())
@@ -61,7 +64,7 @@ def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median",
         "_n": F.sum("_here").over(Window.partitionBy(*keys))})
     middle = [F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1]
     holds = lambda rank, before, n: (before < rank) & (rank <= before + n)
-    targets = totals.where(reduce(lambda a, b: a | b, [holds(k, F.col("_before"), F.col("_here")) for k in middle]))
+    targets = written(totals.where(reduce(lambda a, b: a | b, [holds(k, F.col("_before"), F.col("_here")) for k in middle])), "middles")
 
     inside = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = join_on_keys(placed, targets, [*keys, "_part"], "inner").withColumn("_before", F.col("_before") + F.sum("_c").over(inside) - F.col("_c"))

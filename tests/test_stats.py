@@ -44,3 +44,12 @@ def test_exact_median_of_integers_and_empty_input(spark):
     empty = df.where("x < 0")
     assert exact_median(empty, ["g"], "x", "m").count() == 0
     assert exact_median(empty, [], "x", "m").collect()[0]["m"] is None
+
+
+def test_only_partitions_with_middle_ranks_are_shuffled_for_ranking(spark):
+    """With few groups, the rows of all other partitions are dropped before the shuffle."""
+    rows = spark.range(1_000_000).selectExpr("concat('g', id % 7) AS g", "id % 999 AS x")
+    medians = exact_median(rows, ["g"], "x", "m")
+    plan = medians._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r["g"]: r["m"] for r in medians.collect()} == {f"g{k}": 499.0 for k in range(7)}
